@@ -18,6 +18,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def clean_text(value, nfkc: bool):
@@ -30,12 +31,12 @@ def clean_text(value, nfkc: bool):
     return value or None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _value_key(values: pd.Series) -> pd.Series:
     return pd.Series([clean_text(v, False) for v in values], dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _name_key(values: pd.Series) -> pd.Series:
     return pd.Series([clean_text(v, True) for v in values], dtype=object)
 

@@ -13,8 +13,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealflow.functions.text import value_key
+from dealflow.operators import calendar as C
 from dealflow.operators import inserts as I
+from dealflow.operators import matching as MT
+from dealflow.operators import names as N
+from dealflow.operators import quality as Q
+from dealflow.operators import ranking as RK
 from dealflow.operators import reports as R
+from dealflow.operators import requests as RQ
 from dealflow.plans import dashboard as D
 from dealflow.plans import refresh as RF
 from dealflow.session import new_run_dir
@@ -84,3 +91,224 @@ def snapshot_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_panels(spark: SparkSession, root: str) -> DataFrame:
     return D.dashboard_panels(spark, _deals(spark, root), _refreshed(spark, root), AS_OF)
+
+
+
+def _t(spark, root, name):
+    return load_table(spark, root, name)
+
+
+def _stored(spark, root):
+    return {name: _t(spark, root, name) for name in ("deals", "products", "accounts")}
+
+
+SERIES_START = dt.date(2026, 6, 1)   # default range of the trailing-month series
+SERIES_END = dt.date(2026, 6, 30)
+
+
+def monthly_by_region(spark, root):
+    return R.monthly_by_region(_deals(spark, root))
+
+
+def stage_status_totals(spark, root):
+    return R.stage_status_totals(_deals(spark, root))
+
+
+def status_stage_conflicts(spark, root):
+    return R.status_stage_conflicts(_deals(spark, root))
+
+
+def close_rate_by_region(spark, root):
+    return R.close_rate_by_region(_deals(spark, root))
+
+
+def region_share(spark, root):
+    return R.region_share(_deals(spark, root))
+
+
+def totals_cube(spark, root):
+    return R.totals_cube(_deals(spark, root))
+
+
+def clean_region_totals(spark, root):
+    return R.clean_region_totals(_deals(spark, root), value_key)
+
+
+def account_deal_history(spark, root):
+    return R.account_deal_history(_deals(spark, root))
+
+
+def deal_size_bands(spark, root):
+    return R.deal_size_bands(_deals(spark, root))
+
+
+def month_over_month_by_product(spark, root):
+    return C.month_over_month_by_product(_deals(spark, root))
+
+
+def year_over_year_by_region(spark, root):
+    return C.year_over_year_by_region(_deals(spark, root))
+
+
+def trailing_month_series(spark, root):
+    return C.trailing_month_series(_deals(spark, root), SERIES_START, SERIES_END)
+
+
+def open_amount_aging(spark, root):
+    return C.open_amount_aging(_deals(spark, root), AS_OF)
+
+
+def quarter_to_date_closed(spark, root):
+    return C.quarter_to_date_closed(_deals(spark, root), AS_OF)
+
+
+def new_vs_repeat_customers(spark, root):
+    return C.new_vs_repeat_customers(_deals(spark, root))
+
+
+def top_deals_per_region(spark, root):
+    return RK.top_deals_per_region(_deals(spark, root))
+
+
+def top_accounts_by_closed(spark, root):
+    return RK.top_accounts_by_closed(_deals(spark, root))
+
+
+def median_deal_size_by_product(spark, root):
+    return RK.median_by(_deals(spark, root), "product", "amount")
+
+
+def approx_deal_size_quantiles(spark, root):
+    return RK.approx_quantiles_by(_deals(spark, root), "product", "amount")
+
+
+def distinct_customers_by_region(spark, root):
+    return RK.distinct_customers_by_region(_deals(spark, root))
+
+
+def approx_distinct_customers_by_region(spark, root):
+    return RK.approx_distinct_customers_by_region(_deals(spark, root))
+
+
+def duplicate_sale_ids(spark, root):
+    return Q.duplicate_sale_ids(_deals(spark, root))
+
+
+def distinct_deals(spark, root):
+    return Q.distinct_deals(_deals(spark, root))
+
+
+def conform_tables(spark, root):
+    return Q.conform_report(_stored(spark, root))
+
+
+def column_profile(spark, root):
+    return Q.column_profile(_stored(spark, root))
+
+
+def column_value_audit(spark, root):
+    return Q.column_value_audit(_stored(spark, root))
+
+
+def industry_totals(spark, root):
+    return MT.industry_totals(_deals(spark, root), _t(spark, root, "accounts"))
+
+
+def category_tier_totals(spark, root):
+    return MT.category_tier_totals(_deals(spark, root), _t(spark, root, "products"))
+
+
+def unknown_customers(spark, root):
+    return MT.unknown_customers(_deals(spark, root), _t(spark, root, "accounts"))
+
+
+def unknown_products(spark, root):
+    return MT.unknown_products(_deals(spark, root), _t(spark, root, "products"))
+
+
+def customer_region_mismatch(spark, root):
+    return MT.customer_region_mismatch(_deals(spark, root), _t(spark, root, "accounts"))
+
+
+def dormant_accounts(spark, root):
+    return MT.dormant_accounts(_deals(spark, root), _t(spark, root, "accounts"), AS_OF)
+
+
+def account_name_resolution(spark, root):
+    return N.account_name_resolution(_deals(spark, root), _t(spark, root, "accounts"))
+
+
+def product_name_resolution(spark, root):
+    return N.product_name_resolution(_deals(spark, root), _t(spark, root, "products"))
+
+
+def account_key_totals(spark, root):
+    return N.account_key_totals(_deals(spark, root))
+
+
+def deal_account_fuzzy_match(spark, root):
+    return N.deal_account_fuzzy_match(_deals(spark, root), _t(spark, root, "accounts"))
+
+
+def account_name_components(spark, root):
+    return N.account_name_components(_deals(spark, root), _t(spark, root, "accounts"))
+
+
+# ---- the request log ---------------------------------------------------------
+
+def request_volume_by_route_day(spark, root):
+    return RQ.request_volume_by_route_day(_t(spark, root, "api_requests"))
+
+
+def endpoint_latency_percentiles(spark, root):
+    return RQ.endpoint_latency_percentiles(_t(spark, root, "api_requests"))
+
+
+def approx_latency_percentiles(spark, root):
+    return RQ.approx_latency_percentiles(_t(spark, root, "api_requests"))
+
+
+def cached_response_age(spark, root):
+    return RQ.cached_response_age(_t(spark, root, "api_requests"))
+
+
+def filter_value_audit(spark, root):
+    return RQ.filter_value_audit(_t(spark, root, "api_requests"), _t(spark, root, "products"),
+                                 _deals(spark, root))
+
+
+def request_replay_last_month(spark, root):
+    return RQ.request_replay_last_month(_t(spark, root, "api_requests"), _deals(spark, root))
+
+
+# ---- raw insert batches ------------------------------------------------------
+
+def load_batch_audit(spark, root):
+    return I.batch_audit(_t(spark, root, "deal_inserts"))
+
+
+def quarantined_insert_rows(spark, root):
+    return I.rejected_rows(_t(spark, root, "deal_inserts"))
+
+
+def back_dated_loads(spark, root):
+    return I.back_dated_loads(_t(spark, root, "deal_inserts"))
+
+
+def rerun_batches(spark, root):
+    return I.rerun_batches(_t(spark, root, "deal_inserts"))
+
+
+def upsert_deals_by_sale_id(spark, root):
+    return I.upsert_by_sale_id(_t(spark, root, "deal_inserts"))
+
+
+def region_totals_as_known_at(spark, root):
+    deals = I.deals_as_known_at(_deals(spark, root), _t(spark, root, "deal_inserts"), AT)
+    return R.region_totals(deals)
+
+
+def snapshot_lag_by_region(spark, root):
+    from dealflow.functions.dates import last_refresh_before_value
+    return I.lag_by_region(_deals(spark, root), _t(spark, root, "deal_inserts"), AT,
+                           last_refresh_before_value(AT))
