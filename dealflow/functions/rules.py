@@ -17,8 +17,6 @@ validation runs inside whole-stage generated code on the executors.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +42,7 @@ DECIMAL_RE = r"^-?[0-9]+(\.[0-9]+)?$"
 ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 RELATIVE_DATE_RE = r"^CURRENT_DATE\(\) - ([0-9]+)$"
 AMOUNT_LIMIT = 10 ** 10
-FIRST_DAY = _dt.date(1, 1, 1)
+FIRST_DAY = "0001-01-01"  # the first day a calendar date can name
 
 
 def _too_long(column: str, limit: int) -> Column:
@@ -81,7 +79,7 @@ def resolved_sale_date(loaded_at: str = "loaded_at") -> Column:
     days = F.regexp_extract(raw, RELATIVE_DATE_RE, 1).try_cast("int")
     load_day = utc_date(loaded_at)
     rel_ok = raw.rlike(RELATIVE_DATE_RE) & days.isNotNull() & (
-        days <= F.datediff(load_day, F.lit(FIRST_DAY)))
+        days <= F.datediff(load_day, F.lit(FIRST_DAY).cast("date")))
     return F.when(iso_ok, iso).when(rel_ok, F.date_sub(load_day, days))
 
 

@@ -312,3 +312,14 @@ def snapshot_lag_by_region(spark, root):
     from dealflow.functions.dates import last_refresh_before_value
     return I.lag_by_region(_deals(spark, root), _t(spark, root, "deal_inserts"), AT,
                            last_refresh_before_value(AT))
+
+
+def load_insert_batches(spark, root):
+    from dealflow.plans.loads import load_insert_batches as load
+    return load(spark, _t(spark, root, "deal_inserts"), new_run_dir(spark, "deal_store"))
+
+
+def bookmarked_incremental_refresh(spark, root):
+    from dealflow.plans.loads import incremental_refresh
+    return incremental_refresh(spark, _deals(spark, root), _t(spark, root, "deal_inserts"),
+                               new_run_dir(spark, "deal_store"))
