@@ -45,7 +45,7 @@ def committed_runs(spark: SparkSession, store: str) -> list[tuple[str, int]]:
     commits = _read_or_none(spark, f"{store}/{COMMITS}")
     if commits is None:
         return []
-    return [(r["run_id"], r["seq"]) for r in commits.orderBy("seq").collect()]
+    return [(r["run_id"], r["seq"]) for r in commits.select("run_id", "seq").distinct().orderBy("seq").collect()]
 
 
 def _runs_part(spark: SparkSession, store: str, part: str, runs: list[tuple[str, int]]) -> DataFrame | None:
@@ -79,7 +79,7 @@ def _decide(spark: SparkSession, pending: DataFrame, run_dir: str) -> DataFrame:
     """Check the pending batches once, durably, and write rows, quarantine and ledger."""
     checked_rows(pending).write.mode("overwrite").parquet(f"{run_dir}/checked")
     checked = spark.read.parquet(f"{run_dir}/checked")
-    accepted = checked.where(F.col("batch_accepted")).select("batch_id", "row_no", *coerced_columns())
+    accepted = checked.where(F.col("batch_accepted")).select("batch_id", "row_no", *coerced_columns(), "loaded_at")
     accepted.write.mode("overwrite").parquet(f"{run_dir}/rows")
     (checked.where(~F.col("batch_accepted"))
      .select("batch_id", "row_no", "loaded_at", *RAW_VALUES, "failing_rules")
@@ -89,8 +89,12 @@ def _decide(spark: SparkSession, pending: DataFrame, run_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/rows")
 
 
-def _commit(spark: SparkSession, store: str, run_id: str, runs) -> None:
-    seq = (runs[-1][1] + 1) if runs else 1
+def _next_seq(runs) -> int:
+    return (runs[-1][1] + 1) if runs else 1
+
+
+def _commit(spark: SparkSession, store: str, run_id: str, seq: int) -> None:
+    """Record the run as committed; a replayed run writes the same record again, which readers de-duplicate."""
     spark.createDataFrame([(run_id, seq)], "run_id string, seq bigint").write.mode("append").parquet(
         f"{store}/{COMMITS}")
 
@@ -106,8 +110,8 @@ def load_insert_batches(spark: SparkSession, inserts: DataFrame, store: str,
     run_id = uuid.uuid4().hex
     run_dir = f"{store}/runs/{run_id}"
     rows = _decide(spark, _pending(spark, inserts, store, runs, max_batches), run_dir)
-    _commit(spark, store, run_id, runs)
-    return rows
+    _commit(spark, store, run_id, _next_seq(runs))
+    return rows.select("batch_id", "row_no", *DEAL_COLUMNS)
 
 
 # ---- incremental snapshot refresh -------------------------------------------------
@@ -160,5 +164,5 @@ def incremental_refresh(spark: SparkSession, deals: DataFrame, inserts: DataFram
     state = spark.read.parquet(f"{run_dir}/state")
     write_snapshot(report_from_state(state, "region"), f"{store}/by_region", ["region"])
     write_snapshot(report_from_state(state, "product"), f"{store}/by_product", ["product"])
-    _commit(spark, store, run_id, runs)
+    _commit(spark, store, run_id, _next_seq(runs))
     return report_from_state(state, "region")

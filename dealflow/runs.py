@@ -323,3 +323,70 @@ def bookmarked_incremental_refresh(spark, root):
     from dealflow.plans.loads import incremental_refresh
     return incremental_refresh(spark, _deals(spark, root), _t(spark, root, "deal_inserts"),
                                new_run_dir(spark, "deal_store"))
+
+
+# ---- streams ------------------------------------------------------------------
+
+WATERMARK_LATENESS_DAYS = 30  # default lateness of the watermarked daily totals
+
+
+def _stream_source(root: str, name: str) -> str:
+    """A file stream source lists folders or globs; the bracket glob names exactly one table file."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def _fold_stream(spark, root, folds):
+    from dealflow.streaming.inserts import insert_stream, run_epoch_fold
+    store = new_run_dir(spark, "insert_stream")
+    run_epoch_fold(insert_stream(spark, _stream_source(root, "deal_inserts")), store, folds).awaitTermination()
+    return store
+
+
+def stream_load_insert_batches(spark, root):
+    from dealflow.operators.inserts import DEAL_COLUMNS
+    from dealflow.plans.loads import loaded_rows
+    from dealflow.streaming.inserts import fold_clock
+    store = _fold_stream(spark, root, {"clock": fold_clock})
+    rows = loaded_rows(spark, store)
+    return rows.select("batch_id", "row_no", *DEAL_COLUMNS)
+
+
+def stream_region_totals(spark, root):
+    from dealflow.streaming import inserts as S
+    store = _fold_stream(spark, root, {"region_totals": S.fold_region_totals})
+    return S.region_report(S.latest_state(spark, store, "region_totals"))
+
+
+def stream_daily_region_totals(spark, root):
+    from dealflow.streaming import inserts as S
+    store = _fold_stream(spark, root, {"daily_region_totals": S.fold_daily_region_totals})
+    return S.latest_state(spark, store, "daily_region_totals")
+
+
+def stream_watermarked_daily_totals(spark, root):
+    from dealflow.streaming import inserts as S
+    store = _fold_stream(spark, root, {"watermarked_daily_totals": S.watermarked_daily_fold(WATERMARK_LATENESS_DAYS),
+                                       "clock": S.fold_clock})
+    return S.latest_state(spark, store, "watermarked_daily_totals")
+
+
+def stream_upsert_deals(spark, root):
+    from dealflow.streaming import inserts as S
+    store = _fold_stream(spark, root, {"upsert": S.fold_upsert})
+    return S.latest_state(spark, store, "upsert").drop("row_no")
+
+
+def stream_dedup_inserts(spark, root):
+    from dealflow.streaming.inserts import dedup_stream, insert_stream
+    base = new_run_dir(spark, "dedup_stream")
+    dedup_stream(insert_stream(spark, _stream_source(root, "deal_inserts")), f"{base}/out",
+                 f"{base}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/out")
+
+
+def stream_request_counts_hourly(spark, root):
+    from dealflow.streaming.requests import request_stream, run_hourly_counts
+    base = new_run_dir(spark, "request_stream")
+    run_hourly_counts(request_stream(spark, _stream_source(root, "api_requests")), f"{base}/out",
+                      f"{base}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/out")
