@@ -105,3 +105,39 @@ def approx_distinct_customers_by_region(deals: DataFrame, rsd: float = 0.01) ->
     return deals.groupBy("region").agg(
         F.count(F.lit(1)).alias("deals"),
         F.approx_count_distinct("customer_name", rsd).alias("distinct_customers"))
+
+
+def _misra_gries(column: str, k: int):
+    """Per-partition Misra-Gries summary: at most k counters, each an undercount by <= n/(k+1)."""
+    import pandas as pd
+
+    def summarize(batches):
+        counts = pd.Series(dtype="int64")
+        for pdf in batches:
+            seen = pdf[column].dropna().value_counts()
+            counts = counts.add(seen, fill_value=0).astype("int64")
+            if len(counts) > k:
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts - cut
+                counts = counts[counts > 0]
+        yield pd.DataFrame({column: counts.index.astype(object), "c": counts.values.astype("int64")})
+    return summarize
+
+
+def approx_top_by_count(df: DataFrame, column: str = "customer_name", top: int = 20,
+                        counters: int = 5000) -> DataFrame:
+    """The most frequent values of ``column`` from mergeable Misra-Gries summaries.
+
+    Each task keeps at most ``counters`` counters over its rows; summaries
+    are added up and reduced once more, so every estimate undercounts by at
+    most N/(counters+1) and memory never depends on the number of values.
+    """
+    summaries = df.select(column).mapInPandas(_misra_gries(column, counters), f"{column} string, c long")
+    merged = summaries.groupBy(column).agg(F.sum("c").alias("c"))
+    order = Window.orderBy(F.desc("c"), F.asc(column))
+    ranked = merged.withColumn("pos", F.row_number().over(order))
+    cut = F.coalesce(F.max(F.when(F.col("pos") == counters + 1, F.col("c"))).over(Window.partitionBy()), F.lit(0))
+    est = ranked.withColumn("est", F.col("c") - cut).where(F.col("est") > 0)
+    rank = F.row_number().over(Window.orderBy(F.desc("est"), F.asc(column)))
+    return (est.withColumn("rank", rank).where(F.col("rank") <= top)
+            .select(F.col("rank").cast("int"), column, F.col("est").cast("bigint").alias("deal_count_est")))

@@ -390,3 +390,29 @@ def stream_request_counts_hourly(spark, root):
     run_hourly_counts(request_stream(spark, _stream_source(root, "api_requests")), f"{base}/out",
                       f"{base}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/out")
+
+
+# ---- learned views and sketches ---------------------------------------------------
+
+def close_likelihood_model(spark, root):
+    from dealflow.operators.models import close_likelihood
+    return close_likelihood(_deals(spark, root), _t(spark, root, "accounts"), AS_OF)
+
+
+def weighted_open_amount(spark, root):
+    from dealflow.operators.models import weighted_open_amount as weighted
+    return weighted(_deals(spark, root), _t(spark, root, "accounts"), AS_OF)
+
+
+def monthly_bookings_forecast(spark, root):
+    from dealflow.operators.models import monthly_bookings_forecast as forecast
+    return forecast(_deals(spark, root), AS_OF)
+
+
+def account_segments(spark, root):
+    from dealflow.operators.models import account_segments as segments
+    return segments(_t(spark, root, "accounts"), _deals(spark, root), AS_OF)
+
+
+def approx_top_customers(spark, root):
+    return RK.approx_top_by_count(_deals(spark, root), "customer_name", 20)
