@@ -68,3 +68,8 @@ def read_table_jdbc(spark: SparkSession, url: str, table: str, *, partition_colu
     for key, value in options.items():
         reader = reader.option(key, str(value))
     return reader.load()
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Lower-case every column name (warehouses report upper-case names for unquoted identifiers)."""
+    return df.toDF(*[c.lower() for c in df.columns])
