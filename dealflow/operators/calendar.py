@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from dealflow.functions import measures as M
 from dealflow.functions.dates import as_of_date, last_day_counted, month_start
+from dealflow.functions.reference_sql import CLOSED_SUM
 from dealflow.schemas import MONEY, MONEY_SUM
 
 
@@ -146,3 +147,77 @@ def new_vs_repeat_customers(deals: DataFrame) -> DataFrame:
     return (per.withColumn("kind", kind).groupBy("month", "kind").agg(
         F.sum("n").alias("deal_count"), F.count(F.lit(1)).alias("customers"),
         F.sum("s").cast(MONEY_SUM).alias("total_amount")))
+
+
+# ---- reference SQL (DuckDB) over the tables as views, with the default parameters ----
+
+MONTH_OVER_MONTH_BY_PRODUCT_SQL = """
+WITH m AS (
+  SELECT product, CAST(date_trunc('month', sale_date) AS DATE) AS month, SUM(amount) AS total_amount,
+         COUNT(*) AS deal_count
+  FROM deals WHERE sale_date IS NOT NULL GROUP BY 1, 2)
+SELECT m.product, m.month, m.total_amount, m.deal_count, p.total_amount AS prev_total,
+       m.total_amount - p.total_amount AS change,
+       CASE WHEN p.total_amount <> 0
+            THEN CAST(m.total_amount - p.total_amount AS DOUBLE) / CAST(p.total_amount AS DOUBLE) END AS pct_change
+FROM m LEFT JOIN m AS p
+  ON p.product IS NOT DISTINCT FROM m.product AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+YEAR_OVER_YEAR_BY_REGION_SQL = f"""
+WITH m AS (
+  SELECT region, CAST(date_trunc('month', sale_date) AS DATE) AS month, SUM(amount) AS total_amount,
+         {CLOSED_SUM} AS closed_amount, COUNT(*) AS deal_count
+  FROM deals WHERE sale_date IS NOT NULL GROUP BY 1, 2)
+SELECT m.region, m.month, m.total_amount, m.closed_amount, m.deal_count,
+       p.total_amount AS prior_total, p.closed_amount AS prior_closed,
+       CASE WHEN p.total_amount <> 0
+            THEN CAST(m.total_amount - p.total_amount AS DOUBLE) / CAST(p.total_amount AS DOUBLE) END AS growth
+FROM m LEFT JOIN m AS p
+  ON p.region IS NOT DISTINCT FROM m.region AND p.month = CAST(m.month - INTERVAL 12 MONTH AS DATE)
+"""
+
+TRAILING_MONTH_SERIES_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS as_of
+              FROM range(DATE '2026-06-01', DATE '2026-07-01', INTERVAL 1 DAY) AS t(d))
+SELECT days.as_of, product, region, SUM(amount) AS total_amount, COUNT(*) AS deal_count,
+       {CLOSED_SUM} AS closed_amount
+FROM days JOIN deals ON deals.sale_date >= CAST(days.as_of - INTERVAL 1 MONTH AS DATE)
+GROUP BY days.as_of, product, region
+"""
+
+OPEN_AMOUNT_AGING_SQL = """
+WITH o AS (
+  SELECT region, amount, sale_date, DATE '2026-06-30' - sale_date AS age
+  FROM deals WHERE status <> 'Closed' AND sale_date <= DATE '2026-06-30')
+SELECT region,
+       CASE WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90' WHEN age <= 180 THEN '91-180'
+            WHEN age <= 365 THEN '181-365' ELSE 'over_365' END AS bucket,
+       COUNT(*) AS open_deals, SUM(amount) AS open_amount, MIN(sale_date) AS oldest_sale_date
+FROM o GROUP BY 1, 2
+"""
+
+QUARTER_TO_DATE_CLOSED_SQL = """
+WITH k AS (
+  SELECT region, amount,
+         sale_date BETWEEN CAST(date_trunc('quarter', DATE '2026-06-30') AS DATE) AND DATE '2026-06-30' AS cur,
+         sale_date BETWEEN CAST(date_trunc('quarter', DATE '2026-06-30' - INTERVAL 12 MONTH) AS DATE)
+                       AND CAST(DATE '2026-06-30' - INTERVAL 12 MONTH AS DATE) AS prior
+  FROM deals WHERE status = 'Closed')
+SELECT region,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE cur), 0) AS DECIMAL(22,2)) AS qtd_closed,
+       COUNT(*) FILTER (WHERE cur) AS qtd_deals,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE prior), 0) AS DECIMAL(22,2)) AS prior_closed,
+       COUNT(*) FILTER (WHERE prior) AS prior_deals
+FROM k WHERE cur OR prior GROUP BY region
+"""
+
+NEW_VS_REPEAT_CUSTOMERS_SQL = """
+WITH d AS (
+  SELECT customer_name, amount, CAST(date_trunc('month', sale_date) AS DATE) AS month
+  FROM deals WHERE sale_date IS NOT NULL AND customer_name IS NOT NULL),
+f AS (SELECT customer_name, MIN(month) AS first_month FROM d GROUP BY customer_name)
+SELECT d.month, CASE WHEN d.month = f.first_month THEN 'new' ELSE 'repeat' END AS kind,
+       COUNT(*) AS deal_count, COUNT(DISTINCT d.customer_name) AS customers, SUM(amount) AS total_amount
+FROM d JOIN f USING (customer_name) GROUP BY 1, 2
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions import measures as M
+from dealflow.functions.reference_sql import CLOSED_SUM, exact_avg
 from dealflow.schemas import MONEY_SUM
 
 NO_ACCOUNT = "no_account"
@@ -112,3 +113,57 @@ def dormant_accounts(deals: DataFrame, accounts: DataFrame, as_of) -> DataFrame:
     return joined.where(dormant).select(
         "customer_id", "customer_name", "last_deal_date",
         F.coalesce("deals_ever", F.lit(0)).cast("bigint").alias("deals_ever"))
+
+
+# ---- reference SQL (DuckDB) over the tables as views, with the default parameters ----
+
+INDUSTRY_TOTALS_SQL = f"""
+WITH n AS (
+  SELECT customer_name,
+         CASE WHEN COUNT(DISTINCT industry) = 1 THEN MIN(industry) ELSE 'unresolved' END AS industry,
+         CASE WHEN COUNT(DISTINCT company_size) = 1 THEN MIN(company_size) ELSE 'unresolved' END AS company_size
+  FROM accounts WHERE customer_name IS NOT NULL GROUP BY customer_name)
+SELECT COALESCE(n.industry, 'no_account') AS industry, COALESCE(n.company_size, 'no_account') AS company_size,
+       COUNT(*) AS deal_count, SUM(amount) AS total_amount, {CLOSED_SUM} AS closed_amount
+FROM deals d LEFT JOIN n ON d.customer_name = n.customer_name
+GROUP BY 1, 2
+"""
+
+CATEGORY_TIER_TOTALS_SQL = f"""
+WITH n AS (
+  SELECT product_name,
+         CASE WHEN COUNT(DISTINCT category) = 1 THEN MIN(category) ELSE 'unresolved' END AS category,
+         CASE WHEN COUNT(DISTINCT price_tier) = 1 THEN MIN(price_tier) ELSE 'unresolved' END AS price_tier
+  FROM products WHERE product_name IS NOT NULL GROUP BY product_name)
+SELECT COALESCE(n.category, 'no_product') AS category, COALESCE(n.price_tier, 'no_product') AS price_tier,
+       COUNT(*) AS deal_count, SUM(amount) AS total_amount, {exact_avg()} AS avg_deal_size
+FROM deals d LEFT JOIN n ON d.product = n.product_name
+GROUP BY 1, 2
+"""
+
+UNKNOWN_CUSTOMERS_SQL = """
+SELECT customer_name, COUNT(*) AS deal_count, SUM(amount) AS total_amount,
+       MIN(sale_date) AS first_sale_date, MAX(sale_date) AS last_sale_date
+FROM deals d
+WHERE customer_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.customer_name = d.customer_name)
+GROUP BY customer_name
+"""
+
+UNKNOWN_PRODUCTS_SQL = """
+SELECT product, COUNT(*) AS deal_count, SUM(amount) AS total_amount, MAX(sale_date) AS last_sale_date
+FROM deals d
+WHERE product IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_name = d.product)
+GROUP BY product
+"""
+
+DORMANT_ACCOUNTS_SQL = """
+WITH a AS (SELECT DISTINCT customer_id, customer_name FROM accounts),
+d AS (
+  SELECT customer_name, MAX(sale_date) FILTER (WHERE sale_date <= DATE '2026-06-30') AS last_deal_date,
+         COUNT(*) AS deals_ever
+  FROM deals WHERE customer_name IS NOT NULL GROUP BY customer_name)
+SELECT a.customer_id, a.customer_name, d.last_deal_date, COALESCE(d.deals_ever, 0) AS deals_ever
+FROM a LEFT JOIN d ON a.customer_name = d.customer_name
+WHERE d.last_deal_date IS NULL OR d.last_deal_date < CAST(DATE '2026-06-30' - INTERVAL 12 MONTH AS DATE)
+"""

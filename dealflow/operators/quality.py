@@ -143,3 +143,45 @@ def column_value_audit(tables: dict[str, DataFrame]) -> DataFrame:
     canonical = F.first("raw_value").over(best.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return keyed.select("table_name", "column_name", "raw_value", "value_key", "rows",
                         F.when(F.col("value_key").isNotNull(), canonical).alias("canonical_value"))
+
+
+# ---- reference SQL (DuckDB) over the tables as views ---------------------------------
+
+DISTINCT_DEALS_SQL = """
+SELECT sale_id, product, region, amount, stage, customer_name, sale_date, status, COUNT(*) AS copies
+FROM deals GROUP BY ALL
+"""
+
+DUPLICATE_SALE_IDS_SQL = """
+WITH c AS (
+  SELECT sale_id, product, region, amount, stage, customer_name, sale_date, status, COUNT(*) AS copies
+  FROM deals GROUP BY ALL)
+SELECT sale_id, SUM(copies) AS row_count, COUNT(*) AS distinct_rows, COUNT(*) = 1 AS exact_copies,
+       CAST(SUM(amount * copies) AS DECIMAL(22,2)) AS total_amount
+FROM c GROUP BY sale_id HAVING SUM(copies) > 1
+"""
+
+CONFORM_TABLES_SQL = """
+SELECT 'deals' AS table_name, 'sale_id' AS column_name, 'not_null' AS rule, CAST(NULL AS INTEGER) AS limit_value,
+       COUNT(*) FILTER (WHERE sale_id IS NULL) AS violations FROM deals
+UNION ALL SELECT 'deals', 'product', 'max_length', 50, COUNT(*) FILTER (WHERE length(product) > 50) FROM deals
+UNION ALL SELECT 'deals', 'region', 'max_length', 20, COUNT(*) FILTER (WHERE length(region) > 20) FROM deals
+UNION ALL SELECT 'deals', 'stage', 'max_length', 30, COUNT(*) FILTER (WHERE length(stage) > 30) FROM deals
+UNION ALL SELECT 'deals', 'customer_name', 'max_length', 100,
+                 COUNT(*) FILTER (WHERE length(customer_name) > 100) FROM deals
+UNION ALL SELECT 'deals', 'status', 'max_length', 20, COUNT(*) FILTER (WHERE length(status) > 20) FROM deals
+UNION ALL SELECT 'products', 'product_id', 'not_null', NULL, COUNT(*) FILTER (WHERE product_id IS NULL) FROM products
+UNION ALL SELECT 'products', 'product_name', 'max_length', 50,
+                 COUNT(*) FILTER (WHERE length(product_name) > 50) FROM products
+UNION ALL SELECT 'products', 'category', 'max_length', 30, COUNT(*) FILTER (WHERE length(category) > 30) FROM products
+UNION ALL SELECT 'products', 'price_tier', 'max_length', 20,
+                 COUNT(*) FILTER (WHERE length(price_tier) > 20) FROM products
+UNION ALL SELECT 'accounts', 'customer_id', 'not_null', NULL,
+                 COUNT(*) FILTER (WHERE customer_id IS NULL) FROM accounts
+UNION ALL SELECT 'accounts', 'customer_name', 'max_length', 100,
+                 COUNT(*) FILTER (WHERE length(customer_name) > 100) FROM accounts
+UNION ALL SELECT 'accounts', 'industry', 'max_length', 50, COUNT(*) FILTER (WHERE length(industry) > 50) FROM accounts
+UNION ALL SELECT 'accounts', 'company_size', 'max_length', 20,
+                 COUNT(*) FILTER (WHERE length(company_size) > 20) FROM accounts
+UNION ALL SELECT 'accounts', 'region', 'max_length', 20, COUNT(*) FILTER (WHERE length(region) > 20) FROM accounts
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions import measures as M
 from dealflow.functions.dates import as_of_date, in_trailing_month, month_start
+from dealflow.functions.reference_sql import CLOSED_SUM, OPEN_SUM, exact_avg
 from dealflow.schemas import MONEY_SUM
 from dealflow.sources.snapshots import report_order
 
@@ -236,3 +237,121 @@ def deal_size_bands(deals: DataFrame, edges=(0, 10000, 50000, 100000, 500000)) -
             .groupBy("region", "band").agg(M.deal_count(), M.total_amount())
             .select("region", "band", bound(lows).alias("band_low"), bound(highs).alias("band_high"),
                     "deal_count", "total_amount"))
+
+
+# ---- reference SQL (DuckDB) over the tables as views, with the default parameters ----
+
+REGION_TOTALS_SQL = f"""
+SELECT region, SUM(amount) AS total_amount, COUNT(*) AS deal_count, {exact_avg()} AS avg_deal_size,
+       {CLOSED_SUM} AS closed_amount, {OPEN_SUM} AS open_amount
+FROM deals GROUP BY region
+"""
+
+PRODUCT_TOTALS_SQL = f"""
+SELECT product, SUM(amount) AS total_amount, COUNT(*) AS deal_count, {exact_avg()} AS avg_deal_size
+FROM deals GROUP BY product
+"""
+
+PRODUCT_REGION_TOTALS_SQL = f"""
+SELECT product, region, SUM(amount) AS total_amount, COUNT(*) AS deal_count,
+       {exact_avg()} AS avg_deal_size, {CLOSED_SUM} AS closed_amount, {OPEN_SUM} AS open_amount
+FROM deals GROUP BY product, region
+"""
+
+LAST_MONTH_SALES_SQL = f"""
+SELECT product, region, SUM(amount) AS total_amount, COUNT(*) AS deal_count, {CLOSED_SUM} AS closed_amount
+FROM deals WHERE sale_date >= CAST(DATE '2026-06-30' - INTERVAL 1 MONTH AS DATE)
+GROUP BY product, region
+"""
+
+LAST_MONTH_SALES_ENDPOINT_SQL = f"""
+SELECT product, region, SUM(amount) AS total_amount, COUNT(*) AS deal_count, {CLOSED_SUM} AS closed_amount,
+       'All' AS filter
+FROM deals WHERE sale_date >= CAST(DATE '2026-06-30' - INTERVAL 1 MONTH AS DATE)
+GROUP BY product, region
+"""
+
+SUMMARY_TOTALS_SQL = f"""
+SELECT CAST(COALESCE(SUM(amount), 0) AS DECIMAL(32,2)) AS total_pipeline, COUNT(*) AS total_deals,
+       CAST(COALESCE({CLOSED_SUM}, 0) AS DECIMAL(32,2)) AS closed_amount,
+       CAST(COALESCE({OPEN_SUM}, 0) AS DECIMAL(32,2)) AS open_amount
+FROM deals
+"""
+
+MONTHLY_BY_REGION_SQL = f"""
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, region, SUM(amount) AS total_amount,
+       COUNT(*) AS deal_count, {CLOSED_SUM} AS closed_amount, {OPEN_SUM} AS open_amount
+FROM deals GROUP BY 1, 2
+"""
+
+STAGE_STATUS_TOTALS_SQL = """
+SELECT stage, status, COUNT(*) AS deal_count, SUM(amount) AS total_amount,
+       COUNT(*) FILTER (WHERE amount IS NULL) AS null_amounts
+FROM deals GROUP BY stage, status
+"""
+
+STATUS_STAGE_CONFLICTS_SQL = """
+SELECT stage, status, COUNT(*) AS deal_count, SUM(amount) AS total_amount
+FROM deals
+WHERE COALESCE(stage = 'Closed Won', FALSE) <> COALESCE(status = 'Closed', FALSE)
+GROUP BY stage, status
+"""
+
+CLOSE_RATE_BY_REGION_SQL = f"""
+SELECT region, COUNT(*) AS deal_count, COUNT(status) AS known_status,
+       COUNT(*) FILTER (WHERE status = 'Closed') AS closed_deals,
+       CASE WHEN COUNT(status) > 0
+            THEN CAST(COUNT(*) FILTER (WHERE status = 'Closed') AS DOUBLE) / COUNT(status) END AS close_rate,
+       {CLOSED_SUM} AS closed_amount
+FROM deals GROUP BY region
+"""
+
+REGION_SHARE_SQL = """
+WITH r AS (SELECT region, SUM(amount) AS total_amount FROM deals GROUP BY region)
+SELECT region, total_amount,
+       CASE WHEN SUM(total_amount) OVER () <> 0
+            THEN CAST(total_amount AS DOUBLE) / CAST(SUM(total_amount) OVER () AS DOUBLE) END AS share
+FROM r
+"""
+
+TOTALS_CUBE_SQL = f"""
+SELECT 'region' AS level, region, NULL AS product, SUM(amount) AS total_amount, COUNT(*) AS deal_count,
+       {CLOSED_SUM} AS closed_amount, {OPEN_SUM} AS open_amount FROM deals GROUP BY region
+UNION ALL
+SELECT 'product', NULL, product, SUM(amount), COUNT(*), {CLOSED_SUM}, {OPEN_SUM} FROM deals GROUP BY product
+UNION ALL
+SELECT 'region_product', region, product, SUM(amount), COUNT(*), {CLOSED_SUM}, {OPEN_SUM}
+FROM deals GROUP BY region, product
+UNION ALL
+SELECT 'all', NULL, NULL, SUM(amount), COUNT(*), {CLOSED_SUM}, {OPEN_SUM} FROM deals
+"""
+
+ACCOUNT_DEAL_HISTORY_SQL = f"""
+SELECT customer_name, MIN(sale_date) AS first_sale_date, MAX(sale_date) AS last_sale_date,
+       COUNT(*) AS deal_count, SUM(amount) AS total_amount, {CLOSED_SUM} AS closed_amount,
+       COUNT(*) FILTER (WHERE status <> 'Closed') AS open_deals
+FROM deals WHERE customer_name IS NOT NULL GROUP BY customer_name
+"""
+
+DEAL_SIZE_BANDS_SQL = """
+WITH b AS (
+  SELECT region, amount,
+         CASE WHEN amount IS NULL THEN -1 WHEN amount < 0 THEN 0 WHEN amount < 10000 THEN 1
+              WHEN amount < 50000 THEN 2 WHEN amount < 100000 THEN 3 WHEN amount < 500000 THEN 4
+              ELSE 5 END AS band
+  FROM deals)
+SELECT region, band,
+       CAST(CASE band WHEN 1 THEN 0 WHEN 2 THEN 10000 WHEN 3 THEN 50000 WHEN 4 THEN 100000
+                      WHEN 5 THEN 500000 END AS DECIMAL(12,2)) AS band_low,
+       CAST(CASE band WHEN 0 THEN 0 WHEN 1 THEN 10000 WHEN 2 THEN 50000 WHEN 3 THEN 100000
+                      WHEN 4 THEN 500000 END AS DECIMAL(12,2)) AS band_high,
+       COUNT(*) AS deal_count, SUM(amount) AS total_amount
+FROM b GROUP BY region, band
+"""
+
+SNAPSHOT_CONSISTENCY_SQL = """
+SELECT CAST(COALESCE(SUM(amount), 0) AS DECIMAL(32,2)) AS region_total,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(32,2)) AS product_total,
+       COUNT(*) AS region_deals, COUNT(*) AS product_deals, TRUE AS consistent
+FROM deals
+"""
