@@ -64,3 +64,8 @@ def rows_equal(spark_df, con, sql: str):
         missing = list((want - got).elements())[:3]
         return False, f"{sum(got.values())} vs {sum(want.values())} rows; spark-only {extra}; duckdb-only {missing}"
     return True, f"{sum(got.values())} rows"
+
+
+def same_rows(left, right) -> bool:
+    """Two DataFrames hold the same rows, as multisets (nulls allowed)."""
+    return Counter(map(tuple, left.collect())) == Counter(map(tuple, right.collect()))
