@@ -21,7 +21,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         path = tempfile.mkdtemp(prefix="dealflow-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
         session.sparkContext.setCheckpointDir(path)
     yield session
 
@@ -38,4 +37,5 @@ def odd() -> str:
 
 @pytest.fixture
 def scratch(spark):
-    return tempfile.mkdtemp(prefix="run-", dir=spark.conf.get("spark.checkpoint.dir"))
+    """A fresh local folder for one test (local mode: every task sees the same disk)."""
+    return tempfile.mkdtemp(prefix="run-")
