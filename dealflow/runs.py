@@ -416,3 +416,21 @@ def account_segments(spark, root):
 
 def approx_top_customers(spark, root):
     return RK.approx_top_by_count(_deals(spark, root), "customer_name", 20)
+
+
+# ---- the original report names ---------------------------------------------------
+
+def last_month_sales_for_product(spark, root):
+    """The trailing-month query for the product with the most deals (chosen from the deals)."""
+    from pyspark.sql import functions as F
+    deals = _deals(spark, root)
+    top = (deals.where(F.col("product").isNotNull() & (F.col("product") != ""))
+           .groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.desc("n"), F.asc("product")).first())
+    return R.last_month_sales_endpoint(deals, AS_OF, top["product"] if top else None)
+
+
+def scan_table(spark, root):
+    """The whole deals table read through the generic connector reader, names lower-cased."""
+    from dealflow.sources.tables import normalize_columns, read_table
+    return normalize_columns(read_table(spark, "parquet", path=f"{root.rstrip('/')}/deals.parquet"))
