@@ -21,20 +21,30 @@ from pyspark.sql.window import Window
 from dealflow.functions import measures as M
 from dealflow.schemas import MONEY_SUM
 
-SALT_BUCKETS = 64
+SPREAD_BUCKETS = 1024
 
 
 def top_deals_per_region(deals: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` largest deals of each region by amount, ties broken by id, date, names, status."""
+    """The ``k`` largest deals of each region by amount, ties broken by id, date, names, status.
+
+    No full shuffle or sort of the deals. Rows are spread over hash buckets
+    and one aggregate finds each (region, bucket)'s largest amount; the
+    k-th largest of those bucket maxima is a floor that at least k rows of
+    the region reach, so every row of rank <= k has an amount at or above
+    it. Only rows at or above their region's floor (a handful per region)
+    are ranked exactly.
+    """
     cols = ["region", "sale_id", "product", "customer_name", "amount", "sale_date", "status"]
     order = [F.desc("amount"), F.asc("sale_id"), F.asc_nulls_first("sale_date"),
              F.asc_nulls_first("product"), F.asc_nulls_first("customer_name"), F.asc_nulls_first("status")]
     rows = deals.where(F.col("amount").isNotNull()).select(*cols)
-    salt = F.pmod(F.xxhash64(*cols), F.lit(SALT_BUCKETS))
-    local = (rows.withColumn("salt", salt)
-             .withColumn("r", F.row_number().over(Window.partitionBy("region", "salt").orderBy(*order)))
-             .where(F.col("r") <= k).drop("salt", "r"))
-    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy(*order)))
+    bucket = F.pmod(F.xxhash64(*cols), F.lit(SPREAD_BUCKETS))
+    maxima = rows.groupBy("region", bucket.alias("bucket")).agg(F.max("amount").alias("m"))
+    floors = (maxima.withColumn("r", F.row_number().over(Window.partitionBy("region").orderBy(F.desc("m"))))
+              .where(F.col("r") == k).select(F.col("region").alias("floor_region"), F.col("m").alias("floor")))
+    kept = (rows.join(floors, rows["region"].eqNullSafe(floors["floor_region"]), "left")
+            .where(F.col("floor").isNull() | (F.col("amount") >= F.col("floor"))).select(*cols))
+    ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select(
         "region", F.col("rank").cast("int").alias("rank"), "sale_id", "product", "customer_name",
         "amount", "sale_date", "status")
@@ -54,22 +64,55 @@ def top_accounts_by_closed(deals: DataFrame, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "customer_name", "closed_amount", "closed_deals")
 
 
+MANTISSA_STEPS = 64  # histogram buckets per power of two: each spans under 1.6% of its values
+
+
+def magnitude_bucket(value) -> "F.Column":
+    """A bucket number that never decreases as the value grows (0 for zero, signed otherwise).
+
+    Buckets follow the binary exponent of the value and 64 steps of its
+    mantissa, so they are narrow relative to the value at every scale.
+    """
+    x = F.abs(value.cast("double"))
+    e = F.floor(F.log2(x))
+    step = F.least(F.floor((x / F.pow(F.lit(2.0), e) - 1) * MANTISSA_STEPS), F.lit(MANTISSA_STEPS))
+    magnitude = (e + 2000) * MANTISSA_STEPS + step
+    return F.when(x == 0, F.lit(0)).otherwise(F.signum(value.cast("double")) * magnitude).cast("long")
+
+
 def median_by(deals: DataFrame, key: str = "product", value: str = "amount") -> DataFrame:
-    """Exact median of ``value`` per ``key``; the mean of the two middle values for even counts."""
-    counts = deals.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(key).orderBy(value)
-    ranked = (counts.withColumn("upto", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("n", F.sum("c").over(Window.partitionBy(key))))
-    lo = (F.col("n") + 1) / 2
-    lo_k = F.floor(lo)
-    hi_k = F.ceil(lo)
+    """Exact median of ``value`` per ``key``; the mean of the two middle values for even counts.
+
+    Two passes, neither holding a whole group in one task: a histogram of
+    counts per (key, magnitude bucket) locates the buckets holding the two
+    middle ranks, then only values in those buckets are counted exactly
+    and ranked. Every step is a hash aggregate or a window over one key's
+    buckets (at most a few thousand rows).
+    """
+    rows = deals.where(F.col(value).isNotNull()).select(key, value, magnitude_bucket(F.col(value)).alias("b"))
+    hist = rows.groupBy(key, "b").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy(key).orderBy("b")
+    hist = (hist.withColumn("upto", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("n", F.sum("c").over(Window.partitionBy(key))))
+    lo_k, hi_k = F.floor((F.col("n") + 1) / 2), F.ceil((F.col("n") + 1) / 2)
+
+    def holds(k):
+        return (F.col("upto") - F.col("c") < k) & (F.col("upto") >= k)
+
+    targets = hist.where(holds(lo_k) | holds(hi_k)).select(
+        F.col(key).alias("t_key"), F.col("b").alias("t_b"), (F.col("upto") - F.col("c")).alias("before"),
+        lo_k.alias("lo_k"), hi_k.alias("hi_k"), "n")
+    inside = rows.join(targets, rows[key].eqNullSafe(targets["t_key"]) & (rows["b"] == targets["t_b"]))
+    counts = inside.groupBy(key, "b", "before", "lo_k", "hi_k", "n", value).agg(F.count(F.lit(1)).alias("c"))
+    wb = Window.partitionBy(key, "b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("upto", F.col("before") + F.sum("c").over(wb))
+
     def covers(k):
         return (F.col("upto") - F.col("c") < k) & (F.col("upto") >= k)
 
     picked = ranked.groupBy(key).agg(
-        F.first("n").alias("amounts"),
-        F.max(F.when(covers(lo_k), F.col(value))).alias("v1"),
-        F.max(F.when(covers(hi_k), F.col(value))).alias("v2"))
+        F.max(F.when(covers(F.col("lo_k")), F.col(value))).alias("v1"),
+        F.max(F.when(covers(F.col("hi_k")), F.col(value))).alias("v2"))
     all_keys = deals.groupBy(key).agg(F.count(value).alias("amounts"))
     median = ((F.col("v1") + F.col("v2")) / 2).cast("decimal(15,3)")
     return (all_keys.join(picked.select(key, median.alias("median_amount")), on=_null_safe(all_keys, picked, key),
