@@ -172,60 +172,17 @@ def approx_top_by_count(df: DataFrame, column: str = "customer_name", top: int =
     """The most frequent values of ``column`` from mergeable Misra-Gries summaries.
 
     Each task keeps at most ``counters`` counters over its rows; summaries
-    are added up and reduced once more, so every estimate undercounts by at
-    most N/(counters+1) and memory never depends on the number of values.
+    are added up per value and reduced once more by the (counters+1)-th
+    largest sum, so every estimate undercounts by at most N/(counters+1)
+    and no task's memory depends on the number of distinct values. Both
+    top-k steps are ``orderBy().limit()``, which Spark runs as per-partition
+    top-k merged at the end.
     """
     summaries = df.select(column).mapInPandas(_misra_gries(column, counters), f"{column} string, c long")
     merged = summaries.groupBy(column).agg(F.sum("c").alias("c"))
-    order = Window.orderBy(F.desc("c"), F.asc(column))
-    ranked = merged.withColumn("pos", F.row_number().over(order))
-    cut = F.coalesce(F.max(F.when(F.col("pos") == counters + 1, F.col("c"))).over(Window.partitionBy()), F.lit(0))
-    est = ranked.withColumn("est", F.col("c") - cut).where(F.col("est") > 0)
+    order = [F.desc("c"), F.asc(column)]
+    largest = merged.orderBy(*order).limit(counters + 1)
+    cut = largest.agg(F.when(F.count(F.lit(1)) > counters, F.min("c")).otherwise(F.lit(0))).first()[0]
+    best = merged.orderBy(*order).limit(top).withColumn("est", F.col("c") - F.lit(cut)).where(F.col("est") > 0)
     rank = F.row_number().over(Window.orderBy(F.desc("est"), F.asc(column)))
-    return (est.withColumn("rank", rank).where(F.col("rank") <= top)
-            .select(F.col("rank").cast("int"), column, F.col("est").cast("bigint").alias("deal_count_est")))
-
-
-# ---- reference SQL (DuckDB) over the tables as views ---------------------------------
-
-TOP_DEALS_PER_REGION_SQL = """
-WITH r AS (
-  SELECT region, sale_id, product, customer_name, amount, sale_date, status,
-         ROW_NUMBER() OVER (PARTITION BY region ORDER BY amount DESC, sale_id ASC,
-                            sale_date ASC NULLS FIRST, product ASC NULLS FIRST,
-                            customer_name ASC NULLS FIRST, status ASC NULLS FIRST) AS rank
-  FROM deals WHERE amount IS NOT NULL)
-SELECT region, CAST(rank AS INTEGER) AS rank, sale_id, product, customer_name, amount, sale_date, status
-FROM r WHERE rank <= 10
-"""
-
-TOP_ACCOUNTS_BY_CLOSED_SQL = """
-WITH c AS (
-  SELECT customer_name, SUM(amount) AS closed_amount, COUNT(*) AS closed_deals
-  FROM deals WHERE status = 'Closed' AND customer_name IS NOT NULL GROUP BY customer_name),
-r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY closed_amount DESC, customer_name ASC) AS rank
-      FROM c WHERE closed_amount IS NOT NULL)
-SELECT CAST(rank AS INTEGER) AS rank, customer_name, closed_amount, closed_deals FROM r WHERE rank <= 100
-"""
-
-MEDIAN_DEAL_SIZE_BY_PRODUCT_SQL = """
-WITH r AS (
-  SELECT product, amount, ROW_NUMBER() OVER (PARTITION BY product ORDER BY amount) AS rn,
-         COUNT(*) OVER (PARTITION BY product) AS n
-  FROM deals WHERE amount IS NOT NULL),
-m AS (
-  SELECT product,
-         CAST((MIN(amount) FILTER (WHERE rn = (n + 1) // 2) + MIN(amount) FILTER (WHERE rn = n // 2 + 1)) * 0.5
-              AS DECIMAL(15,3)) AS median_amount
-  FROM r GROUP BY product),
-a AS (SELECT product, COUNT(amount) AS amounts FROM deals GROUP BY product)
-SELECT a.product, a.amounts, m.median_amount
-FROM a LEFT JOIN m ON a.product IS NOT DISTINCT FROM m.product
-"""
-
-DISTINCT_CUSTOMERS_BY_REGION_SQL = """
-WITH p AS (SELECT region, customer_name, COUNT(*) AS c FROM deals GROUP BY region, customer_name)
-SELECT region, SUM(c) AS deals, COUNT(customer_name) AS distinct_customers,
-       COUNT(*) FILTER (WHERE customer_name IS NOT NULL AND c > 1) AS repeat_customers
-FROM p GROUP BY region
-"""
+    return best.select(rank.cast("int").alias("rank"), column, F.col("est").cast("bigint").alias("deal_count_est"))

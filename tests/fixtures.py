@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from dealflow.schemas import ACCOUNTS, DEAL_INSERTS, DEALS, PRODUCTS
 
-# The warehouse's 20-deal sample seed; products are relabelled prod1..prod4.
+# A 20-deal sample made up for the tests, with hand-checked totals; products are prod1..prod4.
 SEED = """\
 1,prod1,North,85000,2025-01-15,Closed
 2,prod1,South,92000,2025-01-20,Open
