@@ -37,10 +37,11 @@ RULES = [
     "status:length",
 ]
 
-INTEGER_RE = r"^-?[0-9]+$"
-DECIMAL_RE = r"^-?[0-9]+(\.[0-9]+)?$"
-ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-RELATIVE_DATE_RE = r"^CURRENT_DATE\(\) - ([0-9]+)$"
+# Whole-value patterns; \z (not $) so that a trailing line break never passes.
+INTEGER_RE = r"^-?[0-9]+\z"
+DECIMAL_RE = r"^-?[0-9]+(\.[0-9]+)?\z"
+ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+RELATIVE_DATE_RE = r"^CURRENT_DATE\(\) - ([0-9]+)\z"
 AMOUNT_LIMIT = 10 ** 10
 FIRST_DAY = "0001-01-01"  # the first day a calendar date can name
 
@@ -63,7 +64,7 @@ def rounded_amount() -> Column:
     """
     raw = F.col("amount")
     whole = F.regexp_replace(F.regexp_extract(raw, r"^-?([0-9]+)", 1), r"^0+", "")
-    fraction = F.rpad(F.substring(F.regexp_extract(raw, r"\.([0-9]+)$", 1), 1, 3), 3, "0")
+    fraction = F.rpad(F.substring(F.regexp_extract(raw, r"\.([0-9]+)\z", 1), 1, 3), 3, "0")
     magnitude = F.concat(F.when(whole == "", F.lit("0")).otherwise(whole), F.lit("."), fraction)
     value = F.round(magnitude.try_cast("decimal(13,3)"), 2)
     signed = F.when(raw.startswith("-"), -value).otherwise(value)

@@ -41,6 +41,9 @@ def coerced(spark, **values):
     ({"sale_id": None}, ["sale_id:null"]),
     ({"sale_id": "12a"}, ["sale_id:format"]),
     ({"sale_id": " 12"}, ["sale_id:format"]),
+    ({"sale_id": "12\n"}, ["sale_id:format"]),
+    ({"amount": "12\n"}, ["amount:format"]),
+    ({"sale_date": "2025-03-01\n"}, ["sale_date:format"]),
     ({"sale_id": "9223372036854775808"}, ["sale_id:format"]),
     ({"sale_id": "-9223372036854775808"}, []),
     ({"product": "p" * 51}, ["product:length"]),
