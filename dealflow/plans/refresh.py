@@ -102,6 +102,19 @@ def snapshot_consistency(spark: SparkSession, root: str) -> DataFrame:
         (F.col("region_total") == F.col("product_total")) & (F.col("region_deals") == F.col("product_deals")))
 
 
+def refresh_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records held by each stored snapshot, counted by Spark from the snapshots themselves.
+
+    A null region or product is a record of its own and counts (a distinct
+    count of the key would drop it).
+    """
+    region = read_region_report(spark, root, exact=True).select(F.lit(1).alias("r"), F.lit(0).alias("p"))
+    product = read_product_report(spark, root, exact=True).select(F.lit(0).alias("r"), F.lit(1).alias("p"))
+    return region.unionByName(product).agg(
+        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("regions_processed"),
+        F.coalesce(F.sum("p"), F.lit(0)).cast("bigint").alias("products_processed"))
+
+
 def parse_job_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="dealflow-refresh", description=cluster_refresh_job.__doc__)
     parser.add_argument("--source-format", default="parquet", help="connector: parquet, jdbc, ...")

@@ -89,6 +89,10 @@ def snapshot_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     return RF.snapshot_consistency(spark, _refreshed(spark, root))
 
 
+def refresh_counts(spark: SparkSession, root: str) -> DataFrame:
+    return RF.refresh_counts(spark, _refreshed(spark, root))
+
+
 def dashboard_panels(spark: SparkSession, root: str) -> DataFrame:
     return D.dashboard_panels(spark, _deals(spark, root), _refreshed(spark, root), AS_OF)
 
