@@ -16,6 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def _pipeline() -> Pipeline:
         encoded.append(f"{c}_v")
     stages.append(VectorAssembler(inputCols=encoded + ["log_amount", "year_frac"], outputCol="raw"))
     stages.append(StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, tol=1e-5, regParam=0.001))
     return Pipeline(stages=stages)
 
 
@@ -77,8 +78,13 @@ def scored_deals(deals: DataFrame, accounts: DataFrame, as_of=MODEL_AS_OF) -> Da
                            & F.col("sale_date").isNotNull() & age.between(180, 1095))
                .withColumn("label", M.is_closed().cast("double")))
     holdout = F.pmod(F.col("sale_id"), F.lit(5)) == 0
-    train = labeled.where(~holdout)
-    model = _pipeline().fit(train)
+    # The fit passes over the training rows once per indexer and once per
+    # optimizer iteration; keep them (memory, spilling to disk) for its duration.
+    train = labeled.where(~holdout).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _pipeline().fit(train)
+    finally:
+        train.unpersist()
     recent_open = feats.where(M.is_open() & age.between(0, 179)).withColumn("label", F.lit(None).cast("double"))
     scoring = (labeled.where(holdout).withColumn("set", F.lit("holdout"))
                .unionByName(recent_open.withColumn("set", F.lit("open"))))
@@ -163,6 +169,7 @@ def account_segments(accounts: DataFrame, deals: DataFrame, as_of=MODEL_AS_OF, k
     assembler = VectorAssembler(inputCols=["f_count", "f_size", "f_rate", "f_recency"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
     cols = ["customer_id", "customer_name", "deal_count", "typical_size", "close_rate", "days_since_last"]
     segmented = model.transform(feats).select(*cols, F.col("segment").cast("int"))

@@ -65,7 +65,7 @@ def current_deals(spark: SparkSession, deals: DataFrame, store: str) -> DataFram
     return deals if rows is None else deals.select(*DEAL_COLUMNS).unionByName(rows.select(*DEAL_COLUMNS))
 
 
-def _pending(spark: SparkSession, inserts: DataFrame, store: str, runs, max_batches: int | None) -> DataFrame:
+def pending_batches(spark: SparkSession, inserts: DataFrame, store: str, runs, max_batches: int | None) -> DataFrame:
     ledger = _runs_part(spark, store, "ledger", runs)
     new = inserts if ledger is None else inserts.join(ledger.select("batch_id"), on="batch_id", how="left_anti")
     if max_batches is not None:
@@ -75,7 +75,7 @@ def _pending(spark: SparkSession, inserts: DataFrame, store: str, runs, max_batc
     return new
 
 
-def _decide(spark: SparkSession, pending: DataFrame, run_dir: str) -> DataFrame:
+def decide_batches(spark: SparkSession, pending: DataFrame, run_dir: str) -> DataFrame:
     """Check the pending batches once, durably, and write rows, quarantine and ledger."""
     checked_rows(pending).write.mode("overwrite").parquet(f"{run_dir}/checked")
     checked = spark.read.parquet(f"{run_dir}/checked")
@@ -89,11 +89,11 @@ def _decide(spark: SparkSession, pending: DataFrame, run_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/rows")
 
 
-def _next_seq(runs) -> int:
+def next_seq(runs) -> int:
     return (runs[-1][1] + 1) if runs else 1
 
 
-def _commit(spark: SparkSession, store: str, run_id: str, seq: int) -> None:
+def commit_run(spark: SparkSession, store: str, run_id: str, seq: int) -> None:
     """Record the run as committed; a replayed run writes the same record again, which readers de-duplicate."""
     spark.createDataFrame([(run_id, seq)], "run_id string, seq bigint").write.mode("append").parquet(
         f"{store}/{COMMITS}")
@@ -109,8 +109,8 @@ def load_insert_batches(spark: SparkSession, inserts: DataFrame, store: str,
     runs = committed_runs(spark, store)
     run_id = uuid.uuid4().hex
     run_dir = f"{store}/runs/{run_id}"
-    rows = _decide(spark, _pending(spark, inserts, store, runs, max_batches), run_dir)
-    _commit(spark, store, run_id, _next_seq(runs))
+    rows = decide_batches(spark, pending_batches(spark, inserts, store, runs, max_batches), run_dir)
+    commit_run(spark, store, run_id, next_seq(runs))
     return rows.select("batch_id", "row_no", *DEAL_COLUMNS)
 
 
@@ -157,12 +157,12 @@ def incremental_refresh(spark: SparkSession, deals: DataFrame, inserts: DataFram
     runs = committed_runs(spark, store)
     run_id = uuid.uuid4().hex
     run_dir = f"{store}/runs/{run_id}"
-    rows = _decide(spark, _pending(spark, inserts, store, runs, max_batches), run_dir)
+    rows = decide_batches(spark, pending_batches(spark, inserts, store, runs, max_batches), run_dir)
     previous = f"{store}/runs/{runs[-1][0]}/state" if runs else None
     base = spark.read.parquet(previous) if previous else _partials(deals)
     _merge(base.unionByName(_partials(rows))).write.mode("overwrite").parquet(f"{run_dir}/state")
     state = spark.read.parquet(f"{run_dir}/state")
     write_snapshot(report_from_state(state, "region"), f"{store}/by_region", ["region"])
     write_snapshot(report_from_state(state, "product"), f"{store}/by_product", ["product"])
-    _commit(spark, store, run_id, _next_seq(runs))
+    commit_run(spark, store, run_id, next_seq(runs))
     return report_from_state(state, "region")

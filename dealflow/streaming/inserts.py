@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dealflow.functions import measures as M
 from dealflow.functions.dates import utc_date
 from dealflow.operators.inserts import DEAL_COLUMNS, latest_by_sale_id
-from dealflow.plans.loads import _commit, _decide, _pending, committed_runs
+from dealflow.plans.loads import commit_run, decide_batches, pending_batches, committed_runs
 from dealflow.schemas import DEAL_INSERTS, MONEY_SUM
 
 Fold = Callable[[dict, DataFrame], DataFrame]
@@ -139,13 +139,13 @@ class EpochFold:
         run_id = f"epoch-{epoch_id:012d}"
         run_dir = f"{self.store}/runs/{run_id}"
         runs = [r for r in committed_runs(spark, self.store) if r[1] < seq]
-        rows = _decide(spark, _pending(spark, batch, self.store, runs, None), run_dir)
+        rows = decide_batches(spark, pending_batches(spark, batch, self.store, runs, None), run_dir)
         prev = {name: latest_state(spark, self.store, name, runs) for name in self.folds}
         if "clock" not in self.folds:
             prev["clock"] = None
         for name, fold in self.folds.items():
             fold(prev, rows).write.mode("overwrite").parquet(f"{run_dir}/state_{name}")
-        _commit(spark, self.store, run_id, seq)
+        commit_run(spark, self.store, run_id, seq)
 
 
 def latest_state(spark: SparkSession, store: str, name: str, runs=None) -> DataFrame | None:

@@ -146,7 +146,7 @@ def test_load_job_loads_each_batch_once(spark, scratch):
 def test_uncommitted_run_is_ignored_and_redone(spark, scratch):
     inserts = sample_inserts(spark)
     # A run that stopped after writing its rows but before its commit record.
-    L._decide(spark, inserts, f"{scratch}/runs/stopped")
+    L.decide_batches(spark, inserts, f"{scratch}/runs/stopped")
     assert L.loaded_rows(spark, scratch) is None
     assert L.load_insert_batches(spark, inserts, scratch).count() == 4
     assert L.loaded_rows(spark, scratch).count() == 4
@@ -157,7 +157,7 @@ def test_incremental_runs_in_chunks_equal_one_run(spark, scratch, sf001):
     deals, inserts = load_deals(spark, sf001), load_table(spark, sf001, "deal_inserts")
     one, many = f"{scratch}/one", f"{scratch}/many"
     whole = L.incremental_refresh(spark, deals, inserts, one)
-    L._decide(spark, inserts, f"{many}/runs/stopped")  # a stopped run leaves files but no commit
+    L.decide_batches(spark, inserts, f"{many}/runs/stopped")  # a stopped run leaves files but no commit
     parts = 0
     while True:
         out = L.incremental_refresh(spark, deals, inserts, many, max_batches=70)
