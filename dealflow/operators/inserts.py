@@ -4,10 +4,12 @@ A batch is one INSERT statement and loads whole or not at all. Deliveries
 can repeat (identical rows with the same ``batch_id`` and ``row_no``), so
 every operator first keeps one copy of each (batch_id, row_no).
 
-Plan shape: one hash exchange on ``batch_id``; the de-duplication (keyed
-on batch_id, row_no) and the per-batch decision (a window over batch_id)
-both reuse that partitioning, so a batch never crosses tasks. Batches
-hold at most a few hundred rows, so no batch can skew a task.
+Plan shape: copies are removed by a hash aggregate keyed on all columns
+(rows equal in batch_id and row_no are exact copies, so this is the same
+as keeping one row per key, without buffering any values). The per-batch
+verdict is a partial aggregate over batch_id, joined back to the rows, so
+even a batch holding a large share of all rows is split across tasks (the
+adaptive skew join splits its side of the join).
 """
 
 from __future__ import annotations
@@ -26,15 +28,15 @@ DEAL_COLUMNS = ["sale_id", "product", "region", "amount", "stage", "customer_nam
 
 
 def unique_rows(inserts: DataFrame) -> DataFrame:
-    """One copy of each (batch_id, row_no), hash-partitioned by batch_id."""
-    return inserts.repartition("batch_id").dropDuplicates(["batch_id", "row_no"])
+    """One copy of each (batch_id, row_no); repeated deliveries are identical rows."""
+    return inserts.distinct()
 
 
 def checked_rows(inserts: DataFrame) -> DataFrame:
     """Unique raw rows with the rules each breaks and whether its whole batch is accepted."""
     rows = unique_rows(inserts).withColumn("failing_rules", failing_rules())
-    batch = Window.partitionBy("batch_id")
-    return rows.withColumn("batch_accepted", F.min(F.size("failing_rules") == 0).over(batch))
+    verdict = rows.groupBy("batch_id").agg(F.min(F.size("failing_rules") == 0).alias("batch_accepted"))
+    return rows.join(verdict, on="batch_id")
 
 
 def accepted_rows(inserts: DataFrame, with_load_time: bool = False) -> DataFrame:
@@ -68,22 +70,28 @@ def batch_content_key() -> list:
     return [F.col("row_no")] + [F.col(c) for c in RAW_VALUES]
 
 
+def _row_hash(salt: str):
+    """A 64-bit hash of one row's content, as an exact decimal so that sums never overflow."""
+    return F.xxhash64(F.lit(salt), *batch_content_key()).cast("decimal(20,0)")
+
+
 def rerun_batches(inserts: DataFrame) -> DataFrame:
     """Batches whose content repeats an earlier batch under a new batch_id.
 
-    Content is the set of (row_no, raw values); each batch is reduced to a
-    SHA-256 fingerprint of its rows sorted by row_no (plus its row count),
-    and batches sharing a fingerprint form a group whose original is the
+    Content is the set of (row_no, raw values). Each batch is reduced to an
+    order-free fingerprint: its row count and the sums of two independent
+    64-bit row hashes (about 2^-128 chance that different contents agree).
+    Sums are partial aggregates, so no batch is ever gathered in one place.
+    Batches sharing a fingerprint form a group whose original is the
     earliest load, ties to the smaller batch_id.
     """
     rows = unique_rows(inserts)
-    record = F.to_json(F.struct(*batch_content_key()), {"ignoreNullFields": "false"})
     per_batch = rows.groupBy("batch_id").agg(
         F.min("loaded_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("rows"),
-        F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct(F.col("row_no"), record.alias("r"))))), 256)
-        .alias("content"))
-    group = Window.partitionBy("content", "rows")
+        F.sum(_row_hash("a")).alias("h1"),
+        F.sum(_row_hash("b")).alias("h2"))
+    group = Window.partitionBy("rows", "h1", "h2")
     original = F.min_by(F.col("batch_id"), F.struct("loaded_at", "batch_id")).over(group)
     return (per_batch.withColumn("original_batch_id", original)
             .where(F.col("batch_id") != F.col("original_batch_id"))

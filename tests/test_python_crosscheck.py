@@ -193,3 +193,22 @@ def test_name_resolution_and_key_totals(spark, scale):
     got_totals = {r["name_key"]: (r["spellings"], r["deal_count"])
                   for r in runs.account_key_totals(spark, os.path.join(data_dir(), scale)).collect()}
     assert got_totals == {k: (len(v[0]), v[1]) for k, v in totals.items()}
+
+
+def test_rerun_batches(spark, scale):
+    content = defaultdict(set)
+    loaded = {}
+    values = ["sale_id", "product", "region", "amount", "stage", "customer_name", "sale_date", "status"]
+    for (b, n), r in _unique_rows(scale).items():
+        content[b].add((n, *[r[c] for c in values]))
+        loaded[b] = r["loaded_at"]
+    groups = defaultdict(list)
+    for b, rows in content.items():
+        groups[frozenset(rows)].append(b)
+    want = set()
+    for members in groups.values():
+        original = min(members, key=lambda b: (loaded[b], b))
+        want |= {(b, original, len(content[b])) for b in members if b != original}
+    got = {(r["batch_id"], r["original_batch_id"], r["rows"])
+           for r in runs.rerun_batches(spark, os.path.join(data_dir(), scale)).collect()}
+    assert got == want
