@@ -32,11 +32,20 @@ def unique_rows(inserts: DataFrame) -> DataFrame:
     return inserts.distinct()
 
 
+def ruled_rows(inserts: DataFrame) -> DataFrame:
+    """Unique raw rows with the rules each breaks (empty when the row conforms)."""
+    return unique_rows(inserts).withColumn("failing_rules", failing_rules())
+
+
+def with_verdict(ruled: DataFrame) -> DataFrame:
+    """Ruled rows with whether their whole batch is accepted (a partial aggregate joined back)."""
+    verdict = ruled.groupBy("batch_id").agg(F.min(F.size("failing_rules") == 0).alias("batch_accepted"))
+    return ruled.join(verdict, on="batch_id")
+
+
 def checked_rows(inserts: DataFrame) -> DataFrame:
     """Unique raw rows with the rules each breaks and whether its whole batch is accepted."""
-    rows = unique_rows(inserts).withColumn("failing_rules", failing_rules())
-    verdict = rows.groupBy("batch_id").agg(F.min(F.size("failing_rules") == 0).alias("batch_accepted"))
-    return rows.join(verdict, on="batch_id")
+    return with_verdict(ruled_rows(inserts))
 
 
 def accepted_rows(inserts: DataFrame, with_load_time: bool = False) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from dealflow.functions import measures as M
-from dealflow.operators.inserts import DEAL_COLUMNS, RAW_VALUES, checked_rows
+from dealflow.operators.inserts import DEAL_COLUMNS, RAW_VALUES, ruled_rows, with_verdict
 from dealflow.functions.rules import coerced_columns
 from dealflow.schemas import MONEY_SUM
 from dealflow.sources.snapshots import write_snapshot
@@ -76,9 +76,13 @@ def pending_batches(spark: SparkSession, inserts: DataFrame, store: str, runs, m
 
 
 def decide_batches(spark: SparkSession, pending: DataFrame, run_dir: str) -> DataFrame:
-    """Check the pending batches once, durably, and write rows, quarantine and ledger."""
-    checked_rows(pending).write.mode("overwrite").parquet(f"{run_dir}/checked")
-    checked = spark.read.parquet(f"{run_dir}/checked")
+    """Check the pending batches once, durably, and write rows, quarantine and ledger.
+
+    The rules run once, into a staged table; the batch verdicts are then a
+    cheap aggregate over that table.
+    """
+    ruled_rows(pending).write.mode("overwrite").parquet(f"{run_dir}/checked")
+    checked = with_verdict(spark.read.parquet(f"{run_dir}/checked"))
     accepted = checked.where(F.col("batch_accepted")).select("batch_id", "row_no", *coerced_columns(), "loaded_at")
     accepted.write.mode("overwrite").parquet(f"{run_dir}/rows")
     (checked.where(~F.col("batch_accepted"))
