@@ -46,3 +46,15 @@ def test_append_then_live_query_sees_it(spark, scratch):
     append_rows(one(spark, sale_id=99).withColumn("sale_date", days_ago(40)), "deals", path)
     assert load_deals(spark, scratch).where(F.col("sale_id") == 99).count() == 2  # no key: both kept
     assert last_month_sales(load_deals(spark, scratch)).agg(F.sum("deal_count")).first()[0] == 21
+
+
+def test_constraint_job_writes_its_report_then_fails(spark, scratch, sf001):
+    from dealflow.operators.quality import ConstraintViolation, conform_tables
+    from dealflow.sources.tables import load_table
+    tables = {t: load_table(spark, sf001, t) for t in ("deals", "products", "accounts")}
+    with pytest.raises(ConstraintViolation):
+        conform_tables(tables, f"{scratch}/violations")
+    report = spark.read.parquet(f"{scratch}/violations")
+    assert report.count() == 15 and report.where(F.col("violations") > 0).count() > 0
+    clean = {"deals": seed_deals(spark)}
+    assert conform_tables(clean, f"{scratch}/clean").where(F.col("violations") > 0).count() == 0

@@ -212,3 +212,108 @@ def test_rerun_batches(spark, scale):
     got = {(r["batch_id"], r["original_batch_id"], r["rows"])
            for r in runs.rerun_batches(spark, os.path.join(data_dir(), scale)).collect()}
     assert got == want
+
+
+def _lev(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def _one_edit(a, b):
+    if a == b or abs(len(a) - len(b)) > 1:
+        return False
+    if len(a) > len(b):
+        a, b = b, a
+    i = 0
+    while i < len(a) and a[i] == b[i]:
+        i += 1
+    return a[i + (len(a) == len(b)):] == b[i + 1:]
+
+
+def test_customer_region_mismatch(spark, scale):
+    deals, accounts = table(scale, "deals"), table(scale, "accounts")
+    homes = defaultdict(set)
+    for a in accounts:
+        if a["customer_name"] is not None and a["region"] is not None:
+            homes[a["customer_name"]].add(a["region"])
+    want = defaultdict(lambda: [0, Decimal(0), False])
+    for d in deals:
+        name, region = d["customer_name"], d["region"]
+        if name in homes and region is not None and region not in homes[name]:
+            w = want[(name, region)]
+            w[0] += 1
+            if d["amount"] is not None:
+                w[1] += d["amount"]
+                w[2] = True
+    got = {(r["customer_name"], r["deal_region"]): (list(r["account_regions"]), r["deal_count"], r["total_amount"])
+           for r in runs.customer_region_mismatch(spark, os.path.join(data_dir(), scale)).collect()}
+    assert got == {k: (sorted(homes[k[0]]), v[0], v[1] if v[2] else None) for k, v in want.items()}
+
+
+def test_fuzzy_matches_and_components(spark, scale):
+    deals, accounts = table(scale, "deals"), table(scale, "accounts")
+    acct = {(a["customer_id"], a["customer_name"]) for a in accounts if a["customer_name"] is not None}
+    acct_keys = {(cid, name, clean_text(name, True)) for cid, name in acct}
+    known = {k for _, _, k in acct_keys if k is not None}
+    deal_keys = {clean_text(d["customer_name"], True) for d in deals if d["customer_name"] is not None}
+    unknown = {k for k in deal_keys if k is not None and k not in known}
+    want = set()
+    for u in unknown:
+        for cid, name, k in acct_keys:
+            if k is not None and abs(len(k) - len(u)) <= 2:
+                dist = _lev(u, k)
+                if dist <= 2:
+                    want.add((u, cid, name, dist))
+    root = os.path.join(data_dir(), scale)
+    got = {tuple(r) for r in runs.deal_account_fuzzy_match(spark, root).collect()}
+    assert got == want
+
+    nodes = sorted((known | deal_keys) - {None})
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    by_len = defaultdict(list)
+    for n in nodes:
+        by_len[len(n)].append(n)
+    for n in nodes:
+        for m in by_len[len(n)] + by_len[len(n) + 1]:
+            if m > n and _one_edit(n, m):
+                a, b = find(n), find(m)
+                parent[max(a, b)] = min(a, b)
+    members = defaultdict(list)
+    for n in nodes:
+        members[find(n)].append(n)
+    ids = defaultdict(set)
+    for cid, _, k in acct_keys:
+        if k is not None:
+            ids[find(k)].add(cid)
+    got_c = {r["name_key"]: (r["component_key"], r["component_size"], list(r["account_ids"]))
+             for r in runs.account_name_components(spark, root).collect()}
+    assert got_c == {n: (min(members[find(n)]), len(members[find(n)]), sorted(ids[find(n)])) for n in nodes}
+
+
+def test_product_name_resolution(spark, scale):
+    deals, products = table(scale, "deals"), table(scale, "products")
+    ids_by_key = defaultdict(set)
+    for p in products:
+        k = clean_text(p["product_name"], True)
+        if k is not None:
+            ids_by_key[k].add(p["product_id"])
+    counts = Counter(d["product"] for d in deals if d["product"] is not None)
+    raws = set(counts) | {p["product_name"] for p in products if p["product_name"] is not None}
+    want = {}
+    for raw in raws:
+        k = clean_text(raw, True)
+        want[raw] = (k, sorted(ids_by_key.get(k, [])) if k else [], counts.get(raw, 0))
+    got = {r["raw_product"]: (r["product_key"], list(r["product_ids"]), r["deal_count"])
+           for r in runs.product_name_resolution(spark, os.path.join(data_dir(), scale)).collect()}
+    assert got == want
