@@ -166,7 +166,10 @@ def incremental_refresh(spark: SparkSession, deals: DataFrame, inserts: DataFram
     base = spark.read.parquet(previous) if previous else _partials(deals)
     _merge(base.unionByName(_partials(rows))).write.mode("overwrite").parquet(f"{run_dir}/state")
     state = spark.read.parquet(f"{run_dir}/state")
-    write_snapshot(report_from_state(state, "region"), f"{store}/by_region", ["region"])
-    write_snapshot(report_from_state(state, "product"), f"{store}/by_product", ["product"])
+    groups = {r["dim"]: r["n"] for r in state.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).collect()}
+    write_snapshot(report_from_state(state, "region"), f"{store}/by_region", ["region"],
+                   expected_records=groups.get("region", 0))
+    write_snapshot(report_from_state(state, "product"), f"{store}/by_product", ["product"],
+                   expected_records=groups.get("product", 0))
     commit_run(spark, store, run_id, next_seq(runs))
     return report_from_state(state, "region")
