@@ -124,3 +124,20 @@ def test_dashboard_has_four_panels(spark, scratch):
     assert summary["avg_deal_size"] is None and summary["region"] is None
     assert by["by_region"][0]["avg_deal_size"] == "$63,667"
     assert all(r["open_amount"] is None for r in by["last_month"])
+
+
+def test_json_lines_form_round_trips(spark, scratch):
+    from dealflow.sources.snapshots import write_snapshot
+    report = R.region_totals(edge_deals(spark))
+    write_snapshot(report, f"{scratch}/lines", ["region"], as_array=False)
+    back = read_snapshot(spark, f"{scratch}/lines", "region", as_array=False, exact=True)
+    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in report.collect()]
+
+
+def test_large_reports_switch_to_json_lines(spark, scratch, monkeypatch):
+    from dealflow.sources import snapshots
+    monkeypatch.setattr(snapshots, "MAX_ARRAY_RECORDS", 2)
+    report = R.region_totals(edge_deals(spark))
+    snapshots.write_snapshot(report, f"{scratch}/big", ["region"], expected_records=3)
+    back = read_snapshot(spark, f"{scratch}/big", "region", as_array=False, exact=True)
+    assert back.count() == 3
