@@ -4,10 +4,10 @@ Groups here are skewed (a few regions, one product with a fifth of the
 deals, one account with a tenth), so no operator sorts or collects a
 whole group's rows in one task:
 
-* top-k per region ranks within salted sub-groups first, then ranks the
-  few surviving candidates per region;
-* the exact median works on distinct (product, amount) counts, so a task
-  holds a product's distinct amounts, not its rows;
+* top-k per region first finds, per region, an amount floor that at least
+  k rows reach (from per-bucket maxima), then ranks only rows above it;
+* the exact median refines a histogram of magnitude buckets and ranks only
+  the values in the buckets holding the middle ranks;
 * approximate quantiles and distinct counts use mergeable sketches
   (Greenwald-Khanna in ``percentile_approx``, HyperLogLog++).
 """

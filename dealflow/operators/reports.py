@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions import measures as M
-from dealflow.functions.dates import as_of_date, in_trailing_month, month_start
+from dealflow.functions.dates import in_trailing_month, month_start
 from dealflow.functions.reference_sql import CLOSED_SUM, OPEN_SUM, exact_avg
 from dealflow.schemas import MONEY_SUM
 from dealflow.sources.snapshots import report_order
