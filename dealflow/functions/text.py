@@ -41,12 +41,19 @@ def _name_key(values: pd.Series) -> pd.Series:
     return pd.Series([clean_text(v, True) for v in values], dtype=object)
 
 
+# Marked non-deterministic only so that the optimizer never moves a filter on a
+# key below the distinct or aggregate that feeds it, which would run Python
+# once per fact row instead of once per distinct value. The functions are pure.
+_value_key_udf = _value_key.asNondeterministic()
+_name_key_udf = _name_key.asNondeterministic()
+
+
 def value_key(col) -> Column:
-    return _value_key(F.col(col) if isinstance(col, str) else col)
+    return _value_key_udf(F.col(col) if isinstance(col, str) else col)
 
 
 def name_key(col) -> Column:
-    return _name_key(F.col(col) if isinstance(col, str) else col)
+    return _name_key_udf(F.col(col) if isinstance(col, str) else col)
 
 
 def keyed_values(df: DataFrame, column: str, key_fn=name_key, key: str = "key") -> DataFrame:

@@ -55,3 +55,15 @@ def test_core_reports_stay_in_the_jvm(spark, sf001, name):
 def test_no_pairwise_joins(spark, sf001, name):
     text = plan(getattr(runs, name)(spark, sf001))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("name", ["deal_account_fuzzy_match", "account_name_resolution", "product_name_resolution",
+                                  "account_key_totals", "account_name_components", "clean_region_totals",
+                                  "column_value_audit"])
+def test_python_keys_run_on_distinct_values_only(spark, sf001, name):
+    lines = plan(getattr(runs, name)(spark, sf001)).split("\n\n\n")[0].splitlines()
+    python_steps = [i for i, line in enumerate(lines) if "ArrowEvalPython" in line]
+    assert python_steps
+    for i in python_steps:
+        assert "Aggregate" in lines[i + 1] or "Union" in lines[i + 1], lines[i + 1]
+        assert "Scan" not in lines[i + 1]
