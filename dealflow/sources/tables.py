@@ -30,11 +30,13 @@ def table_path(root: str, name: str) -> str:
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the pipeline's stored tables below ``root``, typed as declared.
 
+    The declared schema is given to the reader, so no file footers are read
+    to infer it and a file whose column types drifted fails at the scan.
     Nullability is not enforced by Parquet readers, so the declared
     not-null ids are checked by ``conform_report`` rather than trusted here.
     """
     schema = TABLES[name]
-    df = spark.read.parquet(table_path(root, name))
+    df = spark.read.schema(schema).parquet(table_path(root, name))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
