@@ -28,7 +28,7 @@ from dealflow.functions import measures as M
 from dealflow.operators.inserts import DEAL_COLUMNS, RAW_VALUES, ruled_rows, with_verdict
 from dealflow.functions.rules import coerced_columns
 from dealflow.schemas import MONEY_SUM
-from dealflow.sources.snapshots import write_snapshot
+from dealflow.sources.snapshots import publish_snapshots
 
 COMMITS = "commits"
 
@@ -167,9 +167,9 @@ def incremental_refresh(spark: SparkSession, deals: DataFrame, inserts: DataFram
     _merge(base.unionByName(_partials(rows))).write.mode("overwrite").parquet(f"{run_dir}/state")
     state = spark.read.parquet(f"{run_dir}/state")
     groups = {r["dim"]: r["n"] for r in state.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).collect()}
-    write_snapshot(report_from_state(state, "region"), f"{store}/by_region", ["region"],
-                   expected_records=groups.get("region", 0))
-    write_snapshot(report_from_state(state, "product"), f"{store}/by_product", ["product"],
-                   expected_records=groups.get("product", 0))
+    publish_snapshots({
+        "by_region": (report_from_state(state, "region"), ["region"], groups.get("region", 0)),
+        "by_product": (report_from_state(state, "product"), ["product"], groups.get("product", 0)),
+    }, store)
     commit_run(spark, store, run_id, next_seq(runs))
     return report_from_state(state, "region")

@@ -5,8 +5,10 @@ expands each row once per report before the partial aggregate, and
 ``grouping_id`` tells the two reports (and a rolled-up column from a null
 key) apart. The small combined result is written once to a staging table
 in the shared folder, so both snapshots describe the same read of the
-deals even if an executor is lost or the deals change mid-run, and any
-failure raises instead of leaving a half-published pair.
+deals even if an executor is lost or the deals change mid-run. Both
+snapshots are then published together (``publish_snapshots``): readers
+switch from the previous pair to the new one only when both are written,
+and any failure raises instead of leaving a half-published pair.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions import measures as M
-from dealflow.sources.snapshots import count_records, read_snapshot, write_snapshot
+from dealflow.sources.snapshots import publish_snapshots, published_version, read_published
 from dealflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -30,8 +32,9 @@ REGION_COLUMNS = ["region", "total_amount", "deal_count", "avg_deal_size", "clos
 PRODUCT_COLUMNS = ["product", "total_amount", "deal_count", "avg_deal_size"]
 
 
-def snapshot_path(root: str, report: str) -> str:
-    return f"{root.rstrip('/')}/{REGION_SNAPSHOT if report == 'region' else PRODUCT_SNAPSHOT}"
+def snapshot_path(spark: SparkSession, root: str, report: str) -> str:
+    """The currently published region or product snapshot below ``root``."""
+    return f"{published_version(spark, root)}/{REGION_SNAPSHOT if report == 'region' else PRODUCT_SNAPSHOT}"
 
 
 def both_reports(deals: DataFrame) -> DataFrame:
@@ -56,17 +59,14 @@ def split_reports(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def publish(staged: DataFrame, root: str) -> tuple[int, int]:
-    """Replace both snapshots from the staged aggregate; return the records written to each."""
-    spark = staged.sparkSession
+    """Publish both snapshots from the staged aggregate; return the records written to each."""
     groups = {r["gid"]: r["n"] for r in staged.groupBy("gid").agg(F.count(F.lit(1)).alias("n")).collect()}
     by_region, by_product = split_reports(staged)
-    write_snapshot(by_region, snapshot_path(root, "region"), ["region"], expected_records=groups.get(1, 0))
-    write_snapshot(by_product, snapshot_path(root, "product"), ["product"], expected_records=groups.get(2, 0))
-    regions = count_records(spark, snapshot_path(root, "region"), "region")
-    products = count_records(spark, snapshot_path(root, "product"), "product")
-    if regions != groups.get(1, 0) or products != groups.get(2, 0):
-        raise RuntimeError("a snapshot does not hold the records that were written to it")
-    return regions, products
+    counts = publish_snapshots({
+        REGION_SNAPSHOT: (by_region, ["region"], groups.get(1, 0)),
+        PRODUCT_SNAPSHOT: (by_product, ["product"], groups.get(2, 0)),
+    }, root)
+    return counts[REGION_SNAPSHOT], counts[PRODUCT_SNAPSHOT]
 
 
 def refresh_snapshots(deals: DataFrame, root: str) -> DataFrame:
@@ -78,11 +78,11 @@ def refresh_snapshots(deals: DataFrame, root: str) -> DataFrame:
 
 
 def read_region_report(spark: SparkSession, root: str, exact: bool = False) -> DataFrame:
-    return read_snapshot(spark, snapshot_path(root, "region"), "region", exact=exact)
+    return read_published(spark, root, REGION_SNAPSHOT, "region", exact=exact)
 
 
 def read_product_report(spark: SparkSession, root: str, exact: bool = False) -> DataFrame:
-    return read_snapshot(spark, snapshot_path(root, "product"), "product", exact=exact)
+    return read_published(spark, root, PRODUCT_SNAPSHOT, "product", exact=exact)
 
 
 def snapshot_consistency(spark: SparkSession, root: str) -> DataFrame:

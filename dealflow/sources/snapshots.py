@@ -14,6 +14,7 @@ schema field (``REGION`` is an error, not a null ``region``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,8 +61,8 @@ def from_json_records(text: DataFrame, schema: T.StructType, column: str = "valu
 
 
 def write_snapshot(df: DataFrame, path: str, keys: list[str], *, total: str = "total_amount",
-                   as_array: bool = True, expected_records: int | None = None) -> None:
-    """Replace the snapshot at ``path`` with the report ``df``.
+                   as_array: bool = True, expected_records: int | None = None) -> bool:
+    """Replace the snapshot at ``path`` with the report ``df``; return whether it is one array.
 
     ``expected_records`` (when known) is checked against ``MAX_ARRAY_RECORDS``
     before the report is packed into a single array value.
@@ -73,6 +74,7 @@ def write_snapshot(df: DataFrame, path: str, keys: list[str], *, total: str = "t
     else:
         (df.orderBy(*report_order(total, keys)).write.mode("overwrite")
          .options(**JSON_OPTIONS).json(path))
+    return as_array
 
 
 def read_snapshot(spark: SparkSession, path: str, report: str, *, as_array: bool = True,
@@ -97,3 +99,70 @@ def read_snapshot(spark: SparkSession, path: str, report: str, *, as_array: bool
 def count_records(spark: SparkSession, path: str, report: str, *, as_array: bool = True) -> int:
     """Number of records in a stored snapshot, read back after a write."""
     return read_snapshot(spark, path, report, as_array=as_array, exact=True).count()
+
+
+# ---- publishing a consistent set of snapshots ------------------------------------
+
+PUBLISH_LOG = "_published"
+VERSIONS = "versions"
+
+
+def _published_log(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/{PUBLISH_LOG}")
+
+
+def _latest(spark: SparkSession, root: str):
+    latest = (_published_log(spark, root).orderBy(F.desc("seq"), F.desc("published_at"))
+              .select("version", "forms").first())
+    if latest is None:
+        raise FileNotFoundError(f"no snapshots have been published below {root}")
+    return latest
+
+
+def published_version(spark: SparkSession, root: str) -> str:
+    """Folder of the latest published set of snapshots below ``root``; fails if none was published."""
+    return f"{root.rstrip('/')}/{VERSIONS}/{_latest(spark, root)['version']}"
+
+
+def read_published(spark: SparkSession, root: str, name: str, report: str, *, exact: bool = False) -> DataFrame:
+    """The records of the currently published snapshot ``name`` (a region or product report)."""
+    latest = _latest(spark, root)
+    path = f"{root.rstrip('/')}/{VERSIONS}/{latest['version']}/{name}"
+    return read_snapshot(spark, path, report, as_array=latest["forms"][name] == "array", exact=exact)
+
+
+def publish_snapshots(reports: dict, root: str) -> dict[str, int]:
+    """Write a set of reports as snapshots and make them current together.
+
+    ``reports`` maps a snapshot name to ``(df, keys, expected_records)``.
+    All snapshots are written below a new version folder and read back;
+    only then is one record appended to the publish log, which is what
+    readers follow. A run that stops before that record changes nothing
+    that readers see, so the published snapshots always come from one run.
+    One publisher at a time is assumed.
+    """
+    import uuid
+
+    spark = next(iter(reports.values()))[0].sparkSession
+    root = root.rstrip("/")
+    version = f"v-{uuid.uuid4().hex}"
+    counts, forms = {}, {}
+    for name, (df, keys, expected) in reports.items():
+        path = f"{root}/{VERSIONS}/{version}/{name}"
+        as_array = write_snapshot(df, path, keys, expected_records=expected)
+        forms[name] = "array" if as_array else "lines"
+        counts[name] = read_snapshot(spark, path, _report_of(name), as_array=as_array, exact=True).count()
+        if expected is not None and counts[name] != expected:
+            raise RuntimeError(f"snapshot {name} holds {counts[name]} records, {expected} were written")
+    try:
+        previous = _published_log(spark, root).agg(F.max("seq")).first()[0] or 0
+    except AnalysisException:
+        previous = 0  # nothing published yet
+    (spark.createDataFrame([(version, previous + 1, forms)], "version string, seq bigint, forms map<string,string>")
+     .withColumn("published_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{root}/{PUBLISH_LOG}"))
+    return counts
+
+
+def _report_of(name: str) -> str:
+    return "region" if "region" in name else "product"

@@ -167,10 +167,11 @@ def test_incremental_runs_in_chunks_equal_one_run(spark, scratch, sf001):
             break
     assert parts >= 3
     assert same_rows(out, whole)
+    from dealflow.sources.snapshots import published_version
     for snap in ("by_region", "by_product"):
         texts = []
         for root in (one, many):
-            folder = f"{root}/{snap}"
+            folder = f"{published_version(spark, root)}/{snap}"
             part = [f for f in os.listdir(folder) if f.startswith("part-")][0]
             texts.append(open(os.path.join(folder, part)).read())
         assert texts[0] == texts[1]

@@ -27,7 +27,7 @@ def _text(path):
 def test_refresh_writes_ordered_arrays_and_counts(spark, scratch):
     counts = RF.refresh_snapshots(edge_deals(spark), scratch).collect()
     assert [tuple(r) for r in counts] == [(3, 4)]
-    region = _text(f"{scratch}/by_region").strip()
+    region = _text(RF.snapshot_path(spark, scratch, "region")).strip()
     assert region.startswith('[{"region":"X","total_amount":17.00,"deal_count":4,"avg_deal_size":5.666667,')
     assert '{"region":"Y","total_amount":null,"deal_count":1,"avg_deal_size":null,"closed_amount":null,' in region
     assert region.index('"region":null') < region.index('"region":"Y"')  # null totals last
@@ -35,14 +35,14 @@ def test_refresh_writes_ordered_arrays_and_counts(spark, scratch):
 
 def test_refresh_twice_gives_identical_snapshots(spark, scratch):
     RF.refresh_snapshots(seed_deals(spark), scratch)
-    first = _text(f"{scratch}/by_product")
+    first = _text(RF.snapshot_path(spark, scratch, "product"))
     RF.refresh_snapshots(seed_deals(spark), scratch)
-    assert _text(f"{scratch}/by_product") == first
+    assert _text(RF.snapshot_path(spark, scratch, "product")) == first
 
 
 def test_refresh_of_empty_deals(spark, scratch):
     assert [tuple(r) for r in RF.refresh_snapshots(empty(spark), scratch).collect()] == [(0, 0)]
-    assert _text(f"{scratch}/by_region").strip() == "[]"
+    assert _text(RF.snapshot_path(spark, scratch, "region")).strip() == "[]"
     assert RF.read_region_report(spark, scratch).count() == 0
 
 
@@ -98,8 +98,8 @@ def test_cluster_job_writes_the_same_snapshots(spark, scratch, sf001):
     out = RF.cluster_refresh_job(spark, ["--source-format", "parquet", "--source-option",
                                          f"path={sf001}/deals.parquet", "--output", b]).first()
     assert out["rows_read"] == load_deals(spark, sf001).count()
-    assert _text(f"{a}/by_region") == _text(f"{b}/by_region")
-    assert _text(f"{a}/by_product") == _text(f"{b}/by_product")
+    for report in ("region", "product"):
+        assert _text(RF.snapshot_path(spark, a, report)) == _text(RF.snapshot_path(spark, b, report))
     assert spark.read.json(f"{b}/_commits").count() == 1
 
 
@@ -141,3 +141,15 @@ def test_large_reports_switch_to_json_lines(spark, scratch, monkeypatch):
     snapshots.write_snapshot(report, f"{scratch}/big", ["region"], expected_records=3)
     back = read_snapshot(spark, f"{scratch}/big", "region", as_array=False, exact=True)
     assert back.count() == 3
+
+
+def test_unfinished_publication_is_not_seen(spark, scratch):
+    from dealflow.sources.snapshots import VERSIONS, write_snapshot
+    RF.refresh_snapshots(seed_deals(spark), scratch)
+    before = [tuple(r) for r in RF.read_region_report(spark, scratch).collect()]
+    # A later run wrote its region snapshot and then stopped before publishing.
+    write_snapshot(R.region_totals(edge_deals(spark)), f"{scratch}/{VERSIONS}/v-stopped/by_region", ["region"])
+    assert [tuple(r) for r in RF.read_region_report(spark, scratch).collect()] == before
+    RF.refresh_snapshots(edge_deals(spark), scratch)
+    assert RF.read_region_report(spark, scratch).count() == 3
+    assert RF.read_product_report(spark, scratch).count() == 4
