@@ -40,23 +40,47 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def commits(spark: SparkSession, store: str, before_seq: int | None = None) -> DataFrame | None:
+    """The commit log as a DataFrame of (run_id, seq), optionally only runs before ``before_seq``."""
+    log = _read_or_none(spark, f"{store}/{COMMITS}")
+    if log is None:
+        return None
+    log = log.select("run_id", "seq").distinct()
+    return log if before_seq is None else log.where(F.col("seq") < before_seq)
+
+
+def latest_run(spark: SparkSession, store: str, before_seq: int | None = None) -> tuple[str, int] | None:
+    """(run_id, seq) of the newest committed run (before ``before_seq``), or None."""
+    log = commits(spark, store, before_seq)
+    row = None if log is None else log.orderBy(F.desc("seq")).first()
+    return None if row is None else (row["run_id"], row["seq"])
+
+
 def committed_runs(spark: SparkSession, store: str) -> list[tuple[str, int]]:
-    """(run_id, seq) of every committed run, oldest first (one small record per run)."""
-    commits = _read_or_none(spark, f"{store}/{COMMITS}")
-    if commits is None:
-        return []
-    return [(r["run_id"], r["seq"]) for r in commits.select("run_id", "seq").distinct().orderBy("seq").collect()]
+    """(run_id, seq) of every committed run, oldest first; for inspection and tests."""
+    log = commits(spark, store)
+    return [] if log is None else [(r["run_id"], r["seq"]) for r in log.orderBy("seq").collect()]
+
 
+def runs_part(spark: SparkSession, store: str, part: str, before_seq: int | None = None) -> DataFrame | None:
+    """One part (rows, ledger, quarantine) of every committed run, read as one dataset.
 
-def _runs_part(spark: SparkSession, store: str, part: str, runs: list[tuple[str, int]]) -> DataFrame | None:
-    if not runs:
+    All runs' folders are read through one glob and kept by a semi-join with
+    the commit log, so neither the list of runs nor their paths ever pass
+    through the Spark driver, and folders of unfinished runs are ignored.
+    """
+    log = commits(spark, store, before_seq)
+    data = _read_or_none(spark, f"{store}/runs/*/{part}")
+    if log is None or data is None:
         return None
-    return spark.read.parquet(*[f"{store}/runs/{run_id}/{part}" for run_id, _ in runs])
+    run = F.regexp_extract(F.col("_metadata.file_path"), f"/runs/([^/]+)/{part}/", 1)
+    committed = log.select(F.col("run_id").alias("_run"))
+    return data.withColumn("_run", run).join(committed, on="_run", how="left_semi").drop("_run")
 
 
 def loaded_rows(spark: SparkSession, store: str) -> DataFrame | None:
     """Accepted rows of every committed run."""
-    return _runs_part(spark, store, "rows", committed_runs(spark, store))
+    return runs_part(spark, store, "rows")
 
 
 def current_deals(spark: SparkSession, deals: DataFrame, store: str) -> DataFrame:
@@ -65,8 +89,10 @@ def current_deals(spark: SparkSession, deals: DataFrame, store: str) -> DataFram
     return deals if rows is None else deals.select(*DEAL_COLUMNS).unionByName(rows.select(*DEAL_COLUMNS))
 
 
-def pending_batches(spark: SparkSession, inserts: DataFrame, store: str, runs, max_batches: int | None) -> DataFrame:
-    ledger = _runs_part(spark, store, "ledger", runs)
+def pending_batches(spark: SparkSession, inserts: DataFrame, store: str, before_seq: int | None,
+                    max_batches: int | None) -> DataFrame:
+    """Insert rows of batches that no committed run (before ``before_seq``) has decided."""
+    ledger = runs_part(spark, store, "ledger", before_seq)
     new = inserts if ledger is None else inserts.join(ledger.select("batch_id"), on="batch_id", how="left_anti")
     if max_batches is not None:
         first = (new.groupBy("batch_id").agg(F.min("loaded_at").alias("t"))
@@ -93,8 +119,8 @@ def decide_batches(spark: SparkSession, pending: DataFrame, run_dir: str) -> Dat
     return spark.read.parquet(f"{run_dir}/rows")
 
 
-def next_seq(runs) -> int:
-    return (runs[-1][1] + 1) if runs else 1
+def next_seq(latest: tuple[str, int] | None) -> int:
+    return latest[1] + 1 if latest else 1
 
 
 def commit_run(spark: SparkSession, store: str, run_id: str, seq: int) -> None:
@@ -110,11 +136,11 @@ def load_insert_batches(spark: SparkSession, inserts: DataFrame, store: str,
     Returns the accepted rows of this run. ``max_batches`` bounds how many
     batches (oldest first) one run decides; later runs take the rest.
     """
-    runs = committed_runs(spark, store)
+    latest = latest_run(spark, store)
     run_id = uuid.uuid4().hex
     run_dir = f"{store}/runs/{run_id}"
-    rows = decide_batches(spark, pending_batches(spark, inserts, store, runs, max_batches), run_dir)
-    commit_run(spark, store, run_id, next_seq(runs))
+    rows = decide_batches(spark, pending_batches(spark, inserts, store, None, max_batches), run_dir)
+    commit_run(spark, store, run_id, next_seq(latest))
     return rows.select("batch_id", "row_no", *DEAL_COLUMNS)
 
 
@@ -158,11 +184,11 @@ def incremental_refresh(spark: SparkSession, deals: DataFrame, inserts: DataFram
     state, never all deals again, and averages are recomputed from sums and
     counts rather than averaged.
     """
-    runs = committed_runs(spark, store)
+    latest = latest_run(spark, store)
     run_id = uuid.uuid4().hex
     run_dir = f"{store}/runs/{run_id}"
-    rows = decide_batches(spark, pending_batches(spark, inserts, store, runs, max_batches), run_dir)
-    previous = f"{store}/runs/{runs[-1][0]}/state" if runs else None
+    rows = decide_batches(spark, pending_batches(spark, inserts, store, None, max_batches), run_dir)
+    previous = f"{store}/runs/{latest[0]}/state" if latest else None
     base = spark.read.parquet(previous) if previous else _partials(deals)
     _merge(base.unionByName(_partials(rows))).write.mode("overwrite").parquet(f"{run_dir}/state")
     state = spark.read.parquet(f"{run_dir}/state")
@@ -171,5 +197,5 @@ def incremental_refresh(spark: SparkSession, deals: DataFrame, inserts: DataFram
         "by_region": (report_from_state(state, "region"), ["region"], groups.get("region", 0)),
         "by_product": (report_from_state(state, "product"), ["product"], groups.get("product", 0)),
     }, store)
-    commit_run(spark, store, run_id, next_seq(runs))
+    commit_run(spark, store, run_id, next_seq(latest))
     return report_from_state(state, "region")

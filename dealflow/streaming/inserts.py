@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dealflow.functions import measures as M
 from dealflow.functions.dates import utc_date
 from dealflow.operators.inserts import DEAL_COLUMNS, latest_by_sale_id
-from dealflow.plans.loads import commit_run, decide_batches, pending_batches, committed_runs
+from dealflow.plans.loads import commit_run, decide_batches, latest_run, pending_batches
 from dealflow.schemas import DEAL_INSERTS, MONEY_SUM
 
 Fold = Callable[[dict, DataFrame], DataFrame]
@@ -138,9 +138,9 @@ class EpochFold:
         seq = epoch_id + 1
         run_id = f"epoch-{epoch_id:012d}"
         run_dir = f"{self.store}/runs/{run_id}"
-        runs = [r for r in committed_runs(spark, self.store) if r[1] < seq]
-        rows = decide_batches(spark, pending_batches(spark, batch, self.store, runs, None), run_dir)
-        prev = {name: latest_state(spark, self.store, name, runs) for name in self.folds}
+        rows = decide_batches(spark, pending_batches(spark, batch, self.store, seq, None), run_dir)
+        before = latest_run(spark, self.store, before_seq=seq)
+        prev = {name: _state_of(spark, self.store, name, before) for name in self.folds}
         if "clock" not in self.folds:
             prev["clock"] = None
         for name, fold in self.folds.items():
@@ -148,11 +148,13 @@ class EpochFold:
         commit_run(spark, self.store, run_id, seq)
 
 
-def latest_state(spark: SparkSession, store: str, name: str, runs=None) -> DataFrame | None:
-    runs = committed_runs(spark, store) if runs is None else runs
-    if not runs:
-        return None
-    return spark.read.parquet(f"{store}/runs/{runs[-1][0]}/state_{name}")
+def _state_of(spark: SparkSession, store: str, name: str, run: tuple[str, int] | None) -> DataFrame | None:
+    return None if run is None else spark.read.parquet(f"{store}/runs/{run[0]}/state_{name}")
+
+
+def latest_state(spark: SparkSession, store: str, name: str) -> DataFrame | None:
+    """The state ``name`` as of the newest committed epoch."""
+    return _state_of(spark, store, name, latest_run(spark, store))
 
 
 def run_epoch_fold(stream: DataFrame, store: str, folds: dict[str, Fold], available_now: bool = True) -> StreamingQuery:
