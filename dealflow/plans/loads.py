@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from dealflow.functions import measures as M
-from dealflow.operators.inserts import DEAL_COLUMNS, RAW_VALUES, ruled_rows, with_verdict
+from dealflow.operators.inserts import DEAL_COLUMNS, RAW_VALUES, ruled_rows
 from dealflow.functions.rules import coerced_columns
 from dealflow.schemas import MONEY_SUM
 from dealflow.sources.snapshots import publish_snapshots
@@ -102,20 +102,22 @@ def pending_batches(spark: SparkSession, inserts: DataFrame, store: str, before_
 
 
 def decide_batches(spark: SparkSession, pending: DataFrame, run_dir: str) -> DataFrame:
-    """Check the pending batches once, durably, and write rows, quarantine and ledger.
+    """Check the pending batches once, durably, and write ledger, rows and quarantine.
 
-    The rules run once, into a staged table; the batch verdicts are then a
-    cheap aggregate over that table.
+    The rules run once, into a staged table; the batch verdicts are a cheap
+    aggregate over it, written once as the run's ledger, and the rows are
+    routed by joining the staged table with that ledger.
     """
     ruled_rows(pending).write.mode("overwrite").parquet(f"{run_dir}/checked")
-    checked = with_verdict(spark.read.parquet(f"{run_dir}/checked"))
-    accepted = checked.where(F.col("batch_accepted")).select("batch_id", "row_no", *coerced_columns(), "loaded_at")
-    accepted.write.mode("overwrite").parquet(f"{run_dir}/rows")
-    (checked.where(~F.col("batch_accepted"))
+    checked = spark.read.parquet(f"{run_dir}/checked")
+    (checked.groupBy("batch_id").agg(F.min(F.size("failing_rules") == 0).alias("accepted"))
+     .write.mode("overwrite").parquet(f"{run_dir}/ledger"))
+    routed = checked.join(spark.read.parquet(f"{run_dir}/ledger"), on="batch_id")
+    (routed.where(F.col("accepted")).select("batch_id", "row_no", *coerced_columns(), "loaded_at")
+     .write.mode("overwrite").parquet(f"{run_dir}/rows"))
+    (routed.where(~F.col("accepted"))
      .select("batch_id", "row_no", "loaded_at", *RAW_VALUES, "failing_rules")
      .write.mode("overwrite").parquet(f"{run_dir}/quarantine"))
-    (checked.groupBy("batch_id").agg(F.first("batch_accepted").alias("accepted"))
-     .write.mode("overwrite").parquet(f"{run_dir}/ledger"))
     return spark.read.parquet(f"{run_dir}/rows")
 
 
