@@ -87,12 +87,12 @@ def read_snapshot(spark: SparkSession, path: str, report: str, *, as_array: bool
     schema = REPORTS[report] if exact else as_floating(REPORTS[report])
     key = schema.fields[0].name
     if as_array:
+        # One file holding one array already in report order, decoded by one task:
+        # the rows come back in that order without another sort.
         text = spark.read.option("wholetext", True).text(path)
-        rows = from_json_records(text, schema)
-    else:
-        text = spark.read.text(path)
-        rows = from_json_records(text.select(F.concat(F.lit("["), F.col("value"), F.lit("]")).alias("value")),
-                                 schema)
+        return from_json_records(text, schema)
+    text = spark.read.text(path)
+    rows = from_json_records(text.select(F.concat(F.lit("["), F.col("value"), F.lit("]")).alias("value")), schema)
     return rows.orderBy(*report_order("total_amount", [key]))
 
 
@@ -107,13 +107,19 @@ PUBLISH_LOG = "_published"
 VERSIONS = "versions"
 
 
+PUBLISH_LOG_SCHEMA = "version string, seq bigint, forms map<string,string>, published_at timestamp"
+
+
 def _published_log(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{PUBLISH_LOG}")
+    return spark.read.schema(PUBLISH_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/{PUBLISH_LOG}")
 
 
 def _latest(spark: SparkSession, root: str):
-    latest = (_published_log(spark, root).orderBy(F.desc("seq"), F.desc("published_at"))
-              .select("version", "forms").first())
+    newest = F.struct("seq", "published_at")
+    latest = _published_log(spark, root).agg(
+        F.max_by("version", newest).alias("version"), F.max_by("forms", newest).alias("forms")).first()
+    if latest is not None and latest["version"] is None:
+        latest = None
     if latest is None:
         raise FileNotFoundError(f"no snapshots have been published below {root}")
     return latest
