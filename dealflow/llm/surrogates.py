@@ -22,14 +22,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Titles that give a gender, and those that don't.
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н"
-FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа"
+FE#: Titles that give a gender, and those that don't.
+MALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа"
+NEUTRAL = "Dr|Prof"
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "phone": r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)",
-    "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE}|Dr|Prof)\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE}|{NEUTRAL})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ENTITY = "|".join(KINDS.values())
 
@@ -41,6 +44,12 @@ GIVEN = {("male", "latin"): "Adam Boris Carl David Emil Felix Hugo Ivan Jonas Le
 SYLLABLES = {"latin": "ba ce di fo gu ha je ki lo mu na pe ri so tu va", "cyrillic": "ба ве ги до жу за ке ли мо ну па ре си то фу ха"}
 
 
+def _may_hold_entity(text: Column) -> Column:
+    """A quick look that no entity escapes: each has an at sign, a digit or a title."""
+    titles = f"{MALE}|{FEMALE}|{NEUTRAL}".split("|")
+    return reduce(lambda a, b: a | b, (text.contains(t + end) for t in titles for end in (" ", ". ")), text.rlike("[@0-9]"))
+
+
 def _split(words: str) -> Column:
     return F.array(*map(F.lit, words.split()))
 
@@ -127,7 +136,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     """``docs`` with every detected entity replaced, and ``n_chars`` counted again."""
     names = docs.columns
     rows = docs.select(F.struct(*(F.col(f"`{n}`") for n in names)).alias("row"), F.col(text).alias("text"))
-    rows = rows.withColumn("found", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+    rows = rows.withColumn("found", F.when(_may_hold_entity(F.col("text")), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))))
     some = F.coalesce(F.size("found") > 0, F.lit(False))
     held = rows.where(some).withColumn("id", F.xxhash64("text")).checkpoint()
 
