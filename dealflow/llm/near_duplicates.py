@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm.shared_keys import parts_for, shared_keys
-from dealflow.llm.texts import mixed, packed, slices, text_bytes, unpacked, window_hashes, word_hashes
+from dealflow.llm.texts import id_filter, mixed, passing, slices, text_bytes, unpacked, window_hashes, word_hashes
 from dealflow.operators.components import connected_components
 
 SHINGLE = 5
@@ -45,9 +45,14 @@ DEALS = 8
 BLOCK = 4096
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])]
+
+
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     """Sorted hashes of each text's distinct shingles; fewer words make one shingle."""
-    return [np.unique(window_hashes(w, min(SHINGLE, len(w)))) if len(w) else w for w in word_hashes(texts, lower=True)]
+    return [distinct(window_hashes(w, min(SHINGLE, len(w)))) if len(w) else w for w in word_hashes(texts, lower=True)]
 
 
 def similar(difference, sizes):
@@ -97,24 +102,23 @@ def segment_keys(shingles: np.ndarray) -> np.ndarray:
     """Keys of one set, for every band that holds a similar set of at most its size."""
     n, found = len(shingles), []
     at = band(-(-n * TOP // BOTTOM)) if n else (1, 0)
-    value = mixed(shingles + np.uint64(11))
     while at[0] <= n:
         exact, deleting, allowed = allocation(*at)
         m = exact + deleting
         for deal in range(DEALS + 1):
             salt = np.uint64(at[1] << 8 | deal)
-            segment = (mixed(shingles ^ mixed(np.array([salt]))) % np.uint64(m)).astype(np.int64)
+            segment = ((shingles * (mixed(np.array([salt])) | np.uint64(1)) >> np.uint64(32)) % np.uint64(m)).astype(np.int64)
             size, total = np.bincount(segment, minlength=m), np.zeros(m, np.uint64)
-            np.add.at(total, segment, value)
+            np.add.at(total, segment, shingles)
             name = mixed(np.arange(m, dtype=np.uint64) + (salt << np.uint64(32)))
             # After the last deal, empty segments count as equal too: no similar pair is lost.
             found.append(mixed(total + name)[(size > 0) | (deal == DEALS)])
             less = (segment < deleting) & (size[segment] > 1)
-            found.append(mixed(total[segment[less]] - value[less] + name[segment[less]]))
+            found.append(mixed(total[segment[less]] - shingles[less] + name[segment[less]]))
             if np.minimum(size, 1).sum() + (size[:deleting] > 1).sum() > allowed:
                 break
         at = band(at[1] + 1)
-    return np.unique(np.concatenate(found)) if found else shingles
+    return distinct(np.concatenate(found)) if found else shingles
 
 
 def _keys(texts):
@@ -128,7 +132,7 @@ def _describe(batches):
     for batch in batches:
         for start, texts in slices(batch):
             sets = shingle_sets(texts)
-            sums = [[int(mixed(s ^ np.uint64(k)).sum().astype(np.int64)) for s in sets] for k in (1, 2)]
+            sums = [[int(s.sum().astype(np.int64)) for s in sets], [int(mixed(s).sum().astype(np.int64)) for s in sets]]
             ids = batch.column(0).slice(start, len(texts))
             yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), *(pa.array(x, pa.int64()) for x in sums)], ["doc_id", "n_shingles", "a", "b"])
 
@@ -181,13 +185,12 @@ def _among(table: pa.Table) -> pa.Table:
 def near_duplicate_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Links ``doc_id``-``centre`` that join all similar documents among ``firsts`` (column ``doc_id``), directly or through others."""
     parts = parts_for(text_bytes(docs))
-    keyed = shared_keys(docs, _keys, parts, WIDTH).mapInArrow(_exploded, "doc_id long, code long")
-    keyed = keyed.join(firsts, "doc_id", "left_semi")
+    keyed = shared_keys(docs, _keys, parts, WIDTH).join(firsts, "doc_id", "left_semi").mapInArrow(_exploded, "doc_id long, code long")
     centres = keyed.groupBy("code").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last").drop("last")
     pairs = keyed.join(centres, "code").where("doc_id > centre").select("doc_id", "centre").distinct().checkpoint()
 
     needed = pairs.select("doc_id").union(pairs.select("centre")).distinct()
-    texts = packed(docs).join(needed, "doc_id", "left_semi").checkpoint()
+    texts = passing(docs, id_filter(needed)).join(needed, "doc_id", "left_semi").checkpoint()
     centre_texts = texts.select(F.col("doc_id").alias("centre"), F.col("packed").alias("centre_packed"))
     compared = pairs.join(texts, "doc_id").join(centre_texts, "centre").mapInArrow(
         _compare, "centre long, doc_id long, size long, linked boolean, differ binary").checkpoint()

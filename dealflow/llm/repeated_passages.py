@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm.shared_keys import codes, parts_for, shared_keys
-from dealflow.llm.texts import packed, text_bytes, unpacked, window_hashes, word_hashes
+from dealflow.llm.texts import id_filter, passing, text_bytes, unpacked, window_hashes, word_hashes
 
 #: Bytes by which blocks are told apart within a part of the key space.
 WIDTH = 4
@@ -46,32 +46,48 @@ def _probes(window: int):
 
 
 def _candidates(window: int, parts: int):
-    """Hashes of the whole windows that hold a hit."""
+    """Hashes of the whole windows that hold a hit. An exact copy of an earlier text goes whole: its text isn't kept."""
     block = (window + 1) // 2
 
+    def near_hits(words, hits):
+        if not hits or len(words) < window:
+            return None
+        hit = np.isin(codes(window_hashes(words, block), parts, WIDTH), np.frombuffer(b"".join(hits), np.int64))
+        before = np.concatenate([[0], np.cumsum(hit)])
+        start = np.arange(len(words) - window + 1)
+        near = before[start + window - block + 1] > before[start]
+        return np.unique(window_hashes(words, window)[near]).astype(np.int64) if near.any() else None
+
     def windows(batches):
         for batch in batches:
-            found = []
-            for words, hits in zip(word_hashes(unpacked(batch.column("packed").to_pylist())), batch.column("codes").to_pylist()):
-                if not hits or len(words) < window:
-                    found.append(None)
-                    continue
-                hit = np.isin(codes(window_hashes(words, block), parts, WIDTH), np.frombuffer(b"".join(hits), np.int64))
-                before = np.concatenate([[0], np.cumsum(hit)])
-                start = np.arange(len(words) - window + 1)
-                near = before[start + window - block + 1] > before[start]
-                found.append(np.unique(window_hashes(words, window)[near]).astype(np.int64) if near.any() else None)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("packed"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "packed", "windows"])
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                texts, rows = part.column("packed").to_pylist(), []
+                for text, words, hits, copy in zip(texts, word_hashes(unpacked(texts)), part.column("codes").to_pylist(), part.column("copy").to_pylist()):
+                    gone = bool(copy) and len(words) >= window
+                    rows.append((len(words), None if gone else text, None if gone else near_hits(words, hits)))
+                made = zip((pa.int64(), pa.binary(), pa.list_(pa.int64())), zip(*rows))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(v, kind) for kind, v in made)], ["doc_id", "n_words", "packed", "windows"])
 
     return windows
 
 
+def exact_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` of documents whose whole text an earlier document has."""
+    brief = docs.select("doc_id", F.octet_length("text").alias("n"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    first = brief.groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    return brief.join(first, ["n", "a", "b"]).where("doc_id > first").select("doc_id")
+
+
 def _cut(window: int):
     def cut(batches):
         for batch in batches:
             rows = []
-            texts = unpacked(batch.column("packed").to_pylist())
-            for text, repeated in zip(texts, batch.column("repeated").to_pylist()):
+            for n, text, repeated in zip(*(batch.column(c).to_pylist() for c in ("n_words", "packed", "repeated"))):
+                if text is None:
+                    rows.append((n, n, ""))
+                    continue
+                text = unpacked([text])[0]
                 words = text.split()
                 n = len(words)
                 if repeated:
@@ -97,16 +113,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     parts = parts_for(text_bytes(docs))
     hits = shared_keys(docs.where("doc_id is not null"), _probes(window), parts, WIDTH)
-    hits = hits.groupBy("doc_id").agg(F.collect_list("codes").alias("codes"))
-    held = packed(docs).join(hits, "doc_id", "left").mapInArrow(_candidates(window, parts), "doc_id long, packed binary, windows array<long>")
+    marks = hits.withColumn("copy", F.lit(False)).unionByName(exact_copies(docs.where("doc_id is not null")).select("doc_id", F.lit(None).cast("binary").alias("codes"), F.lit(True).alias("copy")))
+    marks = marks.groupBy("doc_id").agg(F.collect_list("codes").alias("codes"), F.max("copy").alias("copy")).checkpoint()
+    marked = id_filter(marks)
+    held = passing(docs, marked).join(marks, "doc_id", "left").mapInArrow(_candidates(window, parts), "doc_id long, n_words long, packed binary, windows array<long>")
     held = held.checkpoint()
 
     seen = held.where("windows is not null").select("doc_id", F.explode("windows").alias("w"))
     first = seen.groupBy("w").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
     later = seen.join(first, "w").where("doc_id > first")
     later = later.groupBy("doc_id").agg(F.collect_list("w").alias("repeated"))
-    whole = held.where("windows is null").select("doc_id", "packed", F.lit(None).cast("array<long>").alias("repeated"))
-    other = held.where("windows is not null").select("doc_id", "packed").join(later, "doc_id", "left")
+    nothing = F.lit(None).cast("array<long>").alias("repeated")
+    whole = held.where("windows is null").select("doc_id", "n_words", "packed", nothing)
+    whole = whole.unionByName(passing(docs, marked, inside=False).select("doc_id", F.lit(0).cast("long").alias("n_words"), "packed", nothing))
+    other = held.where("windows is not null").drop("windows").join(later, "doc_id", "left")
     return whole.unionByName(other).mapInArrow(_cut(window), KEPT)
 
 

@@ -18,9 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 #: Keys that a task holds before it packs them.
-HELD = 1 << 21
+HELD = 1 << 19
 #: Bytes of text whose keys make up one part.
-PART_BYTES = 4 << 20
+PART_BYTES = 8 << 20
 
 Keys = Callable[[list[bytes]], list[tuple[np.ndarray, np.ndarray]]]
 

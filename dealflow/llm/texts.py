@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes hashed at a time; longer texts are cut at white space, so memory stays bounded.
-PIECE = 1 << 20
+PIECE = 1 << 19
+
+#: Bits of a filter for ids: 4 MB.
+FILTER_BITS = 1 << 25
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -97,7 +100,7 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 22) -> Iterator[tuple[int, list[bytes]]]:
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive rows' texts as UTF-8 (null: empty), up to ``limit`` bytes at a time, with the first row's place."""
     values = batch.column(column).cast(pa.binary())
     start, held, size = 0, [], 0
@@ -112,16 +115,35 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 22) ->
         yield start, held
 
 
-def packed(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and the whole text compressed as ``packed``: what a shuffle of texts moves is two to three times smaller."""
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size for the ``doc_id`` values of ``ids``, however many there are.
+
+    An id whose bit is off isn't among them. The more there are, the more others
+    pass too, so what passes is still joined: results never depend on it.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS))
+    words = ids.select(place.alias("p")).groupBy(F.floor(F.col("p") / 32).alias("w")).agg(F.expr("bit_or(shiftleft(1L, cast(p % 32 as int)))").alias("bits"))
+    words, found = words.toPandas(), np.zeros(FILTER_BITS // 32, np.uint32)
+    found[words["w"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    return found
+
+
+def passing(docs: DataFrame, ids: np.ndarray, inside: bool = True) -> DataFrame:
+    """``doc_id`` and the compressed ``packed`` text of the documents that pass an :func:`id_filter`, or of the others.
+
+    What a shuffle of texts moves is two to three times smaller for being compressed.
+    """
     def pack(batches):
         tool = zstandard.ZstdCompressor(level=3)
         for batch in batches:
+            place = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array(((ids[place >> 5] >> (place & 31).astype(np.uint32)) & 1 == 1) == inside))
             for start, texts in slices(batch):
-                ids = batch.column(0).slice(start, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, pa.array([tool.compress(t) for t in texts], pa.binary())], ["doc_id", "packed"])
+                doc_ids = batch.column("doc_id").slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays([doc_ids, pa.array([tool.compress(t) for t in texts], pa.binary())], ["doc_id", "packed"])
 
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(pack, "doc_id long, packed binary")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place")
+    return docs.select("doc_id", "text", place).mapInArrow(pack, "doc_id long, packed binary")
 
 
 def unpacked(values: list[bytes]) -> list[bytes]:
