@@ -98,9 +98,9 @@ def allocation(low: int, high: int) -> tuple[int, int, int]:
     return best[1], best[2], allowed
 
 
-def segment_keys(shingles: np.ndarray) -> np.ndarray:
-    """Keys of one set, for every band that holds a similar set of at most its size."""
-    n, found = len(shingles), []
+def segment_keys(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+    """Keys of one set, for every band that holds a similar set of at most its size, and how many any similar set shares at least."""
+    n, found, least = len(shingles), [], []
     at = band(-(-n * TOP // BOTTOM)) if n else (1, 0)
     while at[0] <= n:
         exact, deleting, allowed = allocation(*at)
@@ -115,15 +115,19 @@ def segment_keys(shingles: np.ndarray) -> np.ndarray:
             found.append(mixed(total + name)[(size > 0) | (deal == DEALS)])
             less = (segment < deleting) & (size[segment] > 1)
             found.append(mixed(total[segment[less]] - shingles[less] + name[segment[less]]))
-            if np.minimum(size, 1).sum() + (size[:deleting] > 1).sum() > allowed:
+            worth = int(np.minimum(size, 1).sum() + (size[:deleting] > 1).sum())
+            if not deal:
+                differ = (BOTTOM - TOP) * (n + (n * BOTTOM // TOP if n <= at[1] else at[1])) // (BOTTOM + TOP)
+                least.append(max(1, -(-(worth - differ) // (2 if deleting else 1))))
+            if worth > allowed:
                 break
         at = band(at[1] + 1)
-    return distinct(np.concatenate(found)) if found else shingles
+    return (distinct(np.concatenate(found)), min(least)) if found else (shingles, 0)
 
 
 def _keys(texts):
     for shingles in shingle_sets(texts):
-        keys = segment_keys(shingles)
+        keys, _ = segment_keys(shingles)
         yield keys, np.ones(len(keys), bool)
 
 
@@ -134,12 +138,12 @@ def _describe(batches):
             sets = shingle_sets(texts)
             sums = [[int(s.sum().astype(np.int64)) for s in sets], [int(mixed(s).sum().astype(np.int64)) for s in sets]]
             ids = batch.column(0).slice(start, len(texts))
-            yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), *(pa.array(x, pa.int64()) for x in sums)], ["doc_id", "n_shingles", "a", "b"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), *(pa.array(x, pa.int64()) for x in sums), pa.array([segment_keys(s)[1] for s in sets], pa.int64())], ["doc_id", "n_shingles", "a", "b", "least"])
 
 
 def _exploded(batches):
     for batch in batches:
-        codes = [np.frombuffer(x, np.int64) for x in batch.column("codes").to_pylist()]
+        codes = [np.frombuffer(b"".join(x), np.int64) for x in batch.column("codes").to_pylist()]
         if codes:
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(c) for c in codes])
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(codes))], ["doc_id", "code"])
@@ -183,9 +187,14 @@ def _among(table: pa.Table) -> pa.Table:
 
 
 def near_duplicate_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Links ``doc_id``-``centre`` that join all similar documents among ``firsts`` (column ``doc_id``), directly or through others."""
+    """Links ``doc_id``-``centre`` that join all similar documents among ``firsts``, directly or through others.
+
+    ``firsts`` has ``doc_id`` and ``least``, the number of keys that any similar document shares with it.
+    """
     parts = parts_for(text_bytes(docs))
-    keyed = shared_keys(docs, _keys, parts, WIDTH).join(firsts, "doc_id", "left_semi").mapInArrow(_exploded, "doc_id long, code long")
+    keyed = shared_keys(docs, _keys, parts, WIDTH).groupBy("doc_id").agg(F.collect_list("codes").alias("codes"), F.sum(F.octet_length("codes") / 8).alias("n"))
+    # A set that shares fewer keys with all others than with any similar one has none.
+    keyed = keyed.join(firsts, "doc_id").where("n >= least").select("doc_id", "codes").mapInArrow(_exploded, "doc_id long, code long")
     centres = keyed.groupBy("code").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last").drop("last")
     pairs = keyed.join(centres, "code").where("doc_id > centre").select("doc_id", "centre").distinct().checkpoint()
 
@@ -208,9 +217,9 @@ def near_duplicate_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = docs.mapInArrow(_describe, "doc_id long, n_shingles long, a long, b long").checkpoint()
-    firsts = sets.where("n_shingles > 0").groupBy("n_shingles", "a", "b").agg(F.min("doc_id").alias("first"))
-    links = near_duplicate_links(docs.where("doc_id is not null"), firsts.select(F.col("first").alias("doc_id")))
+    sets = docs.mapInArrow(_describe, "doc_id long, n_shingles long, a long, b long, least long").checkpoint()
+    firsts = sets.where("n_shingles > 0").groupBy("n_shingles", "a", "b").agg(F.min("doc_id").alias("first"), F.min("least").alias("least"))
+    links = near_duplicate_links(docs.where("doc_id is not null"), firsts.select(F.col("first").alias("doc_id"), "least"))
     groups = connected_components(links, "doc_id", "centre")
     firsts = firsts.join(groups, F.col("first") == F.col("node"), "left").select("n_shingles", "a", "b", F.coalesce("component", "first").alias("group"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))

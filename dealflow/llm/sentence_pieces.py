@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 RUN = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 #: Runs whose ids a task keeps, and the longest of them.
-KEPT_RUNS, KEPT_LENGTH = 800_000, 48
+KEPT_RUNS, KEPT_LENGTH = 300_000, 48
 
 Model = dict[str, list]
 
