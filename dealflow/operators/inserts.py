@@ -81,7 +81,8 @@ def batch_content_key() -> list:
 
 def _row_hash(salt: str):
     """A 64-bit hash of one row's content, as an exact decimal so that sums never overflow."""
-    return F.xxhash64(F.lit(salt), *batch_content_key()).cast("decimal(20,0)")
+    nulls = [F.col(c).isNull() for c in RAW_VALUES]  # a hash skips nulls, so where they stand is hashed too
+    return F.xxhash64(F.lit(salt), *batch_content_key(), *nulls).cast("decimal(20,0)")
 
 
 def rerun_batches(inserts: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def deal_features(deals: DataFrame, accounts: DataFrame) -> DataFrame:
         "*", level("product"), level("region"), level("industry"), level("company_size"),
         F.month("sale_date").cast("string").alias("month_of_year_f"),
         F.coalesce(F.signum(amount) * F.log1p(F.abs(amount)), F.lit(0.0)).alias("log_amount"),
-        (F.year("sale_date") + F.dayofyear("sale_date") / 366.0).alias("year_frac"))
+        F.coalesce(F.year("sale_date") + F.dayofyear("sale_date") / 366.0, F.lit(float(MODEL_AS_OF.year))).alias("year_frac"))
 
 
 def _pipeline() -> Pipeline:
@@ -64,8 +64,11 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def scored_deals(deals: DataFrame, accounts: DataFrame, as_of=MODEL_AS_OF) -> DataFrame:
-    """Held-out mature deals and recent open deals with their learned probability of closing.
+def scored_deals(deals: DataFrame, accounts: DataFrame, as_of=MODEL_AS_OF, every_open: bool = False) -> DataFrame:
+    """Held-out mature deals and open deals with their learned probability of closing.
+
+    Open deals are those up to 179 days old, or with ``every_open`` all of them,
+    whatever their date.
 
     Mature deals (known status, amount and date, 180 to 1095 days old) are
     labeled closed or not; those whose sale_id is divisible by 5 are held
@@ -85,9 +88,10 @@ def scored_deals(deals: DataFrame, accounts: DataFrame, as_of=MODEL_AS_OF) -> Da
         model = _pipeline().fit(train)
     finally:
         train.unpersist()
-    recent_open = feats.where(M.is_open() & age.between(0, 179)).withColumn("label", F.lit(None).cast("double"))
+    wanted = M.is_open() if every_open else M.is_open() & age.between(0, 179)
+    open_deals = feats.where(wanted).withColumn("label", F.lit(None).cast("double"))
     scoring = (labeled.where(holdout).withColumn("set", F.lit("holdout"))
-               .unionByName(recent_open.withColumn("set", F.lit("open"))))
+               .unionByName(open_deals.withColumn("set", F.lit("open"))))
     scored = model.transform(scoring)
     return scored.withColumn("p_close", vector_to_array("probability")[1])
 
@@ -97,8 +101,8 @@ def close_likelihood(deals: DataFrame, accounts: DataFrame, as_of=MODEL_AS_OF) -
 
 
 def weighted_open_amount(deals: DataFrame, accounts: DataFrame, as_of=MODEL_AS_OF) -> DataFrame:
-    """Per region: recent open deals, their amount, and the amount weighted by the chance to close."""
-    opened = scored_deals(deals, accounts, as_of).where(F.col("set") == "open")
+    """Per region: all open deals, their amount, and the amount weighted by the chance to close."""
+    opened = scored_deals(deals, accounts, as_of, every_open=True).where(F.col("set") == "open")
     return opened.groupBy("region").agg(
         F.count(F.lit(1)).alias("open_deals"),
         F.sum("amount").cast(MONEY_SUM).alias("open_amount"),
@@ -106,42 +110,32 @@ def weighted_open_amount(deals: DataFrame, accounts: DataFrame, as_of=MODEL_AS_O
         F.avg("p_close").alias("mean_p_close"))
 
 
-def monthly_bookings_forecast(deals: DataFrame, as_of=MODEL_AS_OF, horizon: int = 3,
-                              history_months: int = 36) -> DataFrame:
-    """Closed amount per region for the ``horizon`` months after the as-of month, from a trend.
+def monthly_bookings_forecast(deals: DataFrame, as_of=MODEL_AS_OF, horizon: int = 3) -> DataFrame:
+    """Closed amount per region for the ``horizon`` months after the last complete one, from a trend.
 
-    History is the monthly closed amount per region over the
-    ``history_months`` full months before the as-of month (months without
-    closed deals count as 0). The trend is fitted per region from five
-    sums (n, sum x, sum y, sum xy, sum x^2), all in one aggregate.
+    A month is complete if the as-of date is its last day or later. The history
+    runs from a region's first month with closed deals to the last complete
+    one; months without any count as 0. The trend is a least-squares line,
+    fitted from sums. A region without such a history is forecast at 0.
     """
-    anchor = as_of_date(as_of)
-    this_month = month_start(anchor)
-    first = F.add_months(this_month, -history_months)
-    closed = (deals.where(M.is_closed() & (F.col("sale_date") >= first) & (F.col("sale_date") < this_month))
-              .withColumn("month", month_start("sale_date"))
-              .groupBy("region", "month").agg(F.sum("amount").cast("double").alias("y")))
-    regions = closed.select("region").distinct()
-    months = regions.select("region", F.explode(F.sequence(first, F.add_months(this_month, -1),
-                                                            F.expr("interval 1 month"))).alias("month"))
-    found = closed.select(F.col("region").alias("r"), F.col("month").alias("m"), "y")
-    hit = months["region"].eqNullSafe(found["r"]) & (months["month"] == found["m"])
-    history = (months.join(found, on=hit, how="left")
-               .select("region", "month", F.coalesce("y", F.lit(0.0)).alias("y"))
-               .withColumn("x", F.months_between("month", first).cast("double")))
-    fit = history.groupBy("region").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
-    ahead = fit.select("region", "slope", "intercept", "n",
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    x = F.lit(float(history_months)) + F.col("h")
+    next_month = month_start(F.date_add(as_of_date(as_of), 1))
+    number = lambda date: F.year(date) * 12 + F.month(date)
+    past = F.when(F.col("sale_date") < next_month, number(F.col("sale_date")))
+    monthly = deals.where(M.is_closed()).groupBy("region", past.alias("i")).agg(F.sum("amount").cast("double").alias("y"))
+    held = F.when(F.col("i").isNotNull(), F.coalesce("y", F.lit(0.0)))
+    fit = monthly.groupBy("region").agg(F.min("i").alias("first"), F.coalesce(F.sum(held), F.lit(0.0)).alias("sy"),
+                                        F.sum(held * F.col("i")).alias("siy"))
+    n = F.col("n")
+    fit = fit.withColumn("n", F.coalesce(number(next_month) - F.col("first"), F.lit(0)).cast("bigint"))
+    fit = fit.withColumn("sxy", F.col("siy") - F.col("first") * F.col("sy")).withColumn("sx", n * (n - 1) / 2)
+    spread = n * (n - 1) * (2 * n - 1) / 6 * n - F.col("sx") * F.col("sx")
+    fit = fit.withColumn("slope", F.when(n > 1, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / spread).otherwise(0.0))
+    fit = fit.withColumn("level", F.when(n > 0, (F.col("sy") - F.col("slope") * F.col("sx")) / n).otherwise(0.0))
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("h"))
     return ahead.select(
-        "region", F.add_months(this_month, F.col("h")).alias("month"),
-        F.greatest(F.col("intercept") + F.col("slope") * x, F.lit(0.0)).cast(MONEY_SUM).alias("forecast_closed"),
-        F.col("n").alias("history_months"), F.col("slope").alias("monthly_trend"))
+        "region", F.add_months(next_month, F.col("h")).alias("month"),
+        F.greatest(F.col("level") + F.col("slope") * (n + F.col("h")), F.lit(0.0)).cast(MONEY_SUM).alias("forecast_closed"),
+        n.alias("history_months"), F.col("slope").alias("monthly_trend"))
 
 
 def account_segments(accounts: DataFrame, deals: DataFrame, as_of=MODEL_AS_OF, k: int = 4,

@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.operators.components import connected_components
 from dealflow.functions import measures as M
 from dealflow.functions.text import name_key
 from dealflow.schemas import MONEY_SUM
 
-MAX_COMPONENT_ROUNDS = 64
 
 
 def _keyed(names: DataFrame, raw: str, key: str = "name_key") -> DataFrame:
@@ -111,28 +111,6 @@ def deal_account_fuzzy_match(deals: DataFrame, accounts: DataFrame, max_distance
             .select("deal_name_key", "customer_id", "account_name", F.col("distance").cast("int")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
-    """Label each node with the smallest node of its component (edges: src, dst).
-
-    Each round every node takes the smallest label among itself and its
-    neighbours; the labels are checkpointed so the lineage stays one round
-    deep, and the loop stops when a round changes nothing.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select(F.col(node).alias("n"), F.col(node).alias("label")).checkpoint()
-    for _ in range(MAX_COMPONENT_ROUNDS):
-        offers = both.join(labels, both["src"] == labels["n"]).select(F.col("dst").alias("n"), "label")
-        updated = (labels.unionByName(offers).groupBy("n").agg(F.min("label").alias("label"))).checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), on="n")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    return labels.select(F.col("n").alias(node), "label")
-
-
 def account_name_components(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     """Components of customer-name keys that chain together by one-character edits."""
     acct = _keyed(accounts.where(F.col("customer_name").isNotNull()).select("customer_id", "customer_name")
@@ -143,7 +121,9 @@ def account_name_components(deals: DataFrame, accounts: DataFrame) -> DataFrame:
              .where(F.col("name_key").isNotNull()).distinct())
     pairs = _within(nodes.withColumnRenamed("name_key", "src"), nodes.withColumnRenamed("name_key", "dst"),
                     "src", "dst", 1).where(F.col("distance") == 1)
-    labels = connected_components(nodes.withColumnRenamed("name_key", "node"), pairs)
+    groups = connected_components(pairs, "src", "dst")
+    labels = (nodes.join(groups, nodes["name_key"] == groups["node"], "left")
+              .select(F.col("name_key").alias("node"), F.coalesce("component", "name_key").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     ids = (acct.join(labels, acct["name_key"] == labels["node"])
            .groupBy("label").agg(F.array_sort(F.collect_set("customer_id")).alias("account_ids")))

@@ -355,3 +355,29 @@ SELECT CAST(COALESCE(SUM(amount), 0) AS DECIMAL(32,2)) AS region_total,
        COUNT(*) AS region_deals, COUNT(*) AS product_deals, TRUE AS consistent
 FROM deals
 """
+
+
+ACTIVE_PIPELINE_BY_STAGE_SQL = """
+SELECT stage, region, count(*) AS open_deals, CAST(sum(amount) AS DECIMAL(22,2)) AS open_amount
+FROM deals WHERE status <> 'Closed' GROUP BY stage, region"""
+
+PRODUCT_REGION_CLOSED_SHARE_SQL = """
+SELECT product, region, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount, count(*) AS deal_count,
+       count(*) FILTER (status = 'Closed') AS closed_deals,
+       CAST(sum(CASE WHEN status = 'Closed' THEN amount ELSE 0 END) AS DECIMAL(22,2)) AS closed_amount,
+       CAST(sum(CASE WHEN status = 'Closed' THEN amount ELSE 0 END) AS DOUBLE) / nullif(CAST(sum(amount) AS DOUBLE), 0) AS closed_share
+FROM deals GROUP BY product, region"""
+
+
+def active_pipeline_by_stage(deals: DataFrame) -> DataFrame:
+    """Open deals and their amount per stage and region: where value waits to be closed."""
+    return deals.where(M.is_open()).groupBy("stage", "region").agg(
+        F.count(F.lit(1)).alias("open_deals"), F.sum("amount").cast(MONEY_SUM).alias("open_amount"))
+
+
+def product_region_closed_share(deals: DataFrame) -> DataFrame:
+    """Per product and region, how much of the total amount is closed."""
+    totals = deals.groupBy("product", "region").agg(
+        M.total_amount(), M.deal_count(), F.count_if(F.coalesce(M.is_closed(), F.lit(False))).alias("closed_deals"), M.closed_amount())
+    share = F.try_divide(F.col("closed_amount").cast("double"), F.col("total_amount").cast("double"))
+    return totals.withColumn("closed_share", share)

@@ -438,3 +438,11 @@ def scan_table(spark, root):
     """The whole deals table read through the generic connector reader, names lower-cased."""
     from dealflow.sources.tables import normalize_columns, read_table
     return normalize_columns(read_table(spark, "parquet", path=f"{root.rstrip('/')}/deals.parquet"))
+
+
+def active_pipeline_by_stage(spark, root):
+    return R.active_pipeline_by_stage(_deals(spark, root))
+
+
+def product_region_closed_share(spark, root):
+    return R.product_region_closed_share(_deals(spark, root))

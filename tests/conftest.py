@@ -4,11 +4,7 @@ import tempfile
 import pytest
 
 from dealflow.session import build_session
-
-
-def data_dir() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (and odd), from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
+from paths import data_dir
 
 
 @pytest.fixture(scope="session")

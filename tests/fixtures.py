@@ -7,28 +7,20 @@ from decimal import Decimal
 
 from dealflow.schemas import ACCOUNTS, DEAL_INSERTS, DEALS, PRODUCTS
 
-# A 20-deal sample made up for the tests, with hand-checked totals; products are prod1..prod4.
+# Deals made up for the tests. SEED_DAY's trailing month begins on 2024-06-15, the day of one deal.
+SEED_DAY = dt.date(2024, 7, 15)
 SEED = """\
-1,prod1,North,85000,2025-01-15,Closed
-2,prod1,South,92000,2025-01-20,Open
-3,prod2,East,15000,2025-01-10,Closed
-4,prod3,West,45000,2025-01-25,Open
-5,prod4,North,38000,2025-02-01,Closed
-6,prod1,South,110000,2025-02-05,Closed
-7,prod2,East,12000,2025-02-10,Open
-8,prod3,West,52000,2025-01-18,Closed
-9,prod1,North,78000,2025-02-15,Open
-10,prod4,South,41000,2025-01-28,Closed
-11,prod1,East,95000,2025-02-08,Open
-12,prod2,West,18000,2025-01-05,Closed
-13,prod3,North,47000,2025-02-12,Closed
-14,prod4,East,35000,2025-01-22,Open
-15,prod1,West,105000,2025-02-18,Closed
-16,prod2,North,14000,2025-02-20,Open
-17,prod1,South,88000,2025-01-30,Closed
-18,prod3,East,43000,2025-02-22,Open
-19,prod4,West,39000,2025-01-12,Closed
-20,prod1,North,120000,2025-02-25,Closed"""
+101,Kelda,North,7310.50,2024-06-14,Closed
+102,Kelda,North,1250,2024-06-15,Open
+103,Ostrin,Harbour,640.25,2024-07-01,Closed
+104,Ostrin,South,9900,2024-05-30,Closed
+105,Vamp,South,415,2024-07-09,Open
+106,Vamp,Inland,3380,2024-06-28,Closed
+107,Kelda,Harbour,2075.75,2024-07-15,Open
+108,Kelda,South,5120,2024-06-21,Closed
+109,Vamp,Inland,88,2024-04-02,Open
+110,Kelda,South,730,2024-07-02,Open
+111,Ostrin,Harbour,1999.99,2024-07-03,Closed"""
 
 # Odd rows: a null status, a null amount, a lower-case status, a quoted product,
 # a null region and product, and a repeated id.
@@ -50,6 +42,18 @@ def _rows(text: str):
     return out
 
 
+def seed_totals(*keys, since=None, product=None):
+    """Totals of the seed worked out in plain Python: (keys..., total, count, closed, open), largest total first."""
+    place, out = {"product": 1, "region": 2}, {}
+    for row in _rows(SEED):
+        if (since is None or row[6] >= since) and product in (None, row[1]):
+            held = out.setdefault(tuple(row[place[k]] for k in keys), [Decimal(0), 0, Decimal(0), Decimal(0)])
+            held[0] += row[3]
+            held[1] += 1
+            held[2 if row[7] == "Closed" else 3] += row[3]
+    return sorted((key + tuple(held) for key, held in out.items()), key=lambda r: -r[len(keys)])
+
+
 def seed_deals(spark):
     return spark.createDataFrame(_rows(SEED), DEALS)
 

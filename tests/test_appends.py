@@ -42,7 +42,7 @@ def test_append_then_live_query_sees_it(spark, scratch):
     before = last_month_sales(load_deals(spark, scratch)).agg(F.sum("deal_count")).first()[0]
     append_rows(one(spark, sale_id=99, sale_date=None).withColumn("sale_date", days_ago(0)), "deals", path)
     after = last_month_sales(load_deals(spark, scratch)).agg(F.sum("deal_count")).first()[0]
-    assert (before, after) == (20, 21)
+    assert (before, after) == (11, 12)
     append_rows(one(spark, sale_id=99).withColumn("sale_date", days_ago(40)), "deals", path)
     assert load_deals(spark, scratch).where(F.col("sale_id") == 99).count() == 2  # no key: both kept
     assert last_month_sales(load_deals(spark, scratch)).agg(F.sum("deal_count")).first()[0] == 21

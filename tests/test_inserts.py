@@ -197,3 +197,9 @@ def test_lag_by_region_deltas(spark):
                                                    T0 + dt.timedelta(days=1)).collect()}
     assert lag["North"]["delta_deals"] == 1 and lag["North"]["delta_total"] == D("100.00")
     assert lag["South"]["cached_deals"] == 5 and lag["South"]["live_deals"] == 6
+
+
+def test_values_that_move_between_neighbouring_columns_are_no_rerun(spark):
+    row = lambda batch, product, region: (batch, 1, T0, "1", product, region, "5", "s", "c", "2025-01-01", "Open")
+    assert I.rerun_batches(inserts_of(spark, [row(1, "A", None), row(2, None, "A")])).count() == 0
+    assert I.rerun_batches(inserts_of(spark, [row(1, "A", None), row(2, "A", None)])).count() == 1

@@ -99,3 +99,10 @@ def test_dimension_matching(spark):
     assert [(r["customer_name"], list(r["account_regions"])) for r in mismatch] == [("Bolt Ltd", ["East"])]
     assert MT.customer_region_mismatch(deals.withColumn("region", F.lit("West")), accounts).where(
         F.col("customer_name") == "Acme Corp").first()["account_regions"] == ["North"]
+
+
+def test_a_long_chain_is_one_component(spark):
+    from dealflow.operators.components import connected_components
+    links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(900, 901), (5, 5), (None, 3)], "a int, b int")
+    found = {r["node"]: r["component"] for r in connected_components(links, "a", "b").collect()}
+    assert found == {**{i: 0 for i in range(201)}, 900: 900, 901: 900}

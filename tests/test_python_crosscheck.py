@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from paths import data_dir
 
 from dealflow import runs
 from dealflow.functions.text import clean_text

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import ROUND_HALF_UP
 from decimal import Decimal as D
 
 import pytest
-from fixtures import deals_of, edge_deals, empty, seed_deals
+from fixtures import SEED_DAY, deals_of, edge_deals, empty, seed_deals, seed_totals
 from pyspark.sql import functions as F
 
 from dealflow.functions.dates import last_day_counted
@@ -18,14 +19,13 @@ def as_tuples(df):
     return [tuple(r) for r in df.collect()]
 
 
+def average(total, count):
+    return (total / count).quantize(D("0.000001"), ROUND_HALF_UP)
+
+
 def test_region_report_on_seed_in_order(spark):
     rows = as_tuples(R.region_totals(seed_deals(spark)))
-    assert rows == [
-        ("North", D("382000.00"), 6, D("63666.666667"), D("290000.00"), D("92000.00")),
-        ("South", D("331000.00"), 4, D("82750.000000"), D("239000.00"), D("92000.00")),
-        ("West", D("259000.00"), 5, D("51800.000000"), D("214000.00"), D("45000.00")),
-        ("East", D("200000.00"), 5, D("40000.000000"), D("15000.00"), D("185000.00")),
-    ]
+    assert rows == [(r, t, n, average(t, n), c, o) for r, t, n, c, o in seed_totals("region")]
     assert R.region_totals(seed_deals(spark)).schema.simpleString() == (
         "struct<region:string,total_amount:decimal(22,2),deal_count:bigint,avg_deal_size:decimal(16,6),"
         "closed_amount:decimal(22,2),open_amount:decimal(22,2)>")
@@ -33,39 +33,30 @@ def test_region_report_on_seed_in_order(spark):
 
 def test_product_report_on_seed(spark):
     rows = as_tuples(R.product_totals(seed_deals(spark)))
-    assert rows == [
-        ("prod1", D("773000.00"), 8, D("96625.000000")),
-        ("prod3", D("187000.00"), 4, D("46750.000000")),
-        ("prod4", D("153000.00"), 4, D("38250.000000")),
-        ("prod2", D("59000.00"), 4, D("14750.000000")),
-    ]
+    assert rows == [(p, t, n, average(t, n)) for p, t, n, _, _ in seed_totals("product")]
+
+
+CUTOFF = dt.date(2024, 6, 15)
 
 
-SEED_LAST_MONTH = [
-    ("prod1", "North", D("198000.00"), 2, D("120000.00")),
-    ("prod1", "South", D("198000.00"), 2, D("198000.00")),
-    ("prod1", "West", D("105000.00"), 1, D("105000.00")),
-    ("prod1", "East", D("95000.00"), 1, D("0.00")),
-    ("prod3", "North", D("47000.00"), 1, D("47000.00")),
-    ("prod3", "East", D("43000.00"), 1, D("0.00")),
-    ("prod4", "South", D("41000.00"), 1, D("41000.00")),
-    ("prod4", "North", D("38000.00"), 1, D("38000.00")),
-    ("prod2", "North", D("14000.00"), 1, D("0.00")),
-    ("prod2", "East", D("12000.00"), 1, D("0.00")),
-]
+def test_last_month_keeps_the_cutoff_day(spark):
+    rows = as_tuples(R.last_month_sales(seed_deals(spark), SEED_DAY))
+    assert rows == [r[:5] for r in seed_totals("product", "region", since=CUTOFF)]
+    assert ("Kelda", "North", D("1250.00"), 1, D("0.00")) in rows  # the deal of the cutoff day, not the day before
 
 
-def test_last_month_keeps_the_cutoff_day_and_breaks_ties_by_key(spark):
-    rows = as_tuples(R.last_month_sales(seed_deals(spark), dt.date(2025, 2, 28)))
-    assert rows == SEED_LAST_MONTH
+def test_last_month_breaks_ties_by_key(spark):
+    day = dt.date(2024, 7, 1)
+    rows = deals_of(spark, [(i, p, r, D("5"), "s", "c", day, "Open") for i, (p, r) in enumerate([("b", "x"), ("a", "y"), ("a", "x")])])
+    assert [r[:2] for r in as_tuples(R.last_month_sales(rows, day))] == [("a", "x"), ("a", "y"), ("b", "x")]
 
 
 def test_last_month_for_one_product_reports_its_filter(spark):
-    rows = as_tuples(R.last_month_sales_endpoint(seed_deals(spark), dt.date(2025, 2, 28), "prod1"))
-    assert rows == [r + ("prod1",) for r in SEED_LAST_MONTH[:4]]
+    rows = as_tuples(R.last_month_sales_endpoint(seed_deals(spark), SEED_DAY, "Kelda"))
+    assert rows == [r[:5] + ("Kelda",) for r in seed_totals("product", "region", since=CUTOFF, product="Kelda")]
     for no_filter in (None, "", "All"):
-        out = R.last_month_sales_endpoint(seed_deals(spark), dt.date(2025, 2, 28), no_filter)
-        assert out.count() == 10 and {r["filter"] for r in out.collect()} == {"All"}
+        out = R.last_month_sales_endpoint(seed_deals(spark), SEED_DAY, no_filter)
+        assert out.count() == len(seed_totals("product", "region", since=CUTOFF)) and {r["filter"] for r in out.collect()} == {"All"}
 
 
 @pytest.mark.parametrize("product,expected", [("all", 0), ("x' OR '1'='1", 0), ("O'Neil", 1)])
@@ -75,8 +66,7 @@ def test_product_value_is_data_not_query_text(spark, product, expected):
 
 
 def test_summary_on_seed_and_on_empty_input(spark):
-    assert as_tuples(R.summary_totals(seed_deals(spark))) == [
-        (D("1172000.00"), 20, D("758000.00"), D("414000.00"))]
+    assert as_tuples(R.summary_totals(seed_deals(spark))) == seed_totals()
     assert as_tuples(R.summary_totals(empty(spark))) == [(D("0.00"), 0, D("0.00"), D("0.00"))]
     assert as_tuples(R.summary_totals(edge_deals(spark))) == [(D("18.00"), 6, D("10.00"), D("3.00"))]
 
@@ -145,8 +135,8 @@ def test_last_day_counted_matches_brute_force(spark):
 
 def test_trailing_series_slices_equal_single_day_reports(spark):
     deals = edge_deals(spark).unionByName(seed_deals(spark))
-    series = C.trailing_month_series(deals, "2025-02-20", "2025-04-05")
-    for day in [dt.date(2025, 2, 20), dt.date(2025, 2, 28), dt.date(2025, 3, 1), dt.date(2025, 3, 31),
+    series = C.trailing_month_series(deals, "2024-07-10", "2025-04-05")
+    for day in [SEED_DAY, dt.date(2025, 2, 20), dt.date(2025, 2, 28), dt.date(2025, 3, 1), dt.date(2025, 3, 31),
                 dt.date(2025, 4, 5)]:
         alone = set(as_tuples(R.last_month_sales(deals, day)))
         sliced = set(as_tuples(series.where(F.col("as_of") == day).drop("as_of")))

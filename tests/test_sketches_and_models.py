@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal as D
+
 import math
 
 import pytest
@@ -106,3 +109,21 @@ def test_forecast_has_every_region_and_horizon(spark, deals):
     w = Window.partitionBy("region").orderBy("month")
     assert out.withColumn("gap", F.months_between("month", F.lag("month").over(w))).where(
         F.col("gap") != 1).count() == 0
+
+
+def test_forecast_continues_a_line_and_covers_every_region(spark):
+    from fixtures import deals_of
+    months = [dt.date(2025 + m // 12, m % 12 + 1, 10) for m in range(18)]
+    rows = [(m, "p", "line", D(100 + 10 * m), "s", "c", day, "Closed") for m, day in enumerate(months)]
+    rows.append((99, "p", "later", D(5), "s", "c", dt.date(2027, 1, 1), "Closed"))
+    out = models.monthly_bookings_forecast(deals_of(spark, rows), as_of=dt.date(2026, 6, 30), horizon=2).collect()
+    assert {(r["region"], r["month"]): float(r["forecast_closed"]) for r in out} == {
+        ("line", dt.date(2026, 7, 1)): 280.0, ("line", dt.date(2026, 8, 1)): 290.0,
+        ("later", dt.date(2026, 7, 1)): 0.0, ("later", dt.date(2026, 8, 1)): 0.0}
+
+
+def test_weighted_amount_covers_every_open_deal(spark, sf001, deals):
+    from dealflow.sources.tables import load_table
+    out = {r["region"]: r["open_amount"] for r in models.weighted_open_amount(deals, load_table(spark, sf001, "accounts")).collect()}
+    plain = deals.where("status <> 'Closed'").groupBy("region").agg(F.sum("amount").alias("s")).collect()
+    assert out == {r["region"]: r["s"] for r in plain}

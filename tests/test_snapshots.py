@@ -7,7 +7,7 @@ import os
 from decimal import Decimal as D
 
 import pytest
-from fixtures import deals_of, edge_deals, empty, seed_deals
+from fixtures import SEED_DAY, deals_of, edge_deals, empty, seed_deals, seed_totals
 from pyspark.sql import functions as F
 
 from dealflow.functions.money import format_currency
@@ -57,13 +57,13 @@ def test_snapshot_reads_as_doubles_and_round_trips(spark, scratch):
 def test_snapshot_lags_until_the_next_refresh(spark, scratch):
     deals = seed_deals(spark)
     RF.refresh_snapshots(deals, scratch)
-    more = deals.unionByName(deals_of(spark, [(99, "prod1", "East", D("200000"), "s", "c", dt.date(2025, 2, 28),
-                                                "Closed")]))
-    live = R.last_month_sales(more, dt.date(2025, 2, 28))
-    assert live.agg(F.sum("deal_count")).first()[0] == 13  # 12 seed deals in the window, plus the new one
-    assert RF.read_region_report(spark, scratch).where(F.col("region") == "East").first()["total_amount"] == 200000.0
+    more = deals.unionByName(deals_of(spark, [(99, "Kelda", "Inland", D("200000"), "s", "c", SEED_DAY, "Closed")]))
+    before = R.last_month_sales(deals, SEED_DAY).agg(F.sum("deal_count")).first()[0]
+    assert R.last_month_sales(more, SEED_DAY).agg(F.sum("deal_count")).first()[0] == before + 1
+    cached = lambda: RF.read_region_report(spark, scratch).where(F.col("region") == "Inland").first()["total_amount"]
+    assert cached() == 3468.0
     RF.refresh_snapshots(more, scratch)
-    assert RF.read_region_report(spark, scratch).where(F.col("region") == "East").first()["total_amount"] == 400000.0
+    assert cached() == 203468.0
 
 
 @pytest.mark.parametrize("content", [
@@ -112,17 +112,18 @@ def test_currency_text(spark, value, text):
 
 def test_dashboard_has_four_panels(spark, scratch):
     RF.refresh_snapshots(seed_deals(spark), scratch)
-    panels = dashboard_panels(spark, seed_deals(spark), scratch, dt.date(2025, 2, 28)).collect()
+    panels = dashboard_panels(spark, seed_deals(spark), scratch, SEED_DAY).collect()
     by = {}
     for r in panels:
         by.setdefault(r["panel"], []).append(r)
     assert sorted(by) == ["by_product", "by_region", "last_month", "summary"]
-    assert len(by["by_region"]) == 4 and len(by["by_product"]) == 4 and len(by["last_month"]) == 10
+    assert len(by["by_region"]) == 4 and len(by["by_product"]) == 3
+    assert len(by["last_month"]) == len(seed_totals("product", "region", since=dt.date(2024, 6, 15)))
     summary = by["summary"][0]
     assert (summary["deal_count"], summary["total_amount"], summary["closed_amount"], summary["open_amount"]) == (
-        20, "$1,172,000", "$758,000", "$414,000")
+        11, "$32,909", "$28,351", "$4,559")
     assert summary["avg_deal_size"] is None and summary["region"] is None
-    assert by["by_region"][0]["avg_deal_size"] == "$63,667"
+    assert by["by_region"][0]["avg_deal_size"] == "$4,041"
     assert all(r["open_amount"] is None for r in by["last_month"])
 
 
