@@ -141,14 +141,6 @@ def _describe(batches):
             yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), *(pa.array(x, pa.int64()) for x in sums), pa.array([segment_keys(s)[1] for s in sets], pa.int64())], ["doc_id", "n_shingles", "a", "b", "least"])
 
 
-def _exploded(batches):
-    for batch in batches:
-        codes = [np.frombuffer(b"".join(x), np.int64) for x in batch.column("codes").to_pylist()]
-        if codes:
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(c) for c in codes])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(codes))], ["doc_id", "code"])
-
-
 def _compare(batches):
     """Each document against its centre: both sizes, whether they link, and the shingles in which they differ."""
     last, centre = None, None
@@ -192,9 +184,9 @@ def near_duplicate_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     ``firsts`` has ``doc_id`` and ``least``, the number of keys that any similar document shares with it.
     """
     parts = parts_for(text_bytes(docs))
-    keyed = shared_keys(docs, _keys, parts, WIDTH).groupBy("doc_id").agg(F.collect_list("codes").alias("codes"), F.sum(F.octet_length("codes") / 8).alias("n"))
+    keyed = shared_keys(docs, _keys, parts, WIDTH).groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
     # A set that shares fewer keys with all others than with any similar one has none.
-    keyed = keyed.join(firsts, "doc_id").where("n >= least").select("doc_id", "codes").mapInArrow(_exploded, "doc_id long, code long")
+    keyed = keyed.join(firsts, "doc_id").where("size(codes) >= least").select("doc_id", F.explode("codes").alias("code"))
     centres = keyed.groupBy("code").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last").drop("last")
     pairs = keyed.join(centres, "code").where("doc_id > centre").select("doc_id", "centre").distinct().checkpoint()
 

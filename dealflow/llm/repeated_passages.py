@@ -52,7 +52,7 @@ def _candidates(window: int, parts: int):
     def near_hits(words, hits):
         if not hits or len(words) < window:
             return None
-        hit = np.isin(codes(window_hashes(words, block), parts, WIDTH), np.frombuffer(b"".join(hits), np.int64))
+        hit = np.isin(codes(window_hashes(words, block), parts, WIDTH), np.array(hits))
         before = np.concatenate([[0], np.cumsum(hit)])
         start = np.arange(len(words) - window + 1)
         near = before[start + window - block + 1] > before[start]
@@ -113,8 +113,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     parts = parts_for(text_bytes(docs))
     hits = shared_keys(docs.where("doc_id is not null"), _probes(window), parts, WIDTH)
-    marks = hits.withColumn("copy", F.lit(False)).unionByName(exact_copies(docs.where("doc_id is not null")).select("doc_id", F.lit(None).cast("binary").alias("codes"), F.lit(True).alias("copy")))
-    marks = marks.groupBy("doc_id").agg(F.collect_list("codes").alias("codes"), F.max("copy").alias("copy")).checkpoint()
+    marks = hits.withColumn("copy", F.lit(False)).unionByName(exact_copies(docs.where("doc_id is not null")).select("doc_id", F.lit(None).cast("long").alias("code"), F.lit(True).alias("copy")))
+    marks = marks.groupBy("doc_id").agg(F.collect_list("code").alias("codes"), F.max("copy").alias("copy")).checkpoint()
     marked = id_filter(marks)
     held = passing(docs, marked).join(marks, "doc_id", "left").mapInArrow(_candidates(window, parts), "doc_id long, n_words long, packed binary, windows array<long>")
     held = held.checkpoint()

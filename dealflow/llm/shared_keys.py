@@ -73,12 +73,11 @@ def _open(row: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_keys(docs: DataFrame, keys_of: Keys, parts: int, width: int) -> DataFrame:
-    """``doc_id`` and ``codes`` (packed int64, see :func:`codes`) of keys that two or more documents hold.
+    """``doc_id`` and ``code`` (see :func:`codes`) of keys that two or more documents hold.
 
     ``docs`` has ``doc_id`` and ``text``. ``keys_of`` takes texts and gives for
     each its keys and which of them are anchors; a key counts only if it is an
-    anchor in one document at least, or shared within one task. A document may
-    have several rows. Keys are told apart by ``width`` bytes within a part, so
+    anchor in one document at least, or shared within one task. Keys are told apart by ``width`` bytes within a part, so
     a few codes are shared by chance: callers check what they select with them.
     """
     from dealflow.llm.texts import slices
@@ -118,11 +117,8 @@ def shared_keys(docs: DataFrame, keys_of: Keys, parts: int, width: int) -> DataF
             good &= np.logical_or.reduceat((low[order] & 1).astype(bool), first)
             at = order[np.repeat(good, np.diff(np.append(first, len(key))))]
             who, code = who[at], (part << 8 * width) | (low[at] & -2)
-        order = np.argsort(who, kind="stable")
-        who, code = who[order], code[order]
-        cuts = np.flatnonzero(np.concatenate([[True], who[1:] != who[:-1]])) if len(who) else np.zeros(0, np.int64)
-        return pa.table({"doc_id": pa.array(who[cuts], pa.int64()), "codes": pa.array([x.tobytes() for x in np.split(code, cuts[1:])] if len(who) else [], pa.binary())})
+        return pa.table({"doc_id": pa.array(who, pa.int64()), "code": pa.array(code, pa.int64())})
 
     schema = pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("keys", pa.binary())])
     asked = docs.mapInArrow(ask, "part int, docs binary, counts binary, keys binary")
-    return asked.groupBy("part").applyInArrow(answer, "doc_id long, codes binary")
+    return asked.groupBy("part").applyInArrow(answer, "doc_id long, code long")
