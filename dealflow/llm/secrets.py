@@ -39,7 +39,7 @@ ENCODINGS = {"hex": HEX_DIGITS, "base32": UPPER + "234567", "lower36": "01234567
 #: Chance at which one test rejects a random string.
 REJECT = 0.001
 #: Share of false finds allowed among the added spans.
-FALSE_SHARE = 0.001
+FALSE_SHARE = 0.01
 #: Steps per power of ten in the histogram of chances.
 STEPS = 50
 
