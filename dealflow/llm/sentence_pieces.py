@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cache
+from collections.abc import Iterator
+from functools import cache, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -26,10 +27,14 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealflow.llm.texts import slices
+
 SPACE = "▁"
 RUN = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 #: Runs whose ids a task keeps, and the longest of them.
 KEPT_RUNS, KEPT_LENGTH = 300_000, 48
+#: Pairs of tokens whose compatibility a task keeps.
+KEPT_PAIRS = 1 << 18
 
 Model = dict[str, list]
 
@@ -60,7 +65,7 @@ class PieceTable(dict):
         for i in normal:
             self.automaton.add_word(self.pieces[i], (i, len(self.pieces[i])))
         self.automaton.make_automaton()
-        self.merges, self.fits = cache(self._merges), cache(self._fits)
+        self.merges, self.fits = cache(self._merges), lru_cache(KEPT_PAIRS)(self._fits)
 
     def _merges(self, token: int) -> tuple[list[float], list[str], list[str]] | None:
         """How a piece is merged alone: the scores, and the first and last part before and after each merge. None: it never forms."""
@@ -150,37 +155,47 @@ def table_for(name: str, model: Model) -> PieceTable:
     return _TABLES[name]
 
 
-def _mapped(rows: DataFrame, model_path: str, work, made: pa.DataType, schema: str) -> DataFrame:
+def _mapped(rows: DataFrame, model_path: str, column: str, work, made: pa.Schema, schema: str) -> DataFrame:
+    """``doc_id`` and what ``work`` makes of each value of a column, a few values at a time."""
     model, name = read_model(model_path), f"{model_path}:{os.path.getmtime(model_path)}"
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = table_for(name, model)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([work(table, v.as_py()) for v in batch.column(1)], made)], ["doc_id", "value"])
+            for start, values in slices(batch, column):
+                done = zip(*(work(table, v) for v in values))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(values)), *map(pa.array, done, made.types)], schema=made.insert(0, pa.field("doc_id", pa.int64())))
+
+    return rows.select(F.col("doc_id").cast("long").alias("doc_id"), column).mapInArrow(run, f"doc_id long, {schema}")
+
 
-    return rows.mapInArrow(run, schema)
+IDS, TEXT = pa.field("ids", pa.binary()), pa.field("text", pa.string())
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and ``ids``: the whole text's ids, packed as little-endian unsigned 32-bit integers."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return _mapped(docs, model_path, lambda t, text: t.encode(text or ""), pa.binary(), "doc_id long, value binary").toDF("doc_id", "ids")
+    return _mapped(docs, model_path, "text", lambda t, text: (t.encode(text.decode()),), pa.schema([IDS]), "ids binary")
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and the decoded ``text`` of packed ids (null: no ids)."""
-    def both(table, ids):
-        return {"ids": ids, "text": table.decode(ids or b"")}
+    return _mapped(encoded, model_path, "ids", lambda t, ids: (ids, t.decode(ids)), pa.schema([IDS, TEXT]), "ids binary, text string")
+
+
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """``doc_id``, the ``ids`` of each text and the ``text`` decoded from them, in one pass with one table in memory."""
+    def both(table: PieceTable, text: bytes) -> tuple[bytes, str]:
+        ids = table.encode(text.decode())
+        return ids, table.decode(ids)
 
-    made = pa.struct([("ids", pa.binary()), ("text", pa.string())])
-    return _mapped(encoded.select("doc_id", "ids"), model_path, both, made, "doc_id long, value struct<ids:binary,text:string>").select("doc_id", "value.*")
+    return _mapped(docs, model_path, "text", both, pa.schema([IDS, TEXT]), "ids binary, text string")
 
 
 def token_digests(docs: DataFrame, model_path: str) -> DataFrame:
     """Per document the number of ids and digests of the ids and of the text decoded from them."""
-    done = decode_documents(encode_documents(docs, model_path), model_path)
-    return done.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    return round_trip(docs, model_path).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
