@@ -6,7 +6,7 @@ Store layout (a folder in shared storage)::
     runs/<run_id>/quarantine  every row of each rejected batch, raw, with its failing rules
     runs/<run_id>/ledger      batch_id and verdict of every batch the run decided
     runs/<run_id>/state       (incremental refresh) mergeable partial sums per report group
-    commits/                  one record per committed run: run_id, seq
+    commits/                  one record per committed run: run_id, seq, whether it refreshed the snapshots
 
 A run writes everything below its own folder and commits by appending its
 record to ``commits`` last. Readers only trust committed runs, so a run
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from dealflow.functions import measures as M
-from dealflow.operators.inserts import DEAL_COLUMNS, RAW_VALUES, ruled_rows
+from dealflow.operators.inserts import DEAL_COLUMNS, RAW_VALUES, latest_by_sale_id, ruled_rows
 from dealflow.functions.rules import coerced_columns
 from dealflow.schemas import MONEY_SUM
 from dealflow.sources.snapshots import publish_snapshots
@@ -40,19 +40,16 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def commits(spark: SparkSession, store: str, before_seq: int | None = None) -> DataFrame | None:
-    """The commit log as a DataFrame of (run_id, seq), optionally only runs before ``before_seq``."""
+def commits(spark: SparkSession, store: str) -> DataFrame | None:
+    """The commit log as a DataFrame of (run_id, seq, refreshed)."""
     log = _read_or_none(spark, f"{store}/{COMMITS}")
-    if log is None:
-        return None
-    log = log.select("run_id", "seq").distinct()
-    return log if before_seq is None else log.where(F.col("seq") < before_seq)
+    return None if log is None else log.select("run_id", "seq", "refreshed").distinct()
 
 
-def latest_run(spark: SparkSession, store: str, before_seq: int | None = None) -> tuple[str, int] | None:
-    """(run_id, seq) of the newest committed run (before ``before_seq``), or None."""
-    log = commits(spark, store, before_seq)
-    row = None if log is None else log.orderBy(F.desc("seq")).first()
+def latest_run(spark: SparkSession, store: str, refreshed: bool = False) -> tuple[str, int] | None:
+    """(run_id, seq) of the newest committed run, or of the newest that refreshed the snapshots, or None."""
+    log = commits(spark, store)
+    row = None if log is None else log.where(F.col("refreshed") | F.lit(not refreshed)).orderBy(F.desc("seq")).first()
     return None if row is None else (row["run_id"], row["seq"])
 
 
@@ -62,19 +59,19 @@ def committed_runs(spark: SparkSession, store: str) -> list[tuple[str, int]]:
     return [] if log is None else [(r["run_id"], r["seq"]) for r in log.orderBy("seq").collect()]
 
 
-def runs_part(spark: SparkSession, store: str, part: str, before_seq: int | None = None) -> DataFrame | None:
-    """One part (rows, ledger, quarantine) of every committed run, read as one dataset.
+def runs_part(spark: SparkSession, store: str, part: str, after_seq: int = 0) -> DataFrame | None:
+    """One part (rows, ledger, quarantine) of every run committed after ``after_seq``, read as one dataset.
 
     All runs' folders are read through one glob and kept by a semi-join with
     the commit log, so neither the list of runs nor their paths ever pass
     through the Spark driver, and folders of unfinished runs are ignored.
     """
-    log = commits(spark, store, before_seq)
+    log = commits(spark, store)
     data = _read_or_none(spark, f"{store}/runs/*/{part}")
     if log is None or data is None:
         return None
     run = F.regexp_extract(F.col("_metadata.file_path"), f"/runs/([^/]+)/{part}/", 1)
-    committed = log.select(F.col("run_id").alias("_run"))
+    committed = log.where(F.col("seq") > after_seq).select(F.col("run_id").alias("_run"))
     return data.withColumn("_run", run).join(committed, on="_run", how="left_semi").drop("_run")
 
 
@@ -89,10 +86,9 @@ def current_deals(spark: SparkSession, deals: DataFrame, store: str) -> DataFram
     return deals if rows is None else deals.select(*DEAL_COLUMNS).unionByName(rows.select(*DEAL_COLUMNS))
 
 
-def pending_batches(spark: SparkSession, inserts: DataFrame, store: str, before_seq: int | None,
-                    max_batches: int | None) -> DataFrame:
-    """Insert rows of batches that no committed run (before ``before_seq``) has decided."""
-    ledger = runs_part(spark, store, "ledger", before_seq)
+def pending_batches(spark: SparkSession, inserts: DataFrame, store: str, max_batches: int | None) -> DataFrame:
+    """Insert rows of batches that no committed run has decided."""
+    ledger = runs_part(spark, store, "ledger")
     new = inserts if ledger is None else inserts.join(ledger.select("batch_id"), on="batch_id", how="left_anti")
     if max_batches is not None:
         first = (new.groupBy("batch_id").agg(F.min("loaded_at").alias("t"))
@@ -125,9 +121,9 @@ def next_seq(latest: tuple[str, int] | None) -> int:
     return latest[1] + 1 if latest else 1
 
 
-def commit_run(spark: SparkSession, store: str, run_id: str, seq: int) -> None:
-    """Record the run as committed; a replayed run writes the same record again, which readers de-duplicate."""
-    spark.createDataFrame([(run_id, seq)], "run_id string, seq bigint").write.mode("append").parquet(
+def commit_run(spark: SparkSession, store: str, run_id: str, seq: int, refreshed: bool = False) -> None:
+    """Record the run as committed."""
+    spark.createDataFrame([(run_id, seq, refreshed)], "run_id string, seq bigint, refreshed boolean").write.mode("append").parquet(
         f"{store}/{COMMITS}")
 
 
@@ -141,11 +137,22 @@ def load_insert_batches(spark: SparkSession, inserts: DataFrame, store: str,
     latest = latest_run(spark, store)
     run_id = uuid.uuid4().hex
     run_dir = f"{store}/runs/{run_id}"
-    rows = decide_batches(spark, pending_batches(spark, inserts, store, None, max_batches), run_dir)
+    rows = decide_batches(spark, pending_batches(spark, inserts, store, max_batches), run_dir)
     commit_run(spark, store, run_id, next_seq(latest))
     return rows.select("batch_id", "row_no", *DEAL_COLUMNS)
 
 
+def merge_deals(spark: SparkSession, inserts: DataFrame, store: str) -> DataFrame:
+    """Load new batches and write the keyed deals table anew: per sale_id the latest load, with its versions.
+
+    Batches load once, so merging the same inserts again leaves the table as it is.
+    """
+    load_insert_batches(spark, inserts, store)
+    path = f"{store}/keyed/{uuid.uuid4().hex}"
+    latest_by_sale_id(loaded_rows(spark, store)).drop("row_no").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---- incremental snapshot refresh -------------------------------------------------
 
 def _partials(rows: DataFrame) -> DataFrame:
@@ -189,15 +196,17 @@ def incremental_refresh(spark: SparkSession, deals: DataFrame, inserts: DataFram
     latest = latest_run(spark, store)
     run_id = uuid.uuid4().hex
     run_dir = f"{store}/runs/{run_id}"
-    rows = decide_batches(spark, pending_batches(spark, inserts, store, None, max_batches), run_dir)
-    previous = f"{store}/runs/{latest[0]}/state" if latest else None
-    base = spark.read.parquet(previous) if previous else _partials(deals)
-    _merge(base.unionByName(_partials(rows))).write.mode("overwrite").parquet(f"{run_dir}/state")
+    rows = decide_batches(spark, pending_batches(spark, inserts, store, max_batches), run_dir)
+    refreshed = latest_run(spark, store, refreshed=True)
+    sums = spark.read.parquet(f"{store}/runs/{refreshed[0]}/state") if refreshed else _partials(deals)
+    if latest != refreshed:  # plain loads came between
+        sums = sums.unionByName(_partials(runs_part(spark, store, "rows", refreshed[1] if refreshed else 0)))
+    _merge(sums.unionByName(_partials(rows))).write.mode("overwrite").parquet(f"{run_dir}/state")
     state = spark.read.parquet(f"{run_dir}/state")
     groups = {r["dim"]: r["n"] for r in state.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).collect()}
     publish_snapshots({
         "by_region": (report_from_state(state, "region"), ["region"], groups.get("region", 0)),
         "by_product": (report_from_state(state, "product"), ["product"], groups.get("product", 0)),
     }, store)
-    commit_run(spark, store, run_id, next_seq(latest))
+    commit_run(spark, store, run_id, next_seq(latest), refreshed=True)
     return report_from_state(state, "region")

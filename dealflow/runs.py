@@ -203,7 +203,10 @@ def distinct_deals(spark, root):
 
 
 def conform_tables(spark, root):
-    return Q.conform_report(_stored(spark, root))
+    """The violation report, written and read back; ``quality.conform_tables`` also fails on violations."""
+    path = new_run_dir(spark, "violations")
+    Q.conform_report(_stored(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def column_profile(spark, root):
@@ -304,7 +307,8 @@ def rerun_batches(spark, root):
 
 
 def upsert_deals_by_sale_id(spark, root):
-    return I.upsert_by_sale_id(_t(spark, root, "deal_inserts"))
+    from dealflow.plans.loads import merge_deals
+    return merge_deals(spark, _t(spark, root, "deal_inserts"), new_run_dir(spark, "deal_store"))
 
 
 def region_totals_as_known_at(spark, root):
@@ -331,7 +335,7 @@ def bookmarked_incremental_refresh(spark, root):
 
 # ---- streams ------------------------------------------------------------------
 
-WATERMARK_LATENESS_DAYS = 30  # default lateness of the watermarked daily totals
+LATENESS_DAYS = 30  # how long after its deal date a row may be loaded to count in the watermarked totals
 
 
 def _stream_source(root: str, name: str) -> str:
@@ -339,45 +343,38 @@ def _stream_source(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def _fold_stream(spark, root, folds):
-    from dealflow.streaming.inserts import insert_stream, run_epoch_fold
+def _batch_sums(spark, root, lateness_days=None):
+    from dealflow.streaming.inserts import accepted_sums, insert_stream, run_batch_sums
     store = new_run_dir(spark, "insert_stream")
-    run_epoch_fold(insert_stream(spark, _stream_source(root, "deal_inserts")), store, folds).awaitTermination()
-    return store
+    run_batch_sums(insert_stream(spark, _stream_source(root, "deal_inserts")), store, lateness_days).awaitTermination()
+    return accepted_sums(spark, store)
 
 
 def stream_load_insert_batches(spark, root):
-    from dealflow.operators.inserts import DEAL_COLUMNS
-    from dealflow.plans.loads import loaded_rows
-    from dealflow.streaming.inserts import fold_clock
-    store = _fold_stream(spark, root, {"clock": fold_clock})
-    rows = loaded_rows(spark, store)
-    return rows.select("batch_id", "row_no", *DEAL_COLUMNS)
+    """Accepted rows of the streamed inserts, and beside them the rejected ones, as tables."""
+    rows, store = stream_dedup_inserts(spark, root), new_run_dir(spark, "deal_store")
+    I.rejected_rows(rows).write.parquet(f"{store}/quarantine")
+    I.accepted_rows(rows).write.parquet(f"{store}/rows")
+    return spark.read.parquet(f"{store}/rows")
 
 
 def stream_region_totals(spark, root):
-    from dealflow.streaming import inserts as S
-    store = _fold_stream(spark, root, {"region_totals": S.fold_region_totals})
-    return S.region_report(S.latest_state(spark, store, "region_totals"))
+    from dealflow.streaming.inserts import region_report
+    return region_report(_batch_sums(spark, root))
 
 
 def stream_daily_region_totals(spark, root):
-    from dealflow.streaming import inserts as S
-    store = _fold_stream(spark, root, {"daily_region_totals": S.fold_daily_region_totals})
-    return S.latest_state(spark, store, "daily_region_totals")
+    from dealflow.streaming.inserts import daily_report
+    return daily_report(_batch_sums(spark, root))
 
 
 def stream_watermarked_daily_totals(spark, root):
-    from dealflow.streaming import inserts as S
-    store = _fold_stream(spark, root, {"watermarked_daily_totals": S.watermarked_daily_fold(WATERMARK_LATENESS_DAYS),
-                                       "clock": S.fold_clock})
-    return S.latest_state(spark, store, "watermarked_daily_totals")
+    from dealflow.streaming.inserts import daily_report
+    return daily_report(_batch_sums(spark, root, LATENESS_DAYS))
 
 
 def stream_upsert_deals(spark, root):
-    from dealflow.streaming import inserts as S
-    store = _fold_stream(spark, root, {"upsert": S.fold_upsert})
-    return S.latest_state(spark, store, "upsert").drop("row_no")
+    return I.upsert_by_sale_id(stream_dedup_inserts(spark, root))
 
 
 def stream_dedup_inserts(spark, root):

@@ -1,15 +1,15 @@
 """Report snapshots: a stored copy of a report that readers serve without recomputing.
 
 A snapshot is one JSON array of records with lower-case keys, in report
-order, nulls written as ``null`` and money written as exact decimals. The
-array is assembled on the executors (``collect_list`` + ``array_sort``), never
-on the Spark driver. Reports are aggregates whose size is bounded by the
-number of groups; ``MAX_ARRAY_RECORDS`` guards that bound, and a report
-beyond it is written as JSON Lines, which Spark splits across tasks.
+order, nulls written as ``null`` and money written as exact decimals. Each
+record is a line of its own, so the array is sorted, written and read in
+parallel, whatever its size: its text runs through the part files in the order
+of their names.
 
 Reading is strict: a fixed schema, a failure on missing, truncated or
-unparsable files, and a failure on any record key that is not exactly a
-schema field (``REGION`` is an error, not a null ``region``).
+unparsable records, and a failure on any record key that is not exactly a
+schema field (``REGION`` is an error, not a null ``region``). Whether all
+records are there is checked when snapshots are published.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from dealflow.schemas import REPORTS, as_floating
 
-MAX_ARRAY_RECORDS = 1_000_000
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -30,19 +29,17 @@ def report_order(total: str, keys: list[str]) -> list[Column]:
     return [F.desc_nulls_last(total)] + [F.asc_nulls_first(k) for k in keys]
 
 
-def json_records(df: DataFrame, keys: list[str], total: str = "total_amount") -> DataFrame:
-    """One row holding the whole report as a JSON array string, in report order."""
-    record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS)
-    sort_key = F.struct(
-        F.col(total).isNull().alias("t_null"),
-        (-F.col(total)).alias("t_neg"),
-        *[F.struct(F.col(k).isNotNull().alias("present"), F.col(k).alias("v")).alias(f"k{i}")
-          for i, k in enumerate(keys)],
-        record.alias("rec"),
-    )
-    ordered = F.array_sort(F.collect_list(sort_key))
-    text = F.concat(F.lit("["), F.array_join(F.transform(ordered, lambda s: s["rec"]), ","), F.lit("]"))
-    return df.agg(text.alias("value"))
+def json_lines(df: DataFrame, keys: list[str], total: str = "total_amount") -> DataFrame:
+    """The report as the lines of one JSON array, in report order."""
+    place = F.struct(F.col(total).isNull(), -F.col(total),
+                     *[F.struct(F.col(k).isNotNull(), F.col(k)) for k in keys])
+    records = df.select(place.alias("place"), F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("record"))
+    ends = records.agg(F.min_by("record", "place").alias("first"), F.max_by("record", "place").alias("last")).first()
+    if ends["first"] is None:
+        return records.agg(F.lit("[]").alias("value"))
+    opening = F.when(F.col("record") == ends["first"], "[").otherwise(",")
+    closing = F.when(F.col("record") == ends["last"], "]").otherwise("")
+    return records.orderBy("place").select(F.concat(opening, "record", closing).alias("value"))
 
 
 def from_json_records(text: DataFrame, schema: T.StructType, column: str = "value") -> DataFrame:
@@ -60,45 +57,21 @@ def from_json_records(text: DataFrame, schema: T.StructType, column: str = "valu
     return text.select(F.inline(checked))
 
 
-def write_snapshot(df: DataFrame, path: str, keys: list[str], *, total: str = "total_amount",
-                   as_array: bool = True, expected_records: int | None = None) -> bool:
-    """Replace the snapshot at ``path`` with the report ``df``; return whether it is one array.
+def write_snapshot(df: DataFrame, path: str, keys: list[str], *, total: str = "total_amount") -> None:
+    """Replace the snapshot at ``path`` with the report ``df``, whose ``keys`` tell its records apart."""
+    json_lines(df, keys, total).write.mode("overwrite").text(path)
 
-    ``expected_records`` (when known) is checked against ``MAX_ARRAY_RECORDS``
-    before the report is packed into a single array value.
-    """
-    if as_array and expected_records is not None and expected_records > MAX_ARRAY_RECORDS:
-        as_array = False
-    if as_array:
-        json_records(df, keys, total).write.mode("overwrite").text(path)
-    else:
-        (df.orderBy(*report_order(total, keys)).write.mode("overwrite")
-         .options(**JSON_OPTIONS).json(path))
-    return as_array
-
-
-def read_snapshot(spark: SparkSession, path: str, report: str, *, as_array: bool = True,
-                  exact: bool = False) -> DataFrame:
+
+def read_snapshot(spark: SparkSession, path: str, report: str, *, exact: bool = False) -> DataFrame:
     """The records of a stored report, in report order.
 
     Money and averages come back as doubles (the nearest double to the
     stored decimal), or as the exact decimals with ``exact=True``.
     """
     schema = REPORTS[report] if exact else as_floating(REPORTS[report])
-    key = schema.fields[0].name
-    if as_array:
-        # One file holding one array already in report order, decoded by one task:
-        # the rows come back in that order without another sort.
-        text = spark.read.option("wholetext", True).text(path)
-        return from_json_records(text, schema)
-    text = spark.read.text(path)
-    rows = from_json_records(text.select(F.concat(F.lit("["), F.col("value"), F.lit("]")).alias("value")), schema)
-    return rows.orderBy(*report_order("total_amount", [key]))
-
-
-def count_records(spark: SparkSession, path: str, report: str, *, as_array: bool = True) -> int:
-    """Number of records in a stored snapshot, read back after a write."""
-    return read_snapshot(spark, path, report, as_array=as_array, exact=True).count()
+    line = F.concat(F.lit("["), F.regexp_replace("value", r"^[\[,]|\]$", ""), F.lit("]"))
+    rows = from_json_records(spark.read.text(path).select(line.alias("value")), schema)
+    return rows.orderBy(*report_order("total_amount", [schema.fields[0].name]))
 
 
 # ---- publishing a consistent set of snapshots ------------------------------------
@@ -107,34 +80,24 @@ PUBLISH_LOG = "_published"
 VERSIONS = "versions"
 
 
-PUBLISH_LOG_SCHEMA = "version string, seq bigint, forms map<string,string>, published_at timestamp"
+PUBLISH_LOG_SCHEMA = "version string, seq bigint, published_at timestamp"
 
 
 def _published_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(PUBLISH_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/{PUBLISH_LOG}")
 
 
-def _latest(spark: SparkSession, root: str):
-    newest = F.struct("seq", "published_at")
-    latest = _published_log(spark, root).agg(
-        F.max_by("version", newest).alias("version"), F.max_by("forms", newest).alias("forms")).first()
-    if latest is not None and latest["version"] is None:
-        latest = None
-    if latest is None:
-        raise FileNotFoundError(f"no snapshots have been published below {root}")
-    return latest
-
-
 def published_version(spark: SparkSession, root: str) -> str:
     """Folder of the latest published set of snapshots below ``root``; fails if none was published."""
-    return f"{root.rstrip('/')}/{VERSIONS}/{_latest(spark, root)['version']}"
+    version = _published_log(spark, root).agg(F.max_by("version", F.struct("seq", "published_at"))).first()[0]
+    if version is None:
+        raise FileNotFoundError(f"no snapshots have been published below {root}")
+    return f"{root.rstrip('/')}/{VERSIONS}/{version}"
 
 
 def read_published(spark: SparkSession, root: str, name: str, report: str, *, exact: bool = False) -> DataFrame:
     """The records of the currently published snapshot ``name`` (a region or product report)."""
-    latest = _latest(spark, root)
-    path = f"{root.rstrip('/')}/{VERSIONS}/{latest['version']}/{name}"
-    return read_snapshot(spark, path, report, as_array=latest["forms"][name] == "array", exact=exact)
+    return read_snapshot(spark, f"{published_version(spark, root)}/{name}", report, exact=exact)
 
 
 def publish_snapshots(reports: dict, root: str) -> dict[str, int]:
@@ -152,19 +115,18 @@ def publish_snapshots(reports: dict, root: str) -> dict[str, int]:
     spark = next(iter(reports.values()))[0].sparkSession
     root = root.rstrip("/")
     version = f"v-{uuid.uuid4().hex}"
-    counts, forms = {}, {}
+    counts = {}
     for name, (df, keys, expected) in reports.items():
         path = f"{root}/{VERSIONS}/{version}/{name}"
-        as_array = write_snapshot(df, path, keys, expected_records=expected)
-        forms[name] = "array" if as_array else "lines"
-        counts[name] = read_snapshot(spark, path, _report_of(name), as_array=as_array, exact=True).count()
+        write_snapshot(df, path, keys)
+        counts[name] = read_snapshot(spark, path, _report_of(name), exact=True).count()
         if expected is not None and counts[name] != expected:
             raise RuntimeError(f"snapshot {name} holds {counts[name]} records, {expected} were written")
     try:
         previous = _published_log(spark, root).agg(F.max("seq")).first()[0] or 0
     except AnalysisException:
         previous = 0  # nothing published yet
-    (spark.createDataFrame([(version, previous + 1, forms)], "version string, seq bigint, forms map<string,string>")
+    (spark.createDataFrame([(version, previous + 1)], "version string, seq bigint")
      .withColumn("published_at", F.current_timestamp())
      .write.mode("append").parquet(f"{root}/{PUBLISH_LOG}"))
     return counts

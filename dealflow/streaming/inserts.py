@@ -1,41 +1,33 @@
-"""Streaming loads of raw insert batches, exactly once, with state that survives restarts.
-
-Two mechanisms are used, each where it fits:
-
-* ``dedup_stream`` is plain Structured Streaming: ``dropDuplicates`` keeps
-  the seen (batch_id, row_no) keys in the checkpointed state store and the
-  file sink commits each micro-batch exactly once.
-
-* Accepting or rejecting a batch needs all of its rows together, which a
-  streaming aggregate cannot express. ``EpochFold`` runs each micro-batch
-  through ``foreachBatch`` into the same committed store as the batch load
-  (``dealflow.plans.loads``): a micro-batch is one run whose id is derived
-  from the epoch id, so a replayed epoch rewrites the same folder and its
-  commit record is idempotent. Batches already decided by an earlier epoch
-  are skipped through the ledger, so redeliveries add nothing. After the
-  load, each registered fold merges the new accepted rows into its
-  previous state (partial sums, a keyed table), so totals never rescan
-  old rows and never count a row twice.
-
-A delivery (file) carries whole insert batches; a batch's rows are decided
-together in the micro-batch that brings them.
+"""Streaming forms of the insert loads, independent of how arrivals are split into micro-batches.
+
+A batch loads whole or not at all, but its rows may arrive in any order, over
+several files and with stops between. So a stream never decides a batch. Its
+checkpointed state passes each (batch_id, row_no) once, and either
+
+* the rows themselves are appended to a table (``dedup_stream``), or
+* running sums are kept per batch, deal date and region, together with the
+  number of rows that break a rule (``run_batch_sums``); a micro-batch appends
+  only the sums that it changed.
+
+Readers apply the verdict to what has arrived: a batch with a bad row adds
+nothing, also when that row comes last. A micro-batch's work depends on its
+new rows, not on how many came before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealflow.functions import measures as M
 from dealflow.functions.dates import utc_date
-from dealflow.operators.inserts import DEAL_COLUMNS, latest_by_sale_id
-from dealflow.plans.loads import commit_run, decide_batches, latest_run, pending_batches
+from dealflow.functions.rules import coerced_columns, failing_rules
 from dealflow.schemas import DEAL_INSERTS, MONEY_SUM
 
-Fold = Callable[[dict, DataFrame], DataFrame]
+ROW_KEY = ["batch_id", "row_no"]
+SUM_KEY = ["batch_id", "sale_date", "region", "on_time"]
+SUMS = ["amounts", "amount_count", "deal_count", "closed_amount", "open_amount", "bad_rows"]
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -55,118 +47,64 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def dedup_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each (batch_id, row_no) through once, across micro-batches and restarts."""
     use_rocksdb_state(stream.sparkSession)
-    writer = (stream.dropDuplicates(["batch_id", "row_no"]).writeStream.format("parquet")
+    writer = (stream.dropDuplicates(ROW_KEY).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start(out)
 
 
-# ---- folds: state merged from the accepted rows of each epoch ---------------------
+def run_batch_sums(stream: DataFrame, store: str, lateness_days: int | None = None,
+                   available_now: bool = True) -> StreamingQuery:
+    """Keep sums per batch, deal date and region current below ``store``.
 
-def fold_region_totals(prev: dict, rows: DataFrame) -> DataFrame:
-    new = rows.groupBy("region").agg(
-        F.sum("amount").cast(MONEY_SUM).alias("s"), F.count("amount").alias("n"),
+    With ``lateness_days``, rows dated more than that many days before the day
+    they were loaded are marked as not ``on_time``.
+    """
+    use_rocksdb_state(stream.sparkSession)
+    on_time = F.lit(True) if lateness_days is None else F.coalesce(
+        F.col("sale_date") >= F.date_sub(utc_date("loaded_at"), lateness_days), F.lit(True))
+    rows = stream.dropDuplicates(ROW_KEY).select(
+        "batch_id", "loaded_at", (F.size(failing_rules()) > 0).alias("bad"), *coerced_columns())
+    sums = rows.withColumn("on_time", on_time).groupBy(*SUM_KEY).agg(
+        F.sum("amount").cast(MONEY_SUM).alias("amounts"), F.count("amount").alias("amount_count"),
         F.count(F.lit(1)).alias("deal_count"),
         F.sum(M.amount_when(M.is_closed())).cast(MONEY_SUM).alias("closed_amount"),
-        F.sum(M.amount_when(M.is_open())).cast(MONEY_SUM).alias("open_amount"))
-    both = new if prev.get("region_totals") is None else prev["region_totals"].unionByName(new)
-    return both.groupBy("region").agg(
-        F.sum("s").cast(MONEY_SUM).alias("s"), F.sum("n").alias("n"), F.sum("deal_count").alias("deal_count"),
-        F.sum("closed_amount").cast(MONEY_SUM).alias("closed_amount"),
-        F.sum("open_amount").cast(MONEY_SUM).alias("open_amount"))
-
-
-def _daily(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("sale_date").isNotNull()).groupBy("sale_date", "region").agg(
-        F.count(F.lit(1)).alias("deal_count"), F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
-        F.sum(M.amount_when(M.is_closed())).cast(MONEY_SUM).alias("closed_amount"))
-
-
-def _merge_daily(prev: DataFrame | None, new: DataFrame) -> DataFrame:
-    both = new if prev is None else prev.unionByName(new)
-    return both.groupBy("sale_date", "region").agg(
-        F.sum("deal_count").alias("deal_count"), F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"),
-        F.sum("closed_amount").cast(MONEY_SUM).alias("closed_amount"))
+        F.sum(M.amount_when(M.is_open())).cast(MONEY_SUM).alias("open_amount"),
+        F.count_if("bad").alias("bad_rows"))
 
+    def append(changed: DataFrame, epoch: int) -> None:
+        # A replayed micro-batch appends the same sums under the same epoch; readers take one of them.
+        changed.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(f"{store}/sums")
 
-def fold_daily_region_totals(prev: dict, rows: DataFrame) -> DataFrame:
-    """Late and back-dated rows update their own day; nothing is dropped."""
-    return _merge_daily(prev.get("daily_region_totals"), _daily(rows))
-
-
-def fold_clock(prev: dict, rows: DataFrame) -> DataFrame:
-    """The latest arrival time seen so far (event-time progress of the stream)."""
-    new = rows.agg(F.max("loaded_at").alias("max_loaded_at"))
-    both = new if prev.get("clock") is None else prev["clock"].unionByName(new)
-    return both.agg(F.max("max_loaded_at").alias("max_loaded_at"))
-
-
-def watermarked_daily_fold(lateness_days: int) -> Fold:
-    """Daily totals that drop rows dated before (latest arrival so far - lateness).
-
-    The watermark comes from the arrivals of earlier epochs, as Spark's own
-    watermark does, so the outcome depends only on the order of epochs.
-    """
-    def fold(prev: dict, rows: DataFrame) -> DataFrame:
-        clock = prev.get("clock")
-        kept = rows
-        if clock is not None:
-            limit = clock.select(F.date_sub(utc_date("max_loaded_at"), lateness_days).alias("limit"))
-            kept = rows.join(limit, how="left").where(
-                F.col("limit").isNull() | (F.col("sale_date") >= F.col("limit"))).drop("limit")
-        return _merge_daily(prev.get("watermarked_daily_totals"), _daily(kept))
-    return fold
-
-
-def fold_upsert(prev: dict, rows: DataFrame) -> DataFrame:
-    """Merge accepted rows into the keyed table; an older version never replaces a newer one."""
-    new = rows.select(*DEAL_COLUMNS, "batch_id", "loaded_at", "row_no", F.lit(1).cast("bigint").alias("versions"))
-    both = new if prev.get("upsert") is None else prev["upsert"].unionByName(new)
-    return latest_by_sale_id(both, versions_in="versions")
-
-
-class EpochFold:
-    """``foreachBatch`` handler: load each epoch's new batches once and fold them into states."""
-
-    def __init__(self, store: str, folds: dict[str, Fold]):
-        self.store = store.rstrip("/")
-        self.folds = folds
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        seq = epoch_id + 1
-        run_id = f"epoch-{epoch_id:012d}"
-        run_dir = f"{self.store}/runs/{run_id}"
-        rows = decide_batches(spark, pending_batches(spark, batch, self.store, seq, None), run_dir)
-        before = latest_run(spark, self.store, before_seq=seq)
-        prev = {name: _state_of(spark, self.store, name, before) for name in self.folds}
-        if "clock" not in self.folds:
-            prev["clock"] = None
-        for name, fold in self.folds.items():
-            fold(prev, rows).write.mode("overwrite").parquet(f"{run_dir}/state_{name}")
-        commit_run(spark, self.store, run_id, seq)
-
-
-def _state_of(spark: SparkSession, store: str, name: str, run: tuple[str, int] | None) -> DataFrame | None:
-    return None if run is None else spark.read.parquet(f"{store}/runs/{run[0]}/state_{name}")
-
-
-def latest_state(spark: SparkSession, store: str, name: str) -> DataFrame | None:
-    """The state ``name`` as of the newest committed epoch."""
-    return _state_of(spark, store, name, latest_run(spark, store))
-
-
-def run_epoch_fold(stream: DataFrame, store: str, folds: dict[str, Fold], available_now: bool = True) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(EpochFold(store, folds))
-              .option("checkpointLocation", f"{store.rstrip('/')}/_checkpoint"))
+    writer = (sums.writeStream.outputMode("update").foreachBatch(append)
+              .option("checkpointLocation", f"{store}/_checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def region_report(state: DataFrame) -> DataFrame:
-    return state.select(
-        "region", F.col("s").alias("total_amount"), "deal_count",
-        M.average_of(F.col("s"), F.col("n")).alias("avg_deal_size"), "closed_amount", "open_amount"
+def accepted_sums(spark: SparkSession, store: str) -> DataFrame:
+    """The newest sums of every batch that has no bad row among those that arrived."""
+    newest = (spark.read.parquet(f"{store}/sums").groupBy(*SUM_KEY)
+              .agg(F.max_by(F.struct(*SUMS), "epoch").alias("v")).select(*SUM_KEY, "v.*"))
+    accepted = newest.groupBy("batch_id").agg(F.sum("bad_rows").alias("bad")).where("bad = 0").select("batch_id")
+    return newest.join(accepted, on="batch_id")
+
+
+def region_report(sums: DataFrame) -> DataFrame:
+    """The region report from the sums of accepted batches."""
+    total = {c: F.sum(c) for c in SUMS}
+    return sums.groupBy("region").agg(
+        total["amounts"].cast(MONEY_SUM).alias("total_amount"), total["deal_count"].alias("deal_count"),
+        M.average_of(total["amounts"].cast(MONEY_SUM), total["amount_count"]).alias("avg_deal_size"),
+        total["closed_amount"].cast(MONEY_SUM).alias("closed_amount"),
+        total["open_amount"].cast(MONEY_SUM).alias("open_amount"),
     ).orderBy(F.desc_nulls_last("total_amount"), F.asc_nulls_first("region"))
+
+
+def daily_report(sums: DataFrame) -> DataFrame:
+    """Totals per deal date and region of the rows that were on time; rows without a date are left out."""
+    return sums.where(F.col("sale_date").isNotNull() & F.col("on_time")).groupBy("sale_date", "region").agg(
+        F.sum("deal_count").alias("deal_count"), F.sum("amounts").cast(MONEY_SUM).alias("total_amount"),
+        F.sum("closed_amount").cast(MONEY_SUM).alias("closed_amount"))

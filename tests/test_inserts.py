@@ -179,6 +179,25 @@ def test_incremental_runs_in_chunks_equal_one_run(spark, scratch, sf001):
     assert same_rows(exact, whole)
 
 
+def test_loads_and_refreshes_share_a_store_and_reach_the_live_report(spark, scratch):
+    deals, inserts = seed_deals(spark), sample_inserts(spark)
+    day = dt.date(2000, 1, 1)
+    L.load_insert_batches(spark, inserts, scratch, max_batches=1)
+    L.incremental_refresh(spark, deals, inserts, scratch, max_batches=1)
+    L.load_insert_batches(spark, inserts, scratch)
+    report = L.incremental_refresh(spark, deals, inserts, scratch)
+    everything = deals.unionByName(I.accepted_rows(inserts).select(*I.DEAL_COLUMNS))
+    assert same_rows(report, R.region_totals(everything))
+    assert same_rows(R.last_month_sales(L.current_deals(spark, deals, scratch), day), R.last_month_sales(everything, day))
+
+
+def test_merging_again_changes_nothing(spark, scratch):
+    inserts = sample_inserts(spark)
+    first = L.merge_deals(spark, inserts, scratch)
+    assert same_rows(first, I.upsert_by_sale_id(inserts))
+    assert same_rows(L.merge_deals(spark, inserts, scratch), first)
+
+
 def test_as_known_at_law(spark, sf001):
     from dealflow.sources.tables import load_deals, load_table
     deals, inserts = load_deals(spark, sf001), load_table(spark, sf001, "deal_inserts")

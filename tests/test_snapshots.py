@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from decimal import Decimal as D
 
@@ -14,7 +15,7 @@ from dealflow.functions.money import format_currency
 from dealflow.operators import reports as R
 from dealflow.plans import refresh as RF
 from dealflow.plans.dashboard import dashboard_panels
-from dealflow.sources.snapshots import read_snapshot
+from dealflow.sources.snapshots import read_snapshot, write_snapshot
 
 
 def _text(path):
@@ -127,25 +128,26 @@ def test_dashboard_has_four_panels(spark, scratch):
     assert all(r["open_amount"] is None for r in by["last_month"])
 
 
-def test_json_lines_form_round_trips(spark, scratch):
-    from dealflow.sources.snapshots import write_snapshot
-    report = R.region_totals(edge_deals(spark))
-    write_snapshot(report, f"{scratch}/lines", ["region"], as_array=False)
-    back = read_snapshot(spark, f"{scratch}/lines", "region", as_array=False, exact=True)
-    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in report.collect()]
-
-
-def test_large_reports_switch_to_json_lines(spark, scratch, monkeypatch):
-    from dealflow.sources import snapshots
-    monkeypatch.setattr(snapshots, "MAX_ARRAY_RECORDS", 2)
-    report = R.region_totals(edge_deals(spark))
-    snapshots.write_snapshot(report, f"{scratch}/big", ["region"], expected_records=3)
-    back = read_snapshot(spark, f"{scratch}/big", "region", as_array=False, exact=True)
-    assert back.count() == 3
+def test_a_snapshot_over_many_files_is_one_array(spark, scratch):
+    report = spark.range(500).select(
+        F.concat(F.lit("r"), "id").alias("region"), (F.col("id") % 50).cast("decimal(22,2)").alias("total_amount"),
+        F.lit(1).cast("long").alias("deal_count"), F.lit(None).cast("decimal(16,6)").alias("avg_deal_size"),
+        *[F.lit(0).cast("decimal(22,2)").alias(c) for c in ("closed_amount", "open_amount")])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else so few rows end in one file
+    try:
+        write_snapshot(report, f"{scratch}/many", ["region"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    parts = sorted(f for f in os.listdir(f"{scratch}/many") if f.startswith("part-"))
+    assert len(parts) > 1
+    records = json.loads("".join(open(f"{scratch}/many/{p}").read() for p in parts))
+    back = read_snapshot(spark, f"{scratch}/many", "region", exact=True).collect()
+    expected = report.orderBy(F.desc("total_amount"), "region").collect()
+    assert [r["region"] for r in records] == [r["region"] for r in back] == [r["region"] for r in expected]
 
 
 def test_unfinished_publication_is_not_seen(spark, scratch):
-    from dealflow.sources.snapshots import VERSIONS, write_snapshot
+    from dealflow.sources.snapshots import VERSIONS
     RF.refresh_snapshots(seed_deals(spark), scratch)
     before = [tuple(r) for r in RF.read_region_report(spark, scratch).collect()]
     # A later run wrote its region snapshot and then stopped before publishing.

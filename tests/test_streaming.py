@@ -10,7 +10,7 @@ from fixtures import UTC, inserts_of
 from pyspark.sql import functions as F
 
 from dealflow.operators import inserts as I
-from dealflow.plans.loads import loaded_rows
+from dealflow.operators.reports import region_totals
 from dealflow.sources.tables import load_table
 from dealflow.streaming import inserts as S
 from dealflow.streaming.requests import hourly_counts, request_stream, run_hourly_counts
@@ -22,68 +22,44 @@ def raw(spark, sf001):
 
 
 def _deliveries(raw, folder):
-    """Three deliveries: early batches, late batches, then a repeat of some early batches."""
-    cut = raw.agg(F.expr("percentile_disc(0.5) within group (order by batch_id)")).first()[0]
-    raw.where(F.col("batch_id") <= cut).write.parquet(f"{folder}/d1")
-    raw.where(F.col("batch_id") > cut).write.parquet(f"{folder}/d2")
-    raw.where(F.col("batch_id") % 7 == 0).where(F.col("batch_id") <= cut).write.parquet(f"{folder}/d3")
+    """Every batch split over two deliveries, then a repeat of some rows."""
+    odd = F.col("row_no") % 2 == 1
+    raw.where(odd).write.parquet(f"{folder}/d1")
+    raw.where(~odd).write.parquet(f"{folder}/d2")
+    raw.where(F.col("batch_id") % 7 == 0).write.parquet(f"{folder}/d3")
     return [f"{folder}/d1", f"{folder}/d2", f"{folder}/d3"]
 
 
-def _run(spark, source, store, folds):
-    S.run_epoch_fold(S.insert_stream(spark, source, max_files_per_trigger=1), store, folds).awaitTermination()
-
-
-def test_stream_load_equals_batch_load_across_restarts(spark, raw, scratch):
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0]])
+def test_split_batches_with_stops_between_end_as_one_load(spark, raw, scratch, order):
     parts = _deliveries(raw, f"{scratch}/parts")
-    landing = f"{scratch}/landing"
-    store = f"{scratch}/store"
-    folds = {"region_totals": S.fold_region_totals, "daily_region_totals": S.fold_daily_region_totals,
-             "upsert": S.fold_upsert, "clock": S.fold_clock}
-    # Deliveries land one at a time; the query stops after each and restarts from its checkpoint.
-    for i, part in enumerate(parts):
-        spark.read.parquet(part).write.mode("append").parquet(f"{landing}/arrival={i}")
-        _run(spark, f"{landing}/*", store, folds)
-    expected = I.accepted_rows(raw)
-    got = loaded_rows(spark, store).select("batch_id", "row_no", *I.DEAL_COLUMNS)
-    assert same_rows(got, expected)
-    region = S.region_report(S.latest_state(spark, store, "region_totals"))
-    from dealflow.operators.reports import region_totals
-    assert same_rows(region, region_totals(expected.select(*I.DEAL_COLUMNS)))
-    upsert = S.latest_state(spark, store, "upsert").drop("row_no")
-    assert same_rows(upsert, I.upsert_by_sale_id(raw))
-    daily = S.latest_state(spark, store, "daily_region_totals")
-    batch_daily = (expected.where(F.col("sale_date").isNotNull()).groupBy("sale_date", "region")
-                   .agg(F.count(F.lit(1)).alias("deal_count"), F.sum("amount").alias("total_amount")))
-    assert same_rows(daily.drop("closed_amount"), batch_daily)
-
-
-def test_replayed_epoch_changes_nothing(spark, raw, scratch):
-    store = f"{scratch}/store"
-    fold = S.EpochFold(store, {"region_totals": S.fold_region_totals})
-    fold(raw, 0)
-    first = S.latest_state(spark, store, "region_totals").collect()
-    fold(raw, 0)  # the same epoch delivered again after a restart
-    assert sorted(map(str, S.latest_state(spark, store, "region_totals").collect())) == sorted(map(str, first))
-    fold(raw, 1)  # a later epoch with the same batches adds nothing
-    assert sorted(map(str, S.latest_state(spark, store, "region_totals").collect())) == sorted(map(str, first))
-
-
-def test_watermark_drops_rows_older_than_the_lateness(spark, scratch):
-    t1 = dt.datetime(2025, 3, 10, tzinfo=UTC)
-    t2 = dt.datetime(2025, 3, 12, tzinfo=UTC)
-    early = inserts_of(spark, [(1, 1, t1, "1", "p", "North", "10", "s", "c", "2025-03-09", "Closed")])
-    late = inserts_of(spark, [(2, 1, t2, "2", "p", "North", "20", "s", "c", "2025-01-01", "Closed"),
-                              (2, 2, t2, "3", "p", "North", "30", "s", "c", "2025-03-11", "Closed")])
-    store = f"{scratch}/store"
-    fold = S.EpochFold(store, {"watermarked_daily_totals": S.watermarked_daily_fold(30), "clock": S.fold_clock,
-                               "daily_region_totals": S.fold_daily_region_totals})
-    fold(early, 0)
-    fold(late, 1)
-    kept = {r["sale_date"] for r in S.latest_state(spark, store, "watermarked_daily_totals").collect()}
-    assert kept == {dt.date(2025, 3, 9), dt.date(2025, 3, 11)}
-    everything = {r["sale_date"] for r in S.latest_state(spark, store, "daily_region_totals").collect()}
-    assert dt.date(2025, 1, 1) in everything
+    for i in order:
+        spark.read.parquet(parts[i]).write.parquet(f"{scratch}/landing/arrival={i}")
+        stream = lambda: S.insert_stream(spark, f"{scratch}/landing/*", max_files_per_trigger=1)
+        S.run_batch_sums(stream(), f"{scratch}/sums").awaitTermination()
+        S.dedup_stream(stream(), f"{scratch}/rows", f"{scratch}/rows_checkpoint").awaitTermination()
+    expected, rows = I.accepted_rows(raw), spark.read.parquet(f"{scratch}/rows")
+    assert same_rows(I.accepted_rows(rows), expected)
+    assert same_rows(I.upsert_by_sale_id(rows), I.upsert_by_sale_id(raw))
+    sums = S.accepted_sums(spark, f"{scratch}/sums")
+    assert same_rows(S.region_report(sums), region_totals(expected.select(*I.DEAL_COLUMNS)))
+    daily = (expected.where(F.col("sale_date").isNotNull()).groupBy("sale_date", "region")
+             .agg(F.count(F.lit(1)).alias("deal_count"), F.sum("amount").alias("total_amount")))
+    assert same_rows(S.daily_report(sums).drop("closed_amount"), daily)
+
+
+def test_a_bad_row_that_arrives_last_rejects_its_batch(spark, scratch):
+    at = dt.datetime(2025, 3, 10, tzinfo=UTC)
+    row = lambda batch, n, amount, day: (batch, n, at, str(n), "p", "North", amount, "s", "c", day, "Closed")
+    arrivals = [[row(1, 1, "10", "2025-03-09"), row(2, 1, "20", "2025-03-09"), row(2, 2, "5", "2025-01-01")],
+                [row(1, 2, "not a number", "2025-03-09")]]
+    for i, rows in enumerate(arrivals):
+        inserts_of(spark, rows).write.parquet(f"{scratch}/landing/arrival={i}")
+        S.run_batch_sums(S.insert_stream(spark, f"{scratch}/landing/*"), f"{scratch}/sums", 30).awaitTermination()
+        sums = S.accepted_sums(spark, f"{scratch}/sums")
+        assert S.region_report(sums).first()["total_amount"] == (35, 25)[i]
+    # The row dated 68 days before its load is late by more than the 30 days allowed.
+    assert [(r["sale_date"], r["total_amount"]) for r in S.daily_report(sums).collect()] == [(dt.date(2025, 3, 9), 20)]
 
 
 def test_stream_dedup_passes_each_row_once(spark, raw, scratch):
