@@ -60,12 +60,10 @@ def trailing_month_series(deals: DataFrame, start_date, end_date) -> DataFrame:
     """The last-month report for every as-of day in [start_date, end_date].
 
     Work grows with (keys x dates), not (deals x days): deals are reduced to
-    daily partial sums per (product, region); a descending running sum
-    gives, for each date t, the totals of all dates >= t; each as-of day d
-    then looks up the first date >= add_months(d, -1) by an as-of merge of
-    the query days into the same ordered window. A key only gets the days
-    on which it has a kept deal (those up to the last day its latest deal
-    is still counted), so every generated row is an output row.
+    daily partial sums per (product, region), and a descending running sum
+    gives, for each date t, the totals of all dates >= t. These are the
+    answer for the as-of days that still count t but no longer the key's
+    next earlier date, so each date is expanded to just those days.
     """
     start, end = _date(start_date), _date(end_date)
     first_cutoff = F.add_months(F.lit(start), -1)
@@ -73,28 +71,18 @@ def trailing_month_series(deals: DataFrame, start_date, end_date) -> DataFrame:
              .groupBy("product", "region", "sale_date")
              .agg(F.sum("amount").cast(MONEY_SUM).alias("s"), F.count(F.lit(1)).alias("n"),
                   F.sum(M.amount_when(M.is_closed())).cast(MONEY_SUM).alias("c")))
-    key = ["product", "region"]
-    suffix = Window.partitionBy(*key).orderBy(F.desc("sale_date")).rowsBetween(Window.unboundedPreceding, 0)
-    data = daily.select(
-        *key, F.col("sale_date").alias("pos"), F.lit(0).alias("kind"),
-        F.struct(F.sum("s").over(suffix).alias("s"), F.sum("n").over(suffix).alias("n"),
-                 F.sum("c").over(suffix).alias("c")).alias("acc"),
-        F.lit(None).cast("date").alias("as_of"))
-    last_day = F.least(F.lit(end), last_day_counted(F.max("sale_date")))
-    days = (daily.groupBy(*key).agg(last_day.alias("last_day"))
-            .where(F.col("last_day") >= F.lit(start))
-            .select(*key, F.explode(F.sequence(F.lit(start), F.col("last_day"))).alias("as_of")))
-    probes = days.select(*key, F.add_months("as_of", -1).alias("pos"), F.lit(1).alias("kind"),
-                         F.lit(None).cast(data.schema["acc"].dataType).alias("acc"), "as_of")
-    merged = Window.partitionBy(*key).orderBy(F.desc("pos"), F.asc("kind")).rowsBetween(
-        Window.unboundedPreceding, 0)
-    looked = (data.unionByName(probes)
-              .withColumn("hit", F.last("acc", ignorenulls=True).over(merged))
-              .where(F.col("kind") == 1))
-    return looked.select("as_of", *key,
-                         F.col("hit.s").cast(MONEY_SUM).alias("total_amount"),
-                         F.col("hit.n").cast("bigint").alias("deal_count"),
-                         F.col("hit.c").cast(MONEY_SUM).alias("closed_amount"))
+    latest_first = Window.partitionBy("product", "region").orderBy(F.desc("sale_date"))
+    suffix = latest_first.rowsBetween(Window.unboundedPreceding, 0)
+    sums = daily.select(
+        "product", "region", "sale_date", F.lead("sale_date").over(latest_first).alias("earlier"),
+        F.sum("s").over(suffix).cast(MONEY_SUM).alias("total_amount"),
+        F.sum("n").over(suffix).cast("bigint").alias("deal_count"),
+        F.sum("c").over(suffix).cast(MONEY_SUM).alias("closed_amount"))
+    first = F.greatest(F.lit(start), F.date_add(last_day_counted("earlier"), 1))  # a null is skipped
+    last = F.least(F.lit(end), last_day_counted("sale_date"))
+    days = F.when(first <= last, F.sequence(first, last))
+    return sums.select(F.explode(days).alias("as_of"), "product", "region", "total_amount", "deal_count",
+                       "closed_amount")
 
 
 AGE_BUCKETS = [(30, "0-30"), (90, "31-90"), (180, "91-180"), (365, "181-365")]  # upper day bound, label

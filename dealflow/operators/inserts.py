@@ -37,15 +37,14 @@ def ruled_rows(inserts: DataFrame) -> DataFrame:
     return unique_rows(inserts).withColumn("failing_rules", failing_rules())
 
 
-def with_verdict(ruled: DataFrame) -> DataFrame:
-    """Ruled rows with whether their whole batch is accepted (a partial aggregate joined back)."""
-    verdict = ruled.groupBy("batch_id").agg(F.min(F.size("failing_rules") == 0).alias("batch_accepted"))
-    return ruled.join(verdict, on="batch_id")
-
-
 def checked_rows(inserts: DataFrame) -> DataFrame:
-    """Unique raw rows with the rules each breaks and whether its whole batch is accepted."""
-    return with_verdict(ruled_rows(inserts))
+    """Unique raw rows with the rules each breaks and whether its whole batch is accepted.
+
+    The verdict is a partial aggregate over the rows as delivered: repeats
+    don't change it, so they are removed once only, from the rows themselves.
+    """
+    verdict = inserts.groupBy("batch_id").agg(F.min(F.size(failing_rules()) == 0).alias("batch_accepted"))
+    return ruled_rows(inserts).join(verdict, on="batch_id")
 
 
 def accepted_rows(inserts: DataFrame, with_load_time: bool = False) -> DataFrame:

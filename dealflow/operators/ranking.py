@@ -4,8 +4,8 @@ Groups here are skewed (a few regions, one product with a fifth of the
 deals, one account with a tenth), so no operator sorts or collects a
 whole group's rows in one task:
 
-* top-k per region first finds, per region, an amount floor that at least
-  k rows reach (from per-bucket maxima), then ranks only rows above it;
+* top-k per region keeps each task's own top k before the shuffle, so only
+  a few rows per task and region are ranked together;
 * the exact median refines a histogram of magnitude buckets and ranks only
   the values in the buckets holding the middle ranks;
 * approximate quantiles and distinct counts use mergeable sketches
@@ -21,33 +21,20 @@ from pyspark.sql.window import Window
 from dealflow.functions import measures as M
 from dealflow.schemas import MONEY_SUM
 
-SPREAD_BUCKETS = 1024
-
 
 def top_deals_per_region(deals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest deals of each region by amount, ties broken by id, date, names, status.
 
-    No full shuffle or sort of the deals. Rows are spread over hash buckets
-    and one aggregate finds each (region, bucket)'s largest amount; the
-    k-th largest of those bucket maxima is a floor that at least k rows of
-    the region reach, so every row of rank <= k has an amount at or above
-    it. Only rows at or above their region's floor (a handful per region)
-    are ranked exactly.
+    Spark pushes the limit on ``row_number`` below the shuffle: every task
+    sends at most ``k`` rows per region, so one scan is enough and no task
+    ranks a whole region.
     """
-    cols = ["region", "sale_id", "product", "customer_name", "amount", "sale_date", "status"]
     order = [F.desc("amount"), F.asc("sale_id"), F.asc_nulls_first("sale_date"),
              F.asc_nulls_first("product"), F.asc_nulls_first("customer_name"), F.asc_nulls_first("status")]
-    rows = deals.where(F.col("amount").isNotNull()).select(*cols)
-    bucket = F.pmod(F.xxhash64(*cols), F.lit(SPREAD_BUCKETS))
-    maxima = rows.groupBy("region", bucket.alias("bucket")).agg(F.max("amount").alias("m"))
-    floors = (maxima.withColumn("r", F.row_number().over(Window.partitionBy("region").orderBy(F.desc("m"))))
-              .where(F.col("r") == k).select(F.col("region").alias("floor_region"), F.col("m").alias("floor")))
-    kept = (rows.join(floors, rows["region"].eqNullSafe(floors["floor_region"]), "left")
-            .where(F.col("floor").isNull() | (F.col("amount") >= F.col("floor"))).select(*cols))
-    ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy(*order)))
-    return ranked.where(F.col("rank") <= k).select(
-        "region", F.col("rank").cast("int").alias("rank"), "sale_id", "product", "customer_name",
-        "amount", "sale_date", "status")
+    rank = F.row_number().over(Window.partitionBy("region").orderBy(*order))
+    ranked = deals.where(F.col("amount").isNotNull()).withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select("region", F.col("rank").cast("int").alias("rank"), "sale_id", "product", "customer_name",
+                         "amount", "sale_date", "status")
 
 
 def top_accounts_by_closed(deals: DataFrame, k: int = 100) -> DataFrame:
@@ -89,8 +76,9 @@ def median_by(deals: DataFrame, key: str = "product", value: str = "amount") ->
     and ranked. Every step is a hash aggregate or a window over one key's
     buckets (at most a few thousand rows).
     """
-    rows = deals.where(F.col(value).isNotNull()).select(key, value, magnitude_bucket(F.col(value)).alias("b"))
-    hist = rows.groupBy(key, "b").agg(F.count(F.lit(1)).alias("c"))
+    rows = deals.select(key, value, magnitude_bucket(F.col(value)).alias("b"))
+    # Null values share a bucket of count 0: it never holds a middle rank, but keeps keys that have no values.
+    hist = rows.groupBy(key, "b").agg(F.count(value).alias("c"))
     w = Window.partitionBy(key).orderBy("b")
     hist = (hist.withColumn("upto", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("n", F.sum("c").over(Window.partitionBy(key))))
@@ -99,10 +87,10 @@ def median_by(deals: DataFrame, key: str = "product", value: str = "amount") ->
     def holds(k):
         return (F.col("upto") - F.col("c") < k) & (F.col("upto") >= k)
 
-    targets = hist.where(holds(lo_k) | holds(hi_k)).select(
+    targets = hist.where(holds(lo_k) | holds(hi_k) | (F.col("n") == 0)).select(
         F.col(key).alias("t_key"), F.col("b").alias("t_b"), (F.col("upto") - F.col("c")).alias("before"),
         lo_k.alias("lo_k"), hi_k.alias("hi_k"), "n")
-    inside = rows.join(targets, rows[key].eqNullSafe(targets["t_key"]) & (rows["b"] == targets["t_b"]))
+    inside = rows.join(targets, rows[key].eqNullSafe(targets["t_key"]) & rows["b"].eqNullSafe(targets["t_b"]))
     counts = inside.groupBy(key, "b", "before", "lo_k", "hi_k", "n", value).agg(F.count(F.lit(1)).alias("c"))
     wb = Window.partitionBy(key, "b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = counts.withColumn("upto", F.col("before") + F.sum("c").over(wb))
@@ -110,18 +98,11 @@ def median_by(deals: DataFrame, key: str = "product", value: str = "amount") ->
     def covers(k):
         return (F.col("upto") - F.col("c") < k) & (F.col("upto") >= k)
 
-    picked = ranked.groupBy(key).agg(
+    picked = ranked.groupBy(key, "n").agg(
         F.max(F.when(covers(F.col("lo_k")), F.col(value))).alias("v1"),
         F.max(F.when(covers(F.col("hi_k")), F.col(value))).alias("v2"))
-    all_keys = deals.groupBy(key).agg(F.count(value).alias("amounts"))
     median = ((F.col("v1") + F.col("v2")) / 2).cast("decimal(15,3)")
-    return (all_keys.join(picked.select(key, median.alias("median_amount")), on=_null_safe(all_keys, picked, key),
-                          how="left")
-            .select(all_keys[key].alias(key), "amounts", "median_amount"))
-
-
-def _null_safe(left: DataFrame, right: DataFrame, key: str):
-    return left[key].eqNullSafe(right[key])
+    return picked.select(key, F.col("n").alias("amounts"), median.alias("median_amount"))
 
 
 def approx_quantiles_by(deals: DataFrame, key: str = "product", value: str = "amount",

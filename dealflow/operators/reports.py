@@ -151,29 +151,22 @@ def region_share(deals: DataFrame) -> DataFrame:
 def totals_cube(deals: DataFrame) -> DataFrame:
     """Region, product, region-by-product and grand totals from one scan.
 
-    ``GROUPING SETS`` expands each row once per level before the partial
-    aggregate; ``grouping_id`` tells a rolled-up column from a null key.
-    The grand-total row is guaranteed even for empty input.
+    The deals are aggregated to one row per (region, product) first; only
+    those few rows are expanded to the four levels. ``grouping_id`` tells a
+    rolled-up column from a null key. An added pair without deals makes the
+    grand total exist even when there are none; other levels leave it out.
     """
+    pairs = deals.groupBy("region", "product").agg(M.total_amount(), M.deal_count(), M.closed_amount(), M.open_amount())
+    no_deals = deals.sparkSession.range(1).select(
+        *[F.lit(0 if f.name == "deal_count" else None).cast(f.dataType).alias(f.name) for f in pairs.schema])
+    sums = [F.sum(c).cast(pairs.schema[c].dataType).alias(c)
+            for c in ("total_amount", "deal_count", "closed_amount", "open_amount")]
     gid = F.grouping_id("region", "product")
-    cube = (deals.cube("region", "product")
-            .agg(M.total_amount(), M.deal_count(), M.closed_amount(), M.open_amount(), gid.alias("gid")))
+    cube = pairs.unionByName(no_deals).cube("region", "product").agg(*sums, gid.alias("gid"))
     level = (F.when(F.col("gid") == 0, "region_product").when(F.col("gid") == 1, "region")
              .when(F.col("gid") == 2, "product").otherwise("all"))
-    levels = cube.select(level.alias("level"), "region", "product", "total_amount", "deal_count",
-                         "closed_amount", "open_amount")
-    # The grand total is summed from the region level (a few rows, and the
-    # same shuffle output, which Spark reuses), so it exists even when the
-    # deals are empty.
-    grand = levels.where(F.col("level") == "region").agg(
-        F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"),
-        F.coalesce(F.sum("deal_count"), F.lit(0)).cast("bigint").alias("deal_count"),
-        F.sum("closed_amount").cast(MONEY_SUM).alias("closed_amount"),
-        F.sum("open_amount").cast(MONEY_SUM).alias("open_amount")).select(
-        F.lit("all").alias("level"), F.lit(None).cast("string").alias("region"),
-        F.lit(None).cast("string").alias("product"), "total_amount", "deal_count", "closed_amount",
-        "open_amount")
-    return levels.where(F.col("level") != "all").unionByName(grand)
+    return cube.where((F.col("deal_count") > 0) | (F.col("gid") == 3)).select(
+        level.alias("level"), "region", "product", "total_amount", "deal_count", "closed_amount", "open_amount")
 
 
 def clean_region_totals(deals: DataFrame, key_fn) -> DataFrame:

@@ -41,6 +41,18 @@ def test_refresh_scans_deals_once(spark, sf001):
     assert len(re.findall(r"\(\d+\) Scan parquet", text)) == 1 and "Expand" in text
 
 
+@pytest.mark.parametrize("name, scans", [("totals_cube", 1), ("top_deals_per_region", 1), ("trailing_month_series", 1),
+                                         ("median_deal_size_by_product", 2)])
+def test_reports_scan_deals_no_more_than_needed(spark, sf001, name, scans):
+    text = plan(getattr(runs, name)(spark, sf001))
+    assert len(re.findall(r"\(\d+\) Scan parquet", text)) == scans
+
+
+def test_top_deals_are_limited_before_the_shuffle(spark, sf001):
+    text = plan(runs.top_deals_per_region(spark, sf001))
+    assert text.count("WindowGroupLimit") >= 2
+
+
 @pytest.mark.parametrize("name", ["region_totals", "product_totals", "product_region_totals", "last_month_sales",
                                   "summary_totals", "totals_cube", "monthly_by_region", "trailing_month_series",
                                   "request_replay_last_month", "top_deals_per_region", "load_batch_audit"])
