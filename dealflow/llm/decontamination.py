@@ -35,8 +35,8 @@ LEAST_SCORE = 0.5
 #: Shares of the question's and the answer's runs of words that the document must hold.
 LEAST_QUESTION, LEAST_ANSWER = 0.6, 0.5
 RUN = 3
-#: Bytes of items in one part of the index.
-PART_BYTES = 2 << 20
+#: Bytes of items in one part of the index; its table of words by items takes some tens of MB.
+PART_BYTES = 256 << 10
 
 _PLAIN = bytes(32 if chr(i) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else i for i in range(256))
 _FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
