@@ -156,7 +156,9 @@ def top_k_search(vectors: DataFrame, is_query: str, id_column: str = "vec_id", v
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), row["block"])), pa.array(ids)], ["block", "id"])
 
     own = index.select("block", "ids").mapInArrow(members, "block long, id long").join(asked, "id").groupBy("block").agg(F.collect_set("id").alias("asked"))
-    queries = index.join(own, "block").coalesce(8).mapInArrow(ask, "queries long, q_width int, q_ids binary, q_vectors binary, beat binary").checkpoint()
+    # Few tasks with full blocks of queries each, and more of them as the queries grow.
+    tasks = max(8, -(-asked.count() // BLOCK))
+    queries = index.join(own, "block").coalesce(tasks).mapInArrow(ask, "queries long, q_width int, q_ids binary, q_vectors binary, beat binary").checkpoint()
 
     def reach(batches):
         for batch in batches:
