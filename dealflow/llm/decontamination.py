@@ -42,8 +42,13 @@ _PLAIN = bytes(32 if chr(i) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else i for i
 _FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
+def _folded(text: bytes) -> bytes:
+    """Without case in any script, so that "STRASSE" is "straße"; bytes that aren't UTF-8 stay."""
+    return text.lower() if text.isascii() else text.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape")
+
+
 def _words(texts: list[bytes]) -> list[np.ndarray]:
-    return word_hashes([t.translate(_PLAIN) for t in texts], lower=True)
+    return word_hashes([_folded(t.translate(_PLAIN)) for t in texts])
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
