@@ -10,8 +10,8 @@ by their runs of words.
 
 An item's answer is its last sentence, or its last quarter if it has one
 sentence only. Case and ASCII punctuation don't count. Items and documents that
-are null or have no words match nothing. Repeated rows are checked each. Other
-columns are ignored. A benchmark above a size limit is indexed in parts, so what
+are null or have no words match nothing. Texts that share an id are items of their
+own. Repeated rows are checked each. Other columns are ignored. A benchmark above a size limit is indexed in parts, so what
 is sent to tasks stays bounded.
 """
 
@@ -68,15 +68,14 @@ class ItemIndex:
     """BM25 weights of the items' words, as shares of each item's score for itself, with block maxima."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        words = dict(zip([i for i, _ in items], _words([t.encode() for _, t in items])))
-        items = sorted((len(words[i]), i, t) for i, t in items if len(words[i]))
-        self.ids = np.array([i for _, i, _ in items], np.int64)
-        parts = [question_and_answer(t) for _, _, t in items]
+        items = sorted(((i, t, w) for (i, t), w in zip(items, _words([t.encode() for _, t in items])) if len(w)), key=lambda x: (len(x[2]), x[0], x[1]))
+        self.ids = np.array([i for i, _, _ in items], np.int64)
+        parts = [question_and_answer(t) for _, t, _ in items]
         self.question, self.answer = ([_runs(w) for w in _words([p[k].encode() for p in parts])] for k in (0, 1))
-        self.terms = np.unique(np.concatenate([words[i] for i in self.ids])) if items else np.zeros(0, np.uint64)
+        self.terms = np.unique(np.concatenate([w for _, _, w in items])) if items else np.zeros(0, np.uint64)
         count = np.zeros((len(self.terms), -(-len(items) // BLOCK) * BLOCK), np.float32)
-        for at, i in enumerate(self.ids):
-            np.add.at(count[:, at], np.searchsorted(self.terms, words[i]), 1)
+        for at, (_, _, words) in enumerate(items):
+            np.add.at(count[:, at], np.searchsorted(self.terms, words), 1)
         length = np.maximum(count.sum(0), 1)
         held = (count > 0).sum(1)[:, None]
         rare = np.log1p((len(items) - held + 0.5) / (held + 0.5))
