@@ -1,8 +1,9 @@
 """Secrets in text: known forms by pattern, unknown ones by tests of randomness.
 
 Keys and tokens are drawn evenly from an alphabet; words are not. Every long run
-of letters and digits gets an encoding (hex, base32, lower or upper case with
-digits, base64) and a battery of tests: chi-squared for an even use of the
+of letters and digits gets an encoding (hex in lower or upper case, also in
+groups as in a UUID, base32, lower or upper case with digits, base64) and a
+battery of tests: chi-squared for an even use of the
 alphabet, runs above and below its middle, and serial correlation of
 neighbours. A string that fails one of them is not random.
 
@@ -34,7 +35,7 @@ KINDS = ["assign", "access", "hex", "random"]
 #: Strings that are tested for randomness.
 STRING = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 HEX_DIGITS, LOWER, UPPER = "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-ENCODINGS = {"hex": HEX_DIGITS, "base32": UPPER + "234567", "lower36": "0123456789" + LOWER, "upper36": "0123456789" + UPPER,
+ENCODINGS = {"hex": HEX_DIGITS, "upper_hex": HEX_DIGITS.upper(), "grouped_hex": HEX_DIGITS, "grouped_upper_hex": HEX_DIGITS.upper(), "base32": UPPER + "234567", "lower36": "0123456789" + LOWER, "upper36": "0123456789" + UPPER,
              "base64": UPPER + LOWER + "0123456789+/-_"}
 #: Chance at which one test rejects a random string.
 REJECT = 0.001
@@ -55,14 +56,20 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def encoding(string: str) -> str:
-    """The smallest alphabet that holds the string; letters alone are never taken for a small one."""
+def encoding(string: str) -> tuple[str, str]:
+    """The smallest alphabet that holds the string, and what to test: hex in groups is tested without its hyphens.
+
+    Letters alone are never taken for a small alphabet.
+    """
     used = set(string)
     if used & set("0123456789"):
-        for name in ("hex", "base32", "lower36", "upper36"):
+        for name in ("hex", "upper_hex", "base32", "lower36", "upper36"):
             if used <= set(ENCODINGS[name]):
-                return name
-    return "base64"
+                return name, string
+        for name in ("hex", "upper_hex"):
+            if used <= set(ENCODINGS[name]) | {"-"}:
+                return f"grouped_{name}", string.replace("-", "")
+    return "base64", string
 
 
 def passes_as_random(string: str, alphabet: str) -> bool:
@@ -137,9 +144,9 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
                         continue
                     tested += 1
                     if len(set(m[0])) > 7:
-                        name = encoding(m[0])
-                        chance = chance_in_text(m[0], *shares[name])
-                        if chance < 0.01 and passes_as_random(m[0], ENCODINGS[name]):
+                        name, string = encoding(m[0])
+                        chance = chance_in_text(string, *shares[name])
+                        if chance < 0.01 and passes_as_random(string, ENCODINGS[name]):
                             steps.append(int(-log10(chance) * STEPS))
                             random.append((m.start(), 3, m.end()))
                 out.append((base, tested, steps, random))
