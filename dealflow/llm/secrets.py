@@ -8,8 +8,9 @@ alphabet, runs above and below its middle, and serial correlation of
 neighbours. A string that fails one of them is not random.
 
 Short words can pass by luck, long ones can't. So for each string that passes,
-the chance is computed that ordinary characters of this corpus, as many of
-them, repeat so little. Over all strings of the corpus, the false-discovery rate
+its likelihood as ordinary text, by this corpus's pairs of neighbouring letters
+and digits, is divided by that of an even draw. Ordinary strings reach a ratio
+of r or less with a chance of r at most. Over all strings, the false-discovery rate
 of the added spans is held by the Benjamini-Hochberg rule, on a histogram of
 these chances: its size is fixed, and rounding makes it stricter only.
 
@@ -20,13 +21,15 @@ results. Spans count code points, with an exclusive end.
 from __future__ import annotations
 
 import re
-from math import erfc, log10, sqrt
+from math import comb, erfc, exp, log, log10, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealflow.llm.texts import slices
+
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
@@ -37,6 +40,10 @@ STRING = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 HEX_DIGITS, LOWER, UPPER = "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ENCODINGS = {"hex": HEX_DIGITS, "upper_hex": HEX_DIGITS.upper(), "grouped_hex": HEX_DIGITS, "grouped_upper_hex": HEX_DIGITS.upper(), "base32": UPPER + "234567", "lower36": "0123456789" + LOWER, "upper36": "0123456789" + UPPER,
              "base64": UPPER + LOWER + "0123456789+/-_"}
+#: Places of digits and letters, without case, in tables of pairs; other characters have 36.
+_PLACE = [("0123456789" + LOWER).find(chr(i).lower()) % 37 if i < 128 else 36 for i in range(256)]
+_PLACE_ARRAY = np.array(_PLACE)
+_IN_STRING = np.array([chr(i) in ENCODINGS["base64"] for i in range(256)])
 #: Chance at which one test rejects a random string.
 REJECT = 0.001
 #: Share of false finds allowed among the added spans.
@@ -92,30 +99,48 @@ def passes_as_random(string: str, alphabet: str) -> bool:
     return tail(float((x[1:] * x[:-1]).sum() / (x * x).sum()) * sqrt(n)) >= REJECT
 
 
-def chance_in_text(string: str, squares: float, cubes: float) -> float:
-    """How likely as many ordinary characters hold as few equal pairs; the sums are of their shares' powers."""
-    n = len(string)
-    pairs = sum(c * (c - 1) for c in np.unique(list(string), return_counts=True)[1].tolist()) / 2
-    mean = n * (n - 1) / 2 * squares
-    spread = sqrt(n * (n - 1) / 2 * max(squares + 2 * (n - 2) * cubes - (2 * n - 3) * squares**2, 1e-12))
-    return max(erfc((mean - pairs - 0.5) / spread / sqrt(2)) / 2, 1e-300)
-
+def chance_in_text(string: str, name: str, pairs: list[list[float]]) -> float:
+    """How much likelier the string is as ordinary text than as a random one, which bounds the chance of the former.
 
-def character_shares(docs: DataFrame) -> dict[str, tuple[float, float]]:
-    """Per encoding, the sums of squares and cubes of its characters' shares in all texts."""
+    Text may be in capitals or join words by them: case counts by how often it changes. Where a new word may begin,
+    after a sign or at a capital after a small letter, the pair counts for neither side.
+    """
+    place = [_PLACE[ord(c)] for c in string]
+    joined = [(a, b) for a, b, x, y in zip(place, place[1:], string, string[1:]) if a < 36 and b < 36 and not (x.islower() and y.isupper())]
+    ratio = sum(pairs[a][b] for a, b in joined)
+    if name != "base64":
+        return exp(max(min(ratio + len(joined) * log(len(ENCODINGS[name])), 0), -690))
+    high = [c.isupper() for c in string if c.isalpha()]
+    m, changes = max(len(high) - 1, 0), sum(a != b for a, b in zip(high, high[1:]))
+    return exp(max(min(ratio + len(joined) * log(62) - log((m + 1) * comb(m, changes)), 0), -690))
+
+
+def character_pairs(docs: DataFrame) -> dict[str, list[list[float]]]:
+    """Per encoding, the logarithm of each character's share after each other one, in all texts but their long strings."""
     def count(batches):
-        total = np.zeros(256, np.int64)
+        total = np.zeros(37 * 37, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                total += np.bincount(np.frombuffer((text.as_py() or "").encode(), np.uint8), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256), pa.int32()), pa.array(total)], ["c", "n"])
-
-    counted = {r[0]: r[1] for r in docs.select("text").mapInArrow(count, "c int, n long").groupBy("c").agg(F.sum("n")).collect()}
-    shares = {}
+            for _, texts in slices(batch):
+                data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
+                edge = np.flatnonzero(np.diff(_IN_STRING[data].view(np.int8)))
+                begin, end = edge[::2] + 1, edge[1::2] + 1
+                place, long = _PLACE_ARRAY[data], end - begin >= 20
+                for a, b in zip(begin[long].tolist(), end[long].tolist()):
+                    place[a:b] = 36
+                total += np.bincount(place[:-1] * 37 + place[1:], minlength=37 * 37)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(37 * 37), pa.int32()), pa.array(total)], ["c", "n"])
+
+    counted, pairs = np.zeros(37 * 37), {}
+    for c, n in docs.select("text").mapInArrow(count, "c int, n long").groupBy("c").agg(F.sum("n")).collect():
+        counted[c] = n
     for name, alphabet in ENCODINGS.items():
-        n = np.array([counted.get(ord(c), 0) + 1 for c in alphabet], float)
-        shares[name] = (float(((n / n.sum()) ** 2).sum()), float(((n / n.sum()) ** 3).sum()))
-    return shares
+        inside = np.array(sorted({_PLACE[ord(c)] for c in alphabet} - {36}))
+        n = counted.reshape(37, 37)[np.ix_(inside, inside)]
+        share = (n.sum(0) + 1) / (n.sum() + len(inside))
+        logs = np.zeros((36, 36))
+        logs[np.ix_(inside, inside)] = np.log((n + len(inside) * share) / (n.sum(1, keepdims=True) + len(inside)))
+        pairs[name] = logs.tolist()
+    return pairs
 
 
 def _cutoff(steps: list[tuple[int, int]], tested: int, share: float) -> int:
@@ -131,7 +156,7 @@ def _cutoff(steps: list[tuple[int, int]], tested: int, share: float) -> int:
 def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     """Per row: ``doc_id``, ``base`` and ``spans``, arrays of ``(start, rank, end)`` in order; rank: place in KINDS."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    shares = character_shares(docs)
+    pairs = character_pairs(docs)
 
     def scan(batches):
         for batch in batches:
@@ -145,7 +170,7 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
                     tested += 1
                     if len(set(m[0])) > 7:
                         name, string = encoding(m[0])
-                        chance = chance_in_text(string, *shares[name])
+                        chance = chance_in_text(string, name, pairs[name])
                         if chance < 0.01 and passes_as_random(string, ENCODINGS[name]):
                             steps.append(int(-log10(chance) * STEPS))
                             random.append((m.start(), 3, m.end()))
