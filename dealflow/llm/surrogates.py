@@ -1,7 +1,8 @@
 """Personal data replaced by made-up data of the same kind.
 
 Detected are e-mail addresses, phone and card numbers, IP addresses, and names
-after a title. Each is replaced in its own format: digits by digits, letters by
+after a title or greeting, below a closing phrase, or that begin with a common
+given name. Each is replaced in its own format: digits by digits, letters by
 letters of the same case, a card number by one with a right check digit, a name
 by one of the same gender and script. The replacement follows from a secret key
 and the entity in a plain form, so an entity has the same one everywhere, also
@@ -26,12 +27,29 @@ from pyspark.sql import functions as F
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа"
 NEUTRAL = "Dr|Prof"
+#: Common given names that are seldom places or other words.
+WOMEN = ("Anna|Anne|Alice|Amélie|Andrea|Angela|Barbara|Beatriz|Birgit|Camille|Carmen|Catherine|Céline|Claudia|Cristina|Diana|Elena|Elisabeth|Elizabeth|Emily|Emma|Eva|Hannah|Heike|Helen|Inés|Isabel"
+         "|Jennifer|Jessica|Julia|Julie|Karen|Katharina|Laura|Lena|Linda|Lisa|Lucía|Margaret|María|Maria|Marie|Marta|Mary|Monika|Nathalie|Nicole|Olivia|Patricia|Petra|Pilar|Sabine|Sandra|Sarah|Sofía|Sophie|Susan|Ursula")
+MEN = ("Alejandro|Alexander|Andreas|Andrew|Antoine|Antonio|Carlos|Christian|Christophe|Daniel|David|Diego|Fernando|François|Frank|Hans|Henri|James|Javier|Jean|Jens|John|José|Joseph|Juan|Julien|Jürgen|Karl|Klaus"
+       "|Laurent|Luis|Lukas|Manuel|Markus|Matthew|Michael|Michel|Miguel|Nicolas|Olivier|Pablo|Paul|Pedro|Peter|Philippe|Pierre|Rafael|Richard|Robert|Stefan|Thomas|Uwe|William|Wolfgang")
+GREETING = "Dear|Hi|Hello|Hey|Liebe|Lieber|Hallo|Cher|Chère|Bonjour|Salut|Querido|Querida|Estimado|Estimada|Hola"
+CLOSING = "[Rr]egards|[Ww]ishes|[Ss]incerely|Cheers|Grüße|Grüßen|Gruß|Cordialement|Saludos|Atentamente"
+#: What greetings address that is no name.
+NOBODY = "Sir|Madam|All|Team|Everyone|Everybody|There|World|Customers?|Friends?|Colleagues?|Kolleg|Kund|Freund|Welt|Client|Collègue|Ami|Tou|Monde|Cliente|Amig|Tod|Mundo|Señor|Herr|Frau|Madame|Monsieur"
+_WORD = r"\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
+#: French, German and Spanish numbers, then any with a country code.
+NATIONAL = (r"(?<![\w.,+-])(?:0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})|(?:\(0[1-9]\d{1,3}\)|0[1-9]\d{1,3})(?: ?/ ?| |-)(?:\d{5,8}(?:-\d{1,4})?|(?:\d\d ){2,3}\d\d)"
+            r"|[6-9]\d\d(?: \d\d){3}|9\d \d{3} \d\d \d\d)(?![\w-]|[.,]\d)")
+ABROAD = r"(?<![\w+])\+(?=\d(?:[ ()./-]{0,3}\d){7,14}(?![ ./-]?\d))\d{1,3}(?:[ ./-]?\(\d{1,4}\)\d{0,8}|[ ./-]\d{1,8}){1,7}(?!\w)"
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "phone": r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)",
-    "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE}|{NEUTRAL})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "phone": r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)" + f"|{NATIONAL}|{ABROAD}",
+    "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE}|{NEUTRAL})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+            rf"|(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{WOMEN}|{MEN}) (?:(?:de|de la|del|du|von|van|le) )?{_WORD}(?!\p{{L}})"
+            rf"|(?<=(?<!\p{{L}})(?:{GREETING}) )(?!{NOBODY}){_WORD}(?: {_WORD})?(?=[,!\n]|$)"
+            rf"|(?<=(?:{CLOSING}),?[ ]?\n{{1,2}})(?!{NOBODY}){_WORD}(?: {_WORD})?(?=\s*(?:\n|$)))",
 }
 ENTITY = "|".join(KINDS.values())
 
@@ -44,9 +62,8 @@ SYLLABLES = {"latin": "ba ce di fo gu ha je ki lo mu na pe ri so tu va", "cyrill
 
 
 def _may_hold_entity(text: Column) -> Column:
-    """A quick look that no entity escapes: each has an at sign, a digit or a title."""
-    titles = f"{MALE}|{FEMALE}|{NEUTRAL}".split("|")
-    return reduce(lambda a, b: a | b, (text.contains(t + end) for t in titles for end in (" ", ". ")), text.rlike("[@0-9]"))
+    """A quick look that no entity escapes: each has an at sign or a digit, or is a name."""
+    return text.rlike("[@0-9]") | text.rlike(KINDS["name"])
 
 
 def _split(words: str) -> Column:
@@ -87,16 +104,17 @@ def _card(entity: Column, digest: Column) -> Column:
 
 
 def _name(entity: Column, digest: Column) -> Column:
-    """The title, then a given name of its gender if there were two names, and a family name, in the same script."""
+    """The title if there is one, then a given name of its gender if there were two names, and a family name, in the same script."""
     title = F.regexp_extract(entity, r"^\S+", 0)
     latin = ~entity.rlike(r"\p{IsCyrillic}")
-    gender = F.when(title.rlike(rf"^(?:{FEMALE})\.?$"), "female").when(title.rlike(rf"^(?:{MALE})\.?$"), "male").otherwise(
+    gender = F.when(title.rlike(rf"^(?:{FEMALE}|{WOMEN})\.?$"), "female").when(title.rlike(rf"^(?:{MALE}|{MEN})\.?$"), "male").otherwise(
         F.when(_number(digest, 0, 1) % 2 == 0, "male").otherwise("female"))
     pick = lambda words, at: F.get(_split(words), (_number(digest, at, 4) % len(words.split())).cast("int"))
     given = F.coalesce(*(F.when((gender == g) & (latin == (script == "latin")), pick(words, 1)) for (g, script), words in GIVEN.items()))
     family = lambda words: F.initcap(F.concat(*(pick(words, at) for at in range(8, 32, 4))))
     family = F.when(latin, family(SYLLABLES["latin"])).otherwise(family(SYLLABLES["cyrillic"]))
-    return F.when(F.size(F.split(entity, " ")) > 2, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
+    titled, names = title.rlike(rf"^(?:{MALE}|{FEMALE}|{NEUTRAL})\.?$"), F.size(F.split(entity, " "))
+    return F.when(~titled & (names == 1), family).when(~titled, F.concat_ws(" ", given, family)).when(names > 2, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
 
 
 def _surrogate(kind: Column, entity: Column, digest: Column) -> Column:
@@ -104,7 +122,7 @@ def _surrogate(kind: Column, entity: Column, digest: Column) -> Column:
     at = F.instr(entity, "@")
     mail = F.concat(_characters(F.substring(entity, F.lit(1), at - 1), digest, F.lit(0)), F.lit("@"),
                     _characters(F.regexp_extract(entity, r"@(.*)\.[^.]+$", 1), F.sha2(F.concat(digest, F.lit("@")), 256), F.lit(0)), F.lit(".example"))
-    country = F.length(F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0))
+    country = F.length(F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ ./(-])|\(?0)", 0))
     return (F.when(kind == "email", mail).when(kind == "ip", F.concat_ws(".", *octets)).when(kind == "card", _card(entity, digest))
             .when(kind == "phone", _characters(entity, digest, country)).otherwise(_name(entity, digest)))
 
