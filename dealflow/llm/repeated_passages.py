@@ -16,7 +16,7 @@ input are ignored.
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
@@ -25,10 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm.shared_keys import codes, parts_for, shared_keys
-from dealflow.llm.texts import id_filter, passing, text_bytes, unpacked, window_hashes, word_hashes
+from dealflow.llm.texts import id_filter, others, passing, text_bytes, unpacked, window_hashes, word_hashes
 
 #: Bytes by which blocks are told apart within a part of the key space.
 WIDTH = 4
+#: Bytes of text that a task returns at a time.
+SLICE = 1 << 22
 
 KEPT = "doc_id long, n_words long, n_removed long, kept string"
 
@@ -79,29 +81,49 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     return brief.join(first, ["n", "a", "b"]).where("doc_id > first").select("doc_id")
 
 
+def _kept(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Batches of about SLICE bytes from ids, word counts before and after, and kept words."""
+    held, size = [], 0
+    for doc, n, words in rows:
+        held.append((doc, n, n - len(words), b" ".join(words)))
+        size += len(held[-1][3])
+        if size > SLICE:
+            yield _batch(held)
+            held, size = [], 0
+    yield _batch(held)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()))], ["doc_id", "n_words", "n_removed", "kept"])
+
+
 def _cut(window: int):
-    def cut(batches):
+    def rows(batches):
         for batch in batches:
-            rows = []
-            for n, text, repeated in zip(*(batch.column(c).to_pylist() for c in ("n_words", "packed", "repeated"))):
-                if text is None:
-                    rows.append((n, n, ""))
+            for doc, n, text, repeated in zip(*(batch.column(c) for c in ("doc_id", "n_words", "packed", "repeated"))):
+                if not text.is_valid:  # an exact copy of an earlier text: only its length is known
+                    yield doc.as_py(), n.as_py(), []
                     continue
-                text = unpacked([text])[0]
+                text, repeated = unpacked([text.as_py()])[0], repeated.values
                 words = text.split()
-                n = len(words)
                 if repeated:
                     own = window_hashes(word_hashes([text])[0], window).astype(np.int64)
-                    start = np.flatnonzero(np.isin(own, np.array(repeated)))
-                    edge = np.zeros(n + 1, np.int64)
+                    start = np.flatnonzero(np.isin(own, repeated.to_numpy()))
+                    edge = np.zeros(len(words) + 1, np.int64)
                     np.add.at(edge, start, 1)
                     np.add.at(edge, start + window, -1)
-                    words = list(compress(words, np.cumsum(edge)[:n] == 0))
-                rows.append((n, n - len(words), b" ".join(words).decode()))
-            n, removed, kept = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
+                    yield doc.as_py(), len(words), list(compress(words, np.cumsum(edge)[:-1] == 0))
+                else:
+                    yield doc.as_py(), len(words), words
+
+    return lambda batches: _kept(rows(batches))
+
 
-    return cut
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts that hold no repeat."""
+    words = ((doc.as_py(), (text.as_py() or "").encode().split()) for batch in batches for doc, text in zip(batch.column("doc_id"), batch.column("text")))
+    return _kept((doc, len(w), w) for doc, w in words)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -123,11 +145,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     first = seen.groupBy("w").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
     later = seen.join(first, "w").where("doc_id > first")
     later = later.groupBy("doc_id").agg(F.collect_list("w").alias("repeated"))
-    nothing = F.lit(None).cast("array<long>").alias("repeated")
-    whole = held.where("windows is null").select("doc_id", "n_words", "packed", nothing)
-    whole = whole.unionByName(passing(docs, marked, inside=False).select("doc_id", F.lit(0).cast("long").alias("n_words"), "packed", nothing))
-    other = held.where("windows is not null").drop("windows").join(later, "doc_id", "left")
-    return whole.unionByName(other).mapInArrow(_cut(window), KEPT)
+    changed = held.where("windows is null").drop("windows").withColumn("repeated", F.lit(None).cast("array<long>"))
+    changed = changed.unionByName(held.where("windows is not null").drop("windows").join(later, "doc_id", "left"))
+    return changed.mapInArrow(_cut(window), KEPT).unionByName(others(docs, marked, _whole, KEPT))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

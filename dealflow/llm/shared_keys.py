@@ -35,12 +35,12 @@ def codes(keys: np.ndarray, parts: int, width: int) -> np.ndarray:
     return ((part << np.uint64(8 * width)) | (keys & np.uint64((1 << 8 * width) - 2))).astype(np.int64)
 
 
-def _rows(docs: np.ndarray, keys: np.ndarray, anchor: np.ndarray, parts: int, width: int, spread: int) -> Iterator[dict]:
+def _rows(docs: np.ndarray, keys: np.ndarray, anchor: np.ndarray, parts: int, width: int, spread: int, within: bool) -> Iterator[dict]:
     order = np.argsort(keys, kind="stable")
     ordered, owner = keys[order], docs[order]
     new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
     first = np.flatnonzero(new)
-    other = np.concatenate([[False], ~new[1:] & (owner[1:] != owner[:-1])])
+    other = np.concatenate([[False], ~new[1:] & (within | (owner[1:] != owner[:-1]))])
     several = np.logical_or.reduceat(other, first)
     anchored = np.logical_or.reduceat(anchor[order], first)
     code = codes(keys, parts, width)
@@ -72,8 +72,8 @@ def _open(row: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
     return docs, values.view(np.int64).ravel()
 
 
-def shared_keys(docs: DataFrame, keys_of: Keys, parts: int, width: int) -> DataFrame:
-    """``doc_id`` and ``code`` (see :func:`codes`) of keys that two or more documents hold.
+def shared_keys(docs: DataFrame, keys_of: Keys, parts: int, width: int, within: bool = False) -> DataFrame:
+    """``doc_id`` and ``code`` (see :func:`codes`) of keys that two or more documents hold, or, with ``within``, one document twice.
 
     ``docs`` has ``doc_id`` and ``text``. ``keys_of`` takes texts and gives for
     each its keys and which of them are anchors; a key counts only if it is an
@@ -86,11 +86,11 @@ def shared_keys(docs: DataFrame, keys_of: Keys, parts: int, width: int) -> DataF
         held, size, spread = [], 0, 7919 * TaskContext.get().partitionId()
 
         def pack():
-            rows = list(_rows(*(np.concatenate(x) for x in zip(*held)), parts, width, spread))
+            rows = list(_rows(*(np.concatenate(x) for x in zip(*held)), parts, width, spread, within))
             return pa.RecordBatch.from_pylist(rows, schema)
 
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for start, texts in slices(batch):
                 for doc, (keys, anchor) in zip(ids[start:], keys_of(texts)):
                     if len(keys):
@@ -113,7 +113,7 @@ def shared_keys(docs: DataFrame, keys_of: Keys, parts: int, width: int) -> DataF
             key, owner = low[order] >> 1, who[order]
             new = np.concatenate([[True], key[1:] != key[:-1]])
             first = np.flatnonzero(new)
-            good = np.logical_or.reduceat(np.concatenate([[False], ~new[1:] & (owner[1:] != owner[:-1])]), first)
+            good = np.logical_or.reduceat(np.concatenate([[False], ~new[1:] & (within | (owner[1:] != owner[:-1]))]), first)
             good &= np.logical_or.reduceat((low[order] & 1).astype(bool), first)
             at = order[np.repeat(good, np.diff(np.append(first, len(key))))]
             who, code = who[at], (part << 8 * width) | (low[at] & -2)

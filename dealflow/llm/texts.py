@@ -7,7 +7,7 @@ a job, on any machine, gives the same word the same value.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -128,22 +128,37 @@ def id_filter(ids: DataFrame) -> np.ndarray:
     return found
 
 
-def passing(docs: DataFrame, ids: np.ndarray, inside: bool = True) -> DataFrame:
-    """``doc_id`` and the compressed ``packed`` text of the documents that pass an :func:`id_filter`, or of the others.
+def _hits(batch: pa.RecordBatch, ids: np.ndarray) -> np.ndarray:
+    place = batch.column("place").to_numpy()
+    return (ids[place >> 5] >> (place & 31).astype(np.uint32)) & 1 == 1
+
+
+def _placed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
+
+
+def passing(docs: DataFrame, ids: np.ndarray) -> DataFrame:
+    """The documents that pass an :func:`id_filter`, with their text compressed as ``packed``.
 
     What a shuffle of texts moves is two to three times smaller for being compressed.
     """
+    others = [c for c in docs.columns if c != "text"]
+
     def pack(batches):
         tool = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            place = batch.column("place").to_numpy()
-            batch = batch.filter(pa.array(((ids[place >> 5] >> (place & 31).astype(np.uint32)) & 1 == 1) == inside))
+            batch = batch.filter(pa.array(_hits(batch, ids)))
             for start, texts in slices(batch):
-                doc_ids = batch.column("doc_id").slice(start, len(texts))
-                yield pa.RecordBatch.from_arrays([doc_ids, pa.array([tool.compress(t) for t in texts], pa.binary())], ["doc_id", "packed"])
+                rest = [batch.column(c).slice(start, len(texts)) for c in others]
+                yield pa.RecordBatch.from_arrays([*rest, pa.array([tool.compress(t) for t in texts], pa.binary())], [*others, "packed"])
+
+    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others]
+    return _placed(docs).mapInArrow(pack, ", ".join([*kinds, "packed binary"]))
+
 
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place")
-    return docs.select("doc_id", "text", place).mapInArrow(pack, "doc_id long, packed binary")
+def others(docs: DataFrame, ids: np.ndarray, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``work`` makes of the documents that don't pass an :func:`id_filter`, where they are read."""
+    return _placed(docs).mapInArrow(lambda batches: work(batch.filter(pa.array(~_hits(batch, ids))) for batch in batches), schema)
 
 
 def unpacked(values: list[bytes]) -> list[bytes]:
