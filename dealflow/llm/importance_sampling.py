@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[str], np.ndarray
     for row, text in enumerate(texts):
         text, at, lead = text.as_py() or "", 0, 0
         while True:
-            end = at + PIECE
+            end = min(at + PIECE, len(text))
             while end < len(text) and not (text[end].isascii() and not text[end].isalnum()):
                 end += 1
             rows.append(row)
@@ -69,6 +70,27 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[str], np.ndarray
         yield np.array(rows), held, np.array(context)
 
 
+@lru_cache(256)
+def _carried(length: int) -> np.ndarray:
+    """What each value of a checksum's four bytes turns into over ``length`` more bytes; the parts of a checksum join by exclusive or."""
+    zeros = bytes(length)
+    nothing, tables = zlib.crc32(zeros), np.zeros((4, 256), np.int64)
+    for bit in range(32):
+        table, at = tables[bit // 8], 1 << bit % 8
+        table[at:2 * at] = table[:at] ^ zlib.crc32(zeros, 1 << bit) ^ nothing
+    return tables
+
+
+def longer(begun: np.ndarray, word: np.ndarray, words: list[bytes]) -> np.ndarray:
+    """Checksums of texts that go on with a word each, from the checksums so far."""
+    alone = np.array([zlib.crc32(w) for w in words], np.int64)
+    lengths, kind = np.unique([len(w) for w in words], return_inverse=True)
+    if not len(word):
+        return word
+    tables, kind = np.stack([_carried(int(n)) for n in lengths]), kind[word]
+    return alone[word] ^ tables[kind, 0, begun & 255] ^ tables[kind, 1, begun >> 8 & 255] ^ tables[kind, 2, begun >> 16 & 255] ^ tables[kind, 3, begun >> 24]
+
+
 def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For groups of pieces: the row of each piece, its number of features, and all their buckets in order of pieces."""
     for rows, held, context in _pieces(texts):
@@ -88,8 +110,7 @@ def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
             inside = np.flatnonzero(place >= n)
             pair = pa.array(gram[inside - 1] * max(len(names), 1) + word[inside]).dictionary_encode()
             distinct = pair.dictionary.to_numpy()
-            begun, last = checksums[distinct // max(len(names), 1)].tolist(), (distinct % max(len(names), 1)).tolist()
-            checksums = np.array([zlib.crc32(spaced[w], c) for w, c in zip(last, begun)], np.int64)
+            checksums = longer(checksums[distinct // max(len(names), 1)], distinct % max(len(names), 1), spaced)
             gram = np.zeros(len(word), np.int64)
             gram[inside] = pair.indices.to_numpy()
             counted = inside[new[inside]]
