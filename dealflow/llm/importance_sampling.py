@@ -171,7 +171,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     may = (F.col("n_words") >= least_words) & F.col("doc_id").isNotNull()
     order = [F.col("may").desc(), F.col("score").desc(), F.col("doc_id")]
     # Ranks over all documents without a task that sees them all: parts in order, and how many rows the parts before each have.
-    ranked = scored.withColumn("may", may).repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    ranked = scored.withColumn("may", may).checkpoint().repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     place = F.monotonically_increasing_id()
     ranked = ranked.withColumn("part", F.shiftright(place, 33)).withColumn("at", place.bitwiseAND((1 << 33) - 1))
     sizes = ranked.groupBy("part").agg(F.count("*").alias("n"), F.count_if("may").alias("able"))

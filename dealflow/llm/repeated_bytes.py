@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm.shared_keys import codes, parts_for, shared_keys
-from dealflow.llm.texts import id_filter, mixed, others, passing, text_bytes, unpacked, window_hashes
+from dealflow.llm.texts import id_filter, mixed, others, passing, stored, text_bytes, unpacked, window_hashes
 
 #: Bytes of the rolling hash.
 ROLL = 16
@@ -125,15 +125,27 @@ def _cores(length: int):
     return keys_of
 
 
+def _groups(batch: pa.RecordBatch, column: str) -> Iterator[tuple[np.ndarray, list[bytes], list[pa.Array]]]:
+    """Ids, texts and values of ``column`` of consecutive rows, about PIECE bytes of text at a time."""
+    ids, start, held, size = batch.column("doc_id").to_numpy(), 0, [], 0
+    for row, text in enumerate(batch.column("packed"), 1):
+        held += unpacked([text.as_py()])
+        size += len(held[-1])
+        if size >= PIECE or row == batch.num_rows:
+            yield ids[start:row], held, [value.values for value in batch.column(column)[start:row]]
+            start, held, size = row, [], 0
+
+
 def _shared_phrases(length: int, parts: int):
     """Phrases of the texts whose core occurs elsewhere too."""
     def found(batches):
         for batch in batches:
-            for doc, text, hits in zip(*(batch.column(c) for c in ("doc_id", "packed", "codes"))):
-                hits = np.array(hits.as_py())
-                for _, first, last, core, whole in text_phrases(unpacked([text.as_py()]), length):
+            for ids, texts, hits in _groups(batch, "codes"):
+                # A code that one text shares is shared by every text that has it.
+                hits = np.unique(pa.concat_arrays(hits).to_numpy())
+                for row, first, last, core, whole in text_phrases(texts, length):
                     some = np.isin(codes(core, parts, WIDTH), hits)
-                    columns = (np.full(int(some.sum()), doc.as_py()), first[some], last[some], core[some].view(np.int64), whole[some].view(np.int64))
+                    columns = (ids[row[some]], first[some], last[some], core[some].view(np.int64), whole[some].view(np.int64))
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "first", "last", "core", "whole"])
 
     return found
@@ -143,13 +155,17 @@ def _windows(length: int):
     """Names of all windows in the given phrases."""
     def found(batches):
         for batch in batches:
-            for doc, text, spans in zip(*(batch.column(c) for c in ("doc_id", "packed", "spans"))):
-                data = np.frombuffer(unpacked([text.as_py()])[0], np.uint8)
-                for span in spans.as_py():
-                    start = np.arange(span["last"] - span["first"] + 1)
-                    name = names(rolled(data[span["first"]:span["last"] + length]), start, length)
-                    columns = (np.full(len(start), doc.as_py()), start + span["first"], name.view(np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "at", "name"])
+            for ids, texts, spans in _groups(batch, "spans"):
+                for doc, text, span in zip(ids, texts, spans):
+                    first, last = (span.field(c).to_numpy() for c in ("first", "last"))
+                    for piece in np.unique(first // PIECE):
+                        here = first // PIECE == piece
+                        begin, end = int(first[here].min()), int(last[here].max()) + length
+                        n = last[here] - first[here] + 1
+                        start = np.arange(int(n.sum())) + np.repeat(first[here] - np.cumsum(n) + n, n)
+                        name = names(rolled(np.frombuffer(text[begin:end], np.uint8)), start - begin, length)
+                        columns = (np.full(len(start), doc), start, name.view(np.int64))
+                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "at", "name"])
 
     return found
 
@@ -187,15 +203,15 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     parts = parts_for(text_bytes(texts))
     marks = shared_keys(texts, _cores(length), parts, WIDTH, within=True).groupBy("doc_id").agg(F.collect_list("code").alias("codes")).checkpoint()
     held = passing(texts, id_filter(marks)).join(marks, "doc_id")
-    parse = held.mapInArrow(_shared_phrases(length, parts), "doc_id long, first long, last long, core long, whole long").checkpoint()
+    parse = stored(held.mapInArrow(_shared_phrases(length, parts), "doc_id long, first long, last long, core long, whole long"))
     dictionary = parse.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("place"))
-    dictionary = dictionary.checkpoint()
+    dictionary = stored(dictionary)
     whole = parse.join(dictionary.where("n > 1").select("core", "whole"), ["core", "whole"]).select("doc_id", "first", "last")
 
     # Phrases with a common core that differ further out, one of them met only once: their windows are compared.
     mixed = dictionary.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     edges = _by_text(dictionary.join(mixed, "core", "left_semi").select("place.*")).checkpoint()
-    windows = passing(texts, id_filter(edges)).join(edges, "doc_id").mapInArrow(_windows(length), "doc_id long, at long, name long").checkpoint()
+    windows = stored(passing(texts, id_filter(edges)).join(edges, "doc_id").mapInArrow(_windows(length), "doc_id long, at long, name long"))
     shared = windows.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     partly = windows.join(shared, "name").select("doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
     return whole.unionByName(partly)

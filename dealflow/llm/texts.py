@@ -15,6 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.session import new_run_dir
+
 #: Bytes hashed at a time; longer texts are cut at white space, so memory stays bounded.
 PIECE = 1 << 19
 
@@ -115,6 +117,13 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 20) ->
         yield start, held
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder: for many narrow rows, a fraction of what a checkpoint takes."""
+    path = new_run_dir(rows.sparkSession, "corpus")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def id_filter(ids: DataFrame) -> np.ndarray:
     """A bitmap of fixed size for the ``doc_id`` values of ``ids``, however many there are.
 
