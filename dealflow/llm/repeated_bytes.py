@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm.shared_keys import codes, parts_for, shared_keys
-from dealflow.llm.texts import id_filter, mixed, others, passing, stored, text_bytes, unpacked, window_hashes
+from dealflow.llm.texts import id_filter, mixed, others, passing, stored, text_bytes, unpacked
 
 #: Bytes of the rolling hash.
 ROLL = 16
@@ -47,7 +47,12 @@ def reach(length: int) -> int:
 
 
 def rolled(data: np.ndarray) -> np.ndarray:
-    return window_hashes(_BYTE[data], ROLL)
+    """A hash for each run of ROLL bytes: a polynomial, put together from halves."""
+    total, size, power = _BYTE[data], 1, np.array([_STEP])
+    while size < ROLL:
+        total = total[:-size] + total[size:] * power
+        size, power = 2 * size, power * power
+    return mixed(total)
 
 
 def names(roll: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
