@@ -38,7 +38,7 @@ def month_cutoff(date) -> Column:
     return F.add_months(_as_column(date), -1)
 
 
-def days_ago(n: int, as_of=None) -> Column:
+def days_ago(n: int | Column, as_of=None) -> Column:
     """``n`` days before the anchor date."""
     return F.date_sub(as_of_date(as_of), n)
 

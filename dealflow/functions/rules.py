@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.dates import utc_date
+from dealflow.functions.dates import days_ago, utc_date
 from dealflow.schemas import DECLARED_LENGTHS, MONEY
 
 # Rule names in the order they are reported.
@@ -81,7 +81,7 @@ def resolved_sale_date(loaded_at: str = "loaded_at") -> Column:
     load_day = utc_date(loaded_at)
     rel_ok = raw.rlike(RELATIVE_DATE_RE) & days.isNotNull() & (
         days <= F.datediff(load_day, F.lit(FIRST_DAY).cast("date")))
-    return F.when(iso_ok, iso).when(rel_ok, F.date_sub(load_day, days))
+    return F.when(iso_ok, iso).when(rel_ok, days_ago(days, load_day))
 
 
 def rule_checks(loaded_at: str = "loaded_at") -> list[tuple[str, Column]]:
@@ -112,11 +112,11 @@ def failing_rules(loaded_at: str = "loaded_at") -> Column:
 
 
 def coerced_columns(loaded_at: str = "loaded_at") -> list[Column]:
-    """The deals columns typed from a conforming raw row; strings are kept exactly."""
+    """The deals columns typed from a raw row; strings are kept exactly, and values that don't conform become null."""
     return [
         parsed_sale_id().alias("sale_id"),
         F.col("product"), F.col("region"),
-        rounded_amount().cast(MONEY).alias("amount"),
+        rounded_amount().try_cast(MONEY).alias("amount"),
         F.col("stage"), F.col("customer_name"),
         resolved_sale_date(loaded_at).alias("sale_date"),
         F.col("status"),

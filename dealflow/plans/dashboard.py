@@ -35,8 +35,8 @@ def _panel(df: DataFrame, name: str) -> DataFrame:
 
 
 def dashboard_panels(spark: SparkSession, deals: DataFrame, snapshot_root: str, as_of=None) -> DataFrame:
-    by_region = read_region_report(spark, snapshot_root, exact=True)
-    by_product = read_product_report(spark, snapshot_root, exact=True)
+    by_region = read_region_report(spark, snapshot_root, exact=True, ordered=False)
+    by_product = read_product_report(spark, snapshot_root, exact=True, ordered=False)
     live = last_month_sales_endpoint(deals, as_of)
     summary = pipeline_summary(by_region).select(
         F.col("total_deals").alias("deal_count"), F.col("total_pipeline").alias("total_amount"),

@@ -77,19 +77,19 @@ def refresh_snapshots(deals: DataFrame, root: str) -> DataFrame:
     return spark.createDataFrame([(regions, products)], "regions_processed bigint, products_processed bigint")
 
 
-def read_region_report(spark: SparkSession, root: str, exact: bool = False) -> DataFrame:
-    return read_published(spark, root, REGION_SNAPSHOT, "region", exact=exact)
+def read_region_report(spark: SparkSession, root: str, exact: bool = False, ordered: bool = True) -> DataFrame:
+    return read_published(spark, root, REGION_SNAPSHOT, "region", exact=exact, ordered=ordered)
 
 
-def read_product_report(spark: SparkSession, root: str, exact: bool = False) -> DataFrame:
-    return read_published(spark, root, PRODUCT_SNAPSHOT, "product", exact=exact)
+def read_product_report(spark: SparkSession, root: str, exact: bool = False, ordered: bool = True) -> DataFrame:
+    return read_published(spark, root, PRODUCT_SNAPSHOT, "product", exact=exact, ordered=ordered)
 
 
 def snapshot_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Both snapshots must describe the same deals: equal grand totals and deal counts."""
-    region = read_region_report(spark, root, exact=True).select(
+    region = read_region_report(spark, root, exact=True, ordered=False).select(
         F.lit(True).alias("is_region"), "total_amount", "deal_count")
-    product = read_product_report(spark, root, exact=True).select(
+    product = read_product_report(spark, root, exact=True, ordered=False).select(
         F.lit(False).alias("is_region"), "total_amount", "deal_count")
     side = F.col("is_region")
     totals = region.unionByName(product).agg(
@@ -108,8 +108,8 @@ def refresh_counts(spark: SparkSession, root: str) -> DataFrame:
     A null region or product is a record of its own and counts (a distinct
     count of the key would drop it).
     """
-    region = read_region_report(spark, root, exact=True).select(F.lit(1).alias("r"), F.lit(0).alias("p"))
-    product = read_product_report(spark, root, exact=True).select(F.lit(0).alias("r"), F.lit(1).alias("p"))
+    region = read_region_report(spark, root, exact=True, ordered=False).select(F.lit(1).alias("r"), F.lit(0).alias("p"))
+    product = read_product_report(spark, root, exact=True, ordered=False).select(F.lit(0).alias("r"), F.lit(1).alias("p"))
     return region.unionByName(product).agg(
         F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("regions_processed"),
         F.coalesce(F.sum("p"), F.lit(0)).cast("bigint").alias("products_processed"))

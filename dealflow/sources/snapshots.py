@@ -8,8 +8,9 @@ of their names.
 
 Reading is strict: a fixed schema, a failure on missing, truncated or
 unparsable records, and a failure on any record key that is not exactly a
-schema field (``REGION`` is an error, not a null ``region``). Whether all
-records are there is checked when snapshots are published.
+schema field (``REGION`` is an error, not a null ``region``). The array must
+open and close, and a published one hold as many records as were written, so a
+snapshot that lost lines or whole files fails instead of returning fewer rows.
 """
 
 from __future__ import annotations
@@ -62,16 +63,30 @@ def write_snapshot(df: DataFrame, path: str, keys: list[str], *, total: str = "t
     json_lines(df, keys, total).write.mode("overwrite").text(path)
 
 
-def read_snapshot(spark: SparkSession, path: str, report: str, *, exact: bool = False) -> DataFrame:
-    """The records of a stored report, in report order.
+def _whole(records: int | None) -> Column:
+    """A condition on one row of counts over the lines: raises unless they make one whole array, and is never true."""
+    whole = (F.col("opened") == 1) & (F.col("closed") == 1) & (F.lit(records is None) | (F.col("held") == F.lit(records)))
+    return F.when(whole, F.lit(False)).otherwise(F.raise_error(F.lit("snapshot is truncated or incomplete")).cast("boolean"))
+
+
+def read_snapshot(spark: SparkSession, path: str, report: str, *, exact: bool = False, records: int | None = None,
+                  ordered: bool = True) -> DataFrame:
+    """The records of a stored report, in report order unless ``ordered`` is off.
 
     Money and averages come back as doubles (the nearest double to the
-    stored decimal), or as the exact decimals with ``exact=True``.
+    stored decimal), or as the exact decimals with ``exact=True``. ``records``
+    is how many there must be, where that is known.
     """
     schema = REPORTS[report] if exact else as_floating(REPORTS[report])
+    text = spark.read.text(path)
     line = F.concat(F.lit("["), F.regexp_replace("value", r"^[\[,]|\]$", ""), F.lit("]"))
-    rows = from_json_records(spark.read.text(path).select(line.alias("value")), schema)
-    return rows.orderBy(*report_order("total_amount", [schema.fields[0].name]))
+    rows = from_json_records(text.select(line.alias("value")), schema)
+    lines = text.agg(F.count_if(F.col("value").startswith("[")).alias("opened"), F.count_if(F.col("value").endswith("]")).alias("closed"),
+                     F.count_if(~F.col("value").isin("[]", "")).alias("held"))
+    # The counts are a row of the same query that always drops out, so the check costs no job of its own.
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    rows = rows.unionByName(lines.where(_whole(records)).select(*nothing))
+    return rows.orderBy(*report_order("total_amount", [schema.fields[0].name])) if ordered else rows
 
 
 # ---- publishing a consistent set of snapshots ------------------------------------
@@ -80,24 +95,30 @@ PUBLISH_LOG = "_published"
 VERSIONS = "versions"
 
 
-PUBLISH_LOG_SCHEMA = "version string, seq bigint, published_at timestamp"
+PUBLISH_LOG_SCHEMA = "version string, seq bigint, records map<string,bigint>, published_at timestamp"
 
 
 def _published_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(PUBLISH_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/{PUBLISH_LOG}")
 
 
-def published_version(spark: SparkSession, root: str) -> str:
-    """Folder of the latest published set of snapshots below ``root``; fails if none was published."""
-    version = _published_log(spark, root).agg(F.max_by("version", F.struct("seq", "published_at"))).first()[0]
-    if version is None:
+def latest_publication(spark: SparkSession, root: str) -> tuple[str, dict[str, int]]:
+    """Folder of the latest published set of snapshots below ``root``, and how many records each holds; fails if there is none."""
+    latest = _published_log(spark, root).agg(F.max_by(F.struct("version", "records"), F.struct("seq", "published_at"))).first()[0]
+    if latest is None:
         raise FileNotFoundError(f"no snapshots have been published below {root}")
-    return f"{root.rstrip('/')}/{VERSIONS}/{version}"
+    return f"{root.rstrip('/')}/{VERSIONS}/{latest['version']}", latest["records"]
+
+
+def published_version(spark: SparkSession, root: str) -> str:
+    """Folder of the latest published set of snapshots below ``root``."""
+    return latest_publication(spark, root)[0]
 
 
-def read_published(spark: SparkSession, root: str, name: str, report: str, *, exact: bool = False) -> DataFrame:
+def read_published(spark: SparkSession, root: str, name: str, report: str, *, exact: bool = False, ordered: bool = True) -> DataFrame:
     """The records of the currently published snapshot ``name`` (a region or product report)."""
-    return read_snapshot(spark, f"{published_version(spark, root)}/{name}", report, exact=exact)
+    folder, records = latest_publication(spark, root)
+    return read_snapshot(spark, f"{folder}/{name}", report, exact=exact, records=records[name], ordered=ordered)
 
 
 def publish_snapshots(reports: dict, root: str) -> dict[str, int]:
@@ -119,14 +140,14 @@ def publish_snapshots(reports: dict, root: str) -> dict[str, int]:
     for name, (df, keys, expected) in reports.items():
         path = f"{root}/{VERSIONS}/{version}/{name}"
         write_snapshot(df, path, keys)
-        counts[name] = read_snapshot(spark, path, _report_of(name), exact=True).count()
+        counts[name] = read_snapshot(spark, path, _report_of(name), exact=True, ordered=False).count()
         if expected is not None and counts[name] != expected:
             raise RuntimeError(f"snapshot {name} holds {counts[name]} records, {expected} were written")
     try:
         previous = _published_log(spark, root).agg(F.max("seq")).first()[0] or 0
     except AnalysisException:
         previous = 0  # nothing published yet
-    (spark.createDataFrame([(version, previous + 1)], "version string, seq bigint")
+    (spark.createDataFrame([(version, previous + 1, counts)], "version string, seq bigint, records map<string,bigint>")
      .withColumn("published_at", F.current_timestamp())
      .write.mode("append").parquet(f"{root}/{PUBLISH_LOG}"))
     return counts

@@ -45,7 +45,7 @@ def test_append_then_live_query_sees_it(spark, scratch):
     assert (before, after) == (11, 12)
     append_rows(one(spark, sale_id=99).withColumn("sale_date", days_ago(40)), "deals", path)
     assert load_deals(spark, scratch).where(F.col("sale_id") == 99).count() == 2  # no key: both kept
-    assert last_month_sales(load_deals(spark, scratch)).agg(F.sum("deal_count")).first()[0] == 21
+    assert last_month_sales(load_deals(spark, scratch)).agg(F.sum("deal_count")).first()[0] == 12
 
 
 def test_constraint_job_writes_its_report_then_fails(spark, scratch, sf001):

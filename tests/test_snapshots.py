@@ -15,7 +15,7 @@ from dealflow.functions.money import format_currency
 from dealflow.operators import reports as R
 from dealflow.plans import refresh as RF
 from dealflow.plans.dashboard import dashboard_panels
-from dealflow.sources.snapshots import read_snapshot, write_snapshot
+from dealflow.sources.snapshots import latest_publication, read_snapshot, write_snapshot
 
 
 def _text(path):
@@ -81,6 +81,33 @@ def test_bad_snapshot_fails(spark, scratch, content):
         read_snapshot(spark, folder, "region").collect()
 
 
+def test_report_that_lost_lines_or_files_fails(spark, scratch):
+    deals = seed_deals(spark)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the snapshot has several files
+    try:
+        RF.refresh_snapshots(deals, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    folder, records = latest_publication(spark, scratch)
+    parts = {p: open(f"{folder}/by_region/{p}").read() for p in sorted(os.listdir(f"{folder}/by_region")) if p.startswith("part-")}
+    lines = [line for text in parts.values() for line in text.splitlines()]
+    assert records["by_region"] == len(lines) == 4 and sum(map(bool, parts.values())) > 1
+    for kept in range(4):  # cut after every line, down to a file of zero bytes
+        os.makedirs(f"{scratch}/cut{kept}")
+        with open(f"{scratch}/cut{kept}/part-0.txt", "w") as out:
+            out.write("\n".join(lines[:kept]))
+        with pytest.raises(Exception, match="truncated"):
+            read_snapshot(spark, f"{scratch}/cut{kept}", "region").collect()
+    for lost in [p for p, text in parts.items() if text]:
+        for p, text in parts.items():
+            os.makedirs(f"{scratch}/without-{lost}", exist_ok=True)
+            if p != lost:
+                with open(f"{scratch}/without-{lost}/{p}", "w") as out:
+                    out.write(text)
+        with pytest.raises(Exception, match="truncated"):
+            read_snapshot(spark, f"{scratch}/without-{lost}", "region", records=records["by_region"]).count()
+
+
 def test_missing_snapshot_fails(spark, scratch):
     with pytest.raises(Exception):
         read_snapshot(spark, f"{scratch}/nothing_here", "region").collect()
