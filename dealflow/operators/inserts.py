@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dealflow.functions import measures as M
-from dealflow.functions.dates import month_start, utc_date
+from dealflow.functions.dates import MICROS_PER_DAY, last_refresh_before, month_start, utc_date
 from dealflow.functions.rules import coerced_columns, failing_rules
 from dealflow.schemas import MONEY_SUM
 
@@ -165,3 +165,24 @@ def lag_by_region(deals: DataFrame, inserts: DataFrame, at, cached_at) -> DataFr
         (F.coalesce("live_total", F.lit(0)) - F.coalesce("cached_total", F.lit(0))).cast("decimal(23,2)")
         .alias("delta_total"),
         (F.col("live_deals") - F.col("cached_deals")).alias("delta_deals"))
+
+
+def report_changes(deals: DataFrame, inserts: DataFrame) -> DataFrame:
+    """For every daily refresh, the groups of both reports that gained rows since the one before, and their new totals.
+
+    Rows are reduced to one per refresh and group before running totals are
+    taken, so a window holds one group's refreshes, however many deals it has.
+    """
+    at = F.unix_micros("loaded_at") + (MICROS_PER_DAY - 1)  # the first refresh at or after the load
+    added = accepted_rows(inserts, with_load_time=True).withColumn("refreshed_at", last_refresh_before(F.timestamp_micros(at)))
+    rows = deals.select(F.lit(None).cast("timestamp").alias("refreshed_at"), "region", "product", "amount").unionByName(
+        added.select("refreshed_at", "region", "product", "amount"))
+    both = rows.groupBy("refreshed_at", "region", "product").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast(MONEY_SUM).alias("amount"))
+    group = F.explode(F.array(*[F.struct(F.lit(r).alias("report"), F.col(r).alias("group_key")) for r in ("region", "product")]))
+    each = both.select("refreshed_at", "n", "amount", group.alias("g")).groupBy("refreshed_at", "g.report", "g.group_key").agg(
+        F.sum("n").alias("added_deals"), F.sum("amount").cast(MONEY_SUM).alias("added"))
+    upto = Window.partitionBy("report", "group_key").orderBy(F.col("refreshed_at").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    each = each.withColumn("deal_count", F.sum("added_deals").over(upto)).withColumn("total_amount", F.sum("added").over(upto).cast(MONEY_SUM))
+    return each.where("refreshed_at is not null").select(
+        "refreshed_at", "report", "group_key", "deal_count", "total_amount", "added_deals",
+        F.coalesce("added", F.lit(0)).cast(MONEY_SUM).alias("added_amount"), (F.col("deal_count") == F.col("added_deals")).alias("is_new"))

@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dealflow.operators.components import connected_components
 from dealflow.functions import measures as M
+from dealflow.functions.dates import month_start
 from dealflow.functions.text import name_key
 from dealflow.schemas import MONEY_SUM
 
@@ -130,3 +132,23 @@ def account_name_components(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     return (labels.join(sizes, on="label").join(ids, on="label", how="left")
             .select(F.col("node").alias("name_key"), F.col("label").alias("component_key"), "component_size",
                     F.coalesce("account_ids", F.array().cast("array<bigint>")).alias("account_ids")))
+
+
+def customer_cohort_retention(deals: DataFrame) -> DataFrame:
+    """Customers by the month of their first deal, and how many of them deal in each later month.
+
+    Deals are reduced to one row per customer and month before anything is
+    ordered, so a window holds one customer's months, never its deals.
+    """
+    named = deals.where("sale_date is not null and customer_name is not null").groupBy("customer_name", month_start("sale_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("deals"), F.sum("amount").cast(MONEY_SUM).alias("amount"))
+    keys = named.select("customer_name").distinct().withColumn("customer", name_key("customer_name")).where("customer is not null")
+    months = named.join(keys, on="customer_name").groupBy("customer", "month").agg(F.sum("deals").alias("deals"), F.sum("amount").cast(MONEY_SUM).alias("amount"))
+    months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer")))
+    since = (12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")).cast("int")
+    cohorts = months.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("deals").alias("deal_count"), F.sum("amount").cast(MONEY_SUM).alias("total_amount"))
+    # Every customer of a cohort has a deal in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention"), "deal_count", "total_amount")

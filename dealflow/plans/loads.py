@@ -7,6 +7,7 @@ Store layout (a folder in shared storage)::
     runs/<run_id>/ledger      batch_id and verdict of every batch the run decided
     runs/<run_id>/state       (incremental refresh) mergeable partial sums per report group
     commits/                  one record per committed run: run_id, seq, whether it refreshed the snapshots
+    stream/rows               raw rows that a stream appended, each once (see ``dealflow.streaming.inserts``)
 
 A run writes everything below its own folder and commits by appending its
 record to ``commits`` last. Readers only trust committed runs, so a run
@@ -14,6 +15,10 @@ that stops at any point leaves nothing behind that counts; running again
 decides the same batches again. A batch in a committed ledger is never
 loaded again, however often it is delivered. The base deals table is never
 modified: current deals are the base rows plus the committed runs' rows.
+
+A stream can't know whether a batch is complete, so it only appends rows, and
+the verdict on its batches is found when they are read. Batches that a run has
+decided are left out there, and runs leave out batches that a stream has begun.
 """
 
 from __future__ import annotations
@@ -25,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from dealflow.functions import measures as M
-from dealflow.operators.inserts import DEAL_COLUMNS, RAW_VALUES, latest_by_sale_id, ruled_rows
+from dealflow.operators.inserts import DEAL_COLUMNS, RAW_VALUES, accepted_rows, latest_by_sale_id, rejected_rows, ruled_rows
+from dealflow.operators.reports import last_month_sales
 from dealflow.functions.rules import coerced_columns
 from dealflow.schemas import MONEY_SUM
 from dealflow.sources.snapshots import publish_snapshots
@@ -75,9 +81,26 @@ def runs_part(spark: SparkSession, store: str, part: str, after_seq: int = 0) ->
     return data.withColumn("_run", run).join(committed, on="_run", how="left_semi").drop("_run")
 
 
+def streamed_rows(spark: SparkSession, store: str) -> DataFrame | None:
+    """Raw rows that a stream has appended, without batches that a committed run decided."""
+    rows, ledger = _read_or_none(spark, f"{store}/stream/rows"), runs_part(spark, store, "ledger")
+    return rows if rows is None or ledger is None else rows.join(ledger.select("batch_id"), on="batch_id", how="left_anti")
+
+
+def _with_streamed(part: DataFrame | None, streamed: DataFrame | None) -> DataFrame | None:
+    return streamed if part is None else part if streamed is None else part.unionByName(streamed)
+
+
 def loaded_rows(spark: SparkSession, store: str) -> DataFrame | None:
-    """Accepted rows of every committed run."""
-    return runs_part(spark, store, "rows")
+    """Accepted rows of every committed run and of the stream."""
+    streamed = streamed_rows(spark, store)
+    return _with_streamed(runs_part(spark, store, "rows"), None if streamed is None else accepted_rows(streamed, with_load_time=True))
+
+
+def quarantined_rows(spark: SparkSession, store: str) -> DataFrame | None:
+    """Raw rows of every rejected batch, from runs and the stream, with the rules they break."""
+    streamed = streamed_rows(spark, store)
+    return _with_streamed(runs_part(spark, store, "quarantine"), None if streamed is None else rejected_rows(streamed))
 
 
 def current_deals(spark: SparkSession, deals: DataFrame, store: str) -> DataFrame:
@@ -87,9 +110,10 @@ def current_deals(spark: SparkSession, deals: DataFrame, store: str) -> DataFram
 
 
 def pending_batches(spark: SparkSession, inserts: DataFrame, store: str, max_batches: int | None) -> DataFrame:
-    """Insert rows of batches that no committed run has decided."""
-    ledger = runs_part(spark, store, "ledger")
-    new = inserts if ledger is None else inserts.join(ledger.select("batch_id"), on="batch_id", how="left_anti")
+    """Insert rows of batches that no committed run has decided and no stream has begun."""
+    new = inserts
+    for known in (runs_part(spark, store, "ledger"), _read_or_none(spark, f"{store}/stream/rows")):
+        new = new if known is None else new.join(known.select("batch_id"), on="batch_id", how="left_anti")
     if max_batches is not None:
         first = (new.groupBy("batch_id").agg(F.min("loaded_at").alias("t"))
                  .orderBy("t", "batch_id").limit(max_batches).select("batch_id"))
@@ -142,12 +166,26 @@ def load_insert_batches(spark: SparkSession, inserts: DataFrame, store: str,
     return rows.select("batch_id", "row_no", *DEAL_COLUMNS)
 
 
+def live_report_after_load(spark: SparkSession, deals: DataFrame, inserts: DataFrame, store: str, as_of=None) -> DataFrame:
+    """Load new batches, then answer the live trailing-month query from base deals and everything loaded.
+
+    Cached snapshots stay as they were last refreshed.
+    """
+    load_insert_batches(spark, inserts, store)
+    return last_month_sales(current_deals(spark, deals, store), as_of)
+
+
 def merge_deals(spark: SparkSession, inserts: DataFrame, store: str) -> DataFrame:
-    """Load new batches and write the keyed deals table anew: per sale_id the latest load, with its versions.
+    """Load new batches and store the keyed deals table that results.
 
     Batches load once, so merging the same inserts again leaves the table as it is.
     """
     load_insert_batches(spark, inserts, store)
+    return store_keyed_deals(spark, store)
+
+
+def store_keyed_deals(spark: SparkSession, store: str) -> DataFrame:
+    """Write the keyed deals table anew from all loaded rows: per sale_id the latest load, with its versions."""
     path = f"{store}/keyed/{uuid.uuid4().hex}"
     latest_by_sale_id(loaded_rows(spark, store)).drop("row_no").write.parquet(path)
     return spark.read.parquet(path)

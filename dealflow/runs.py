@@ -24,6 +24,7 @@ from dealflow.operators import reports as R
 from dealflow.operators import requests as RQ
 from dealflow.plans import dashboard as D
 from dealflow.plans import refresh as RF
+from dealflow.schemas import DEALS
 from dealflow.session import new_run_dir
 from dealflow.sources.tables import load_table
 
@@ -253,6 +254,10 @@ def account_key_totals(spark, root):
     return N.account_key_totals(_deals(spark, root))
 
 
+def customer_cohort_retention(spark, root):
+    return N.customer_cohort_retention(_deals(spark, root))
+
+
 def deal_account_fuzzy_match(spark, root):
     return N.deal_account_fuzzy_match(_deals(spark, root), _t(spark, root, "accounts"))
 
@@ -275,6 +280,10 @@ def approx_latency_percentiles(spark, root):
     return RQ.approx_latency_percentiles(_t(spark, root, "api_requests"))
 
 
+def endpoint_outages(spark, root):
+    return RQ.endpoint_outages(_t(spark, root, "api_requests"))
+
+
 def cached_response_age(spark, root):
     return RQ.cached_response_age(_t(spark, root, "api_requests"))
 
@@ -327,6 +336,34 @@ def load_insert_batches(spark, root):
     return load(spark, _t(spark, root, "deal_inserts"), new_run_dir(spark, "deal_store"))
 
 
+def live_report_after_load(spark, root):
+    from dealflow.plans.loads import live_report_after_load as report
+    return report(spark, _deals(spark, root), _t(spark, root, "deal_inserts"), new_run_dir(spark, "deal_store"), AS_OF)
+
+
+def warehouse_initial_load(spark, root):
+    from dealflow.plans.warehouse import initial_load
+    return initial_load(_stored(spark, root), new_run_dir(spark, "warehouse"))
+
+
+def deals_json_export(spark, root):
+    from dealflow.sources.exports import export_records, read_export
+    folder = new_run_dir(spark, "export")
+    export_records(_deals(spark, root), folder)
+    return read_export(spark, folder, DEALS)
+
+
+def monthly_deals_store(spark, root):
+    from dealflow.plans.monthly import load_by_month, stored_months
+    store = new_run_dir(spark, "monthly_store")
+    load_by_month(spark, _deals(spark, root), _t(spark, root, "deal_inserts"), store)
+    return stored_months(spark, store)
+
+
+def report_change_history(spark, root):
+    return I.report_changes(_deals(spark, root), _t(spark, root, "deal_inserts"))
+
+
 def bookmarked_incremental_refresh(spark, root):
     from dealflow.plans.loads import incremental_refresh
     return incremental_refresh(spark, _deals(spark, root), _t(spark, root, "deal_inserts"),
@@ -350,12 +387,20 @@ def _batch_sums(spark, root, lateness_days=None):
     return accepted_sums(spark, store)
 
 
+def _streamed_store(spark, root) -> str:
+    """A store whose deals include what the stream of insert batches has brought."""
+    from dealflow.streaming.inserts import insert_stream, stream_into_store
+    store = new_run_dir(spark, "deal_store")
+    stream_into_store(insert_stream(spark, _stream_source(root, "deal_inserts")), store).awaitTermination()
+    return store
+
+
 def stream_load_insert_batches(spark, root):
-    """Accepted rows of the streamed inserts, and beside them the rejected ones, as tables."""
-    rows, store = stream_dedup_inserts(spark, root), new_run_dir(spark, "deal_store")
-    I.rejected_rows(rows).write.parquet(f"{store}/quarantine")
-    I.accepted_rows(rows).write.parquet(f"{store}/rows")
-    return spark.read.parquet(f"{store}/rows")
+    """Rows that the stream has loaded, as reports read them; rejected batches go to a quarantine table."""
+    from dealflow.plans.loads import loaded_rows, quarantined_rows
+    store = _streamed_store(spark, root)
+    quarantined_rows(spark, store).write.parquet(f"{store}/stream/quarantine")
+    return loaded_rows(spark, store).drop("loaded_at")
 
 
 def stream_region_totals(spark, root):
@@ -374,7 +419,8 @@ def stream_watermarked_daily_totals(spark, root):
 
 
 def stream_upsert_deals(spark, root):
-    return I.upsert_by_sale_id(stream_dedup_inserts(spark, root))
+    from dealflow.plans.loads import store_keyed_deals
+    return store_keyed_deals(spark, _streamed_store(spark, root))
 
 
 def stream_dedup_inserts(spark, root):

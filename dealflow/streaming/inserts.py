@@ -54,6 +54,11 @@ def dedup_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bo
     return writer.start(out)
 
 
+def stream_into_store(stream: DataFrame, store: str, available_now: bool = True) -> StreamingQuery:
+    """Append rows to the deals store, whose readers (``dealflow.plans.loads``) see complete and sound batches at once."""
+    return dedup_stream(stream, f"{store}/stream/rows", f"{store}/stream/_checkpoint", available_now)
+
+
 def run_batch_sums(stream: DataFrame, store: str, lateness_days: int | None = None,
                    available_now: bool = True) -> StreamingQuery:
     """Keep sums per batch, deal date and region current below ``store``.
