@@ -12,12 +12,13 @@ An item's answer is its last sentence, or its last quarter if it has one
 sentence only. Case and ASCII punctuation don't count. Items and documents that
 are null or have no words match nothing. Texts that share an id are items of their
 own. Repeated rows are checked each. Other columns are ignored. A benchmark above a size limit is indexed in parts, so what
-is sent to tasks stays bounded.
+is sent to tasks stays bounded; weights rest on the whole benchmark, so they don't depend on the parts.
 """
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -64,10 +65,26 @@ def _runs(words: np.ndarray) -> np.ndarray:
     return np.unique(window_hashes(words, min(RUN, len(words)))) if len(words) else words
 
 
+class Statistics(NamedTuple):
+    """What the weights need to know of the whole benchmark: number of items, and their mean and greatest length in words."""
+
+    items: int
+    mean_length: float
+    longest: int
+
+
+def _described(batches):
+    for batch in batches:
+        words = _words([text.encode() for text in batch.column("text").to_pylist()])
+        terms = pa.array([np.unique(w).view(np.int64) for w in words], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array([len(w) for w in words], pa.int64()), terms], ["part", "length", "terms"])
+
+
 class ItemIndex:
     """BM25 weights of the items' words, as shares of each item's score for itself, with block maxima."""
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    def __init__(self, items: list[tuple[int, str]], whole: Statistics, held: dict[int, int]) -> None:
+        """``held`` says how many items of the whole benchmark hold each word, by its hash as a signed number."""
         items = sorted(((i, t, w) for (i, t), w in zip(items, _words([t.encode() for _, t in items])) if len(w)), key=lambda x: (len(x[2]), x[0], x[1]))
         self.ids = np.array([i for i, _, _ in items], np.int64)
         parts = [question_and_answer(t) for _, t, _ in items]
@@ -77,13 +94,13 @@ class ItemIndex:
         for at, (_, _, words) in enumerate(items):
             np.add.at(count[:, at], np.searchsorted(self.terms, words), 1)
         length = np.maximum(count.sum(0), 1)
-        held = (count > 0).sum(1)[:, None]
-        rare = np.log1p((len(items) - held + 0.5) / (held + 0.5))
-        weight = rare * count * (K1 + 1) / (count + K1 * (1 - B + B * length / max(length[:len(items)].mean(), 1)) + 1e-9) if items else count
+        held = np.array([held[t] for t in self.terms.view(np.int64).tolist()])[:, None]
+        rare = np.log1p((whole.items - held + 0.5) / (held + 0.5)) if items else count
+        weight = rare * count * (K1 + 1) / (count + K1 * (1 - B + B * length / whole.mean_length) + 1e-9) if items else count
         self.weight = (weight / np.maximum(weight.sum(0), 1e-9)).astype(np.float32)
         self.block_max = self.weight.reshape(len(self.terms), -1, BLOCK).max(2) if items else self.weight
         self.most = self.weight.max(1, initial=0)
-        self.stride = int(max(length.max(initial=0), 32))
+        self.stride = max(whole.longest, 32)
 
     def retrieve(self, words: np.ndarray, least: float) -> list[tuple[int, float]]:
         """Places and best scores of items that a passage of the document reaches."""
@@ -117,9 +134,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = L
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES) or 1
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(parts)))
+    described = items.mapInArrow(_described, "part long, length long, terms array<long>").where("length > 0").checkpoint()
+    whole = Statistics(*described.agg(F.count("*"), F.coalesce(F.avg("length"), F.lit(1.0)), F.coalesce(F.max("length"), F.lit(0))).first())
+    terms = described.select("part", F.explode("terms").alias("term"))
+    held = terms.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts")).checkpoint()
     found = None
     for part in range(parts):
-        index = ItemIndex([tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()])
+        words = {r["term"]: r["n"] for r in held.where(F.array_contains("parts", F.lit(part).cast("long"))).select("term", "n").toLocalIterator()}
+        index = ItemIndex([tuple(r) for r in items.where(F.col("part") == part).select("item_id", "text").collect()], whole, words)
 
         def scan(batches, index=index):
             for batch in batches:

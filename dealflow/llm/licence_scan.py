@@ -27,10 +27,10 @@ EQUIVALENT = {"licence": "license", "licenced": "licensed", "licences": "license
               "regents and contributors": "copyright holders and contributors", "regents or contributors": "copyright holder or contributors",
               "1 redistributions of source": "redistributions of source", "2 redistributions in binary": "redistributions in binary", "3 neither the name": "neither the name"}
 #: Lines that differ between copies of one licence: who holds the copyright, and the address to write to.
-HOLDER = (r"(?m)^\W*(?:copyright\s*(?:\(c\)|©|\d{4}|<|\[|the [^\n]*(?:authors|contributors|developers|regents))|(?:\(c\)|©)\s*\d{4}|all rights reserved\W*$"
+HOLDER = (r"(?m)^[^\w\n]*(?:copyright\s*(?:\(c\)|©|\d{4}|<|\[|the [^\n]*(?:authors|contributors|developers|regents))|(?:\(c\)|©)\s*\d{4}|all rights reserved[^\w\n]*$"
           r"|51 franklin st|59 temple place|675 mass ave)[^\n]*$")
 #: Title lines, which copies of short licences have or lack.
-TITLE = (r"(?m)^\W*(?:spdx-license-identifier:[^\n]*|(?:the\s+)?(?:mit|expat|isc|zlib|0?bsd|(?:new|modified|revised|simplified|zero-clause|(?:\d|two|three)[- ]clause) bsd"
+TITLE = (r"(?m)^[^\w\n]*(?:spdx-license-identifier:[^\n]*|(?:the\s+)?(?:mit|expat|isc|zlib|0?bsd|(?:new|modified|revised|simplified|zero-clause|(?:\d|two|three)[- ]clause) bsd"
          r"|boost software license|(?:the )?unlicense)\b[^\n.,;:]{0,60}(?:1\.0[^\n]{0,30})?)$")
 #: What stands before and after a licence's name in a one-line notice.
 BEFORE = (r"^(?:(?:(?:this|the|our|all|its) (?:\S+ ){0,6}?(?:is|are) |(?:it|code|text|content) is )?(?:dual |also |made |freely )?(?:licensed|released|distributed|published|provided|available|offered|shared)"

@@ -202,7 +202,7 @@ def near_duplicate_links(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     # A centre of many documents is searched by pairs of blocks, each in a task of its own.
     rest = rest.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rest = rest.select("*", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    among = rest.groupBy("centre", "i", "j").applyInArrow(_among, "doc_id long, centre long")
+    among = rest.repartition("centre", "i", "j").groupBy("centre", "i", "j").applyInArrow(_among, "doc_id long, centre long")
     return compared.where("linked").select("doc_id", "centre").union(among)
 
 

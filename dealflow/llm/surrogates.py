@@ -18,11 +18,14 @@ input are kept as they are but the text and, where there is one, ``n_chars``.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: The session setting that holds the key of the surrogates.
+KEY_CONF = "spark.dealflow.surrogateKey"
 #: Titles that give a gender, and those that don't.
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа"
@@ -79,7 +82,7 @@ def _plain(kind: Column, entity: Column) -> Column:
     """The form in which different spellings of an entity are one."""
     digits = F.regexp_replace(entity, r"\D", "")
     return (F.when(kind == "email", F.lower(entity)).when(kind.isin("card", "phone"), digits).when(kind == "ip", entity)
-            .otherwise(F.regexp_replace(entity, r"\.", "")))
+            .otherwise(F.lower(entity)))
 
 
 def _characters(text: Column, digest: Column, keep: Column) -> Column:
@@ -103,55 +106,103 @@ def _card(entity: Column, digest: Column) -> Column:
     return F.concat(F.substring(drawn, F.lit(1), F.length(drawn) - 1), F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _name(entity: Column, digest: Column) -> Column:
-    """The title if there is one, then a given name of its gender if there were two names, and a family name, in the same script."""
-    title = F.regexp_extract(entity, r"^\S+", 0)
-    latin = ~entity.rlike(r"\p{IsCyrillic}")
-    gender = F.when(title.rlike(rf"^(?:{FEMALE}|{WOMEN})\.?$"), "female").when(title.rlike(rf"^(?:{MALE}|{MEN})\.?$"), "male").otherwise(
-        F.when(_number(digest, 0, 1) % 2 == 0, "male").otherwise("female"))
-    pick = lambda words, at: F.get(_split(words), (_number(digest, at, 4) % len(words.split())).cast("int"))
-    given = F.coalesce(*(F.when((gender == g) & (latin == (script == "latin")), pick(words, 1)) for (g, script), words in GIVEN.items()))
-    family = lambda words: F.initcap(F.concat(*(pick(words, at) for at in range(8, 32, 4))))
-    family = F.when(latin, family(SYLLABLES["latin"])).otherwise(family(SYLLABLES["cyrillic"]))
-    titled, names = title.rlike(rf"^(?:{MALE}|{FEMALE}|{NEUTRAL})\.?$"), F.size(F.split(entity, " "))
-    return F.when(~titled & (names == 1), family).when(~titled, F.concat_ws(" ", given, family)).when(names > 2, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
+def _given(word: Column, gender: Column, digest: Column, draw: Column) -> Column:
+    """A given name of the gender and script, more of them joined the more often it was drawn."""
+    latin = ~word.rlike(r"\p{IsCyrillic}")
+    gender = F.coalesce(gender, F.when(_number(digest, 0, 1) % 2 == 0, "male").otherwise("female"))
 
+    def pick(at):
+        return F.coalesce(*(F.when((gender == g) & (latin == (script == "latin")), F.get(_split(names), (_number(digest, at, 4) % len(names.split())).cast("int")))
+                            for (g, script), names in GIVEN.items()))
 
-def _surrogate(kind: Column, entity: Column, digest: Column) -> Column:
+    return F.concat_ws("-", pick(1), F.when(draw > 0, pick(5)), F.when(draw > 2, pick(9)), F.when(draw > 4, pick(13)), F.when(draw > 6, _family(word, digest, draw)))
+
+
+def _family(word: Column, digest: Column, draw: Column) -> Column:
+    """A made-up family name in the same script."""
+    def made(syllables):
+        pick = lambda at: F.get(_split(syllables), (_number(digest, at, 4) % len(syllables.split())).cast("int"))
+        return F.initcap(F.concat(*map(pick, range(8, 32, 4)), F.when(draw > 2, F.concat(*map(pick, range(32, 60, 4)))).otherwise("")))
+
+    return F.when(word.rlike(r"\p{IsCyrillic}"), made(SYLLABLES["cyrillic"])).otherwise(made(SYLLABLES["latin"]))
+
+
+def _surrogate(kind: Column, entity: Column, gender: Column, digest: Column, draw: Column) -> Column:
+    """A replacement in the entity's format. Where drawing anew didn't help, addresses and phone numbers grow."""
     octets = [(_number(digest, 4 * i, 4) % 254 + 1).cast("string") for i in range(4)]
     at = F.instr(entity, "@")
-    mail = F.concat(_characters(F.substring(entity, F.lit(1), at - 1), digest, F.lit(0)), F.lit("@"),
+    more = F.substring(digest, F.lit(1), F.greatest(draw - 2, F.lit(0)))
+    letters, digits = F.translate(more, "0123456789", "ghijklmnop"), F.translate(more, "abcdef", "012345")
+    mail = F.concat(_characters(F.substring(entity, F.lit(1), at - 1), digest, F.lit(0)), letters, F.lit("@"),
                     _characters(F.regexp_extract(entity, r"@(.*)\.[^.]+$", 1), F.sha2(F.concat(digest, F.lit("@")), 256), F.lit(0)), F.lit(".example"))
     country = F.length(F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ ./(-])|\(?0)", 0))
     return (F.when(kind == "email", mail).when(kind == "ip", F.concat_ws(".", *octets)).when(kind == "card", _card(entity, digest))
-            .when(kind == "phone", _characters(entity, digest, country)).otherwise(_name(entity, digest)))
+            .when(kind == "phone", F.concat(_characters(entity, digest, country), digits)).when(kind == "given", _given(entity, gender, digest, draw))
+            .otherwise(_family(entity, digest, draw)))
 
 
-def surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``entity`` and its ``surrogate`` for distinct ``entity`` texts: different entities get different ones."""
-    entity = F.col("entity")
-    kind = reduce(lambda rest, k: F.when(entity.rlike(rf"^(?:{KINDS[k]})$"), k).otherwise(rest), ["phone", "card", "ip", "email"], F.lit("name"))
-    drawn = entities.select("entity", kind.alias("kind")).withColumn("plain", _plain(F.col("kind"), entity)).withColumn("draw", F.lit(0))
+def _distinct_surrogates(parts: DataFrame, key: str) -> DataFrame:
+    """``surrogate`` for each ``kind``, ``part`` and ``gender``, different for different parts."""
+    part, who = F.col("part"), F.concat_ws("\u0001", "plain", "gender")
+    drawn = parts.withColumn("plain", _plain(F.col("kind"), part)).withColumn("who", who).withColumn("draw", F.lit(0))
     taken = drawn.select(F.col("kind"), F.col("plain").alias("made_plain")).distinct()
     while True:
-        digest = F.sha2(F.concat_ws("\u0001", F.lit(key), "kind", "plain", F.col("draw").cast("string")), 256)
-        made = drawn.withColumn("surrogate", _surrogate(F.col("kind"), entity, digest))
+        digest = F.sha2(F.concat_ws("\u0001", F.lit(key), "kind", "who", F.col("draw").cast("string")), 256)
+        made = drawn.withColumn("surrogate", _surrogate(F.col("kind"), part, F.col("gender"), digest, F.col("draw")))
         made = made.withColumn("made_plain", _plain(F.col("kind"), F.col("surrogate"))).checkpoint()
-        # The entity drawn least often keeps a shared surrogate, of these the smallest.
-        owners = made.groupBy("kind", "made_plain").agg(F.min(F.struct(-F.col("draw"), "plain")).alias("owner"), F.max(F.struct(-F.col("draw"), "plain")).alias("other"))
-        clashes = owners.where("owner != other").select("kind", "made_plain", F.col("owner.plain").alias("keeps"))
+        # The part drawn least often keeps a shared surrogate, of these the smallest.
+        owners = made.groupBy("kind", "made_plain").agg(F.min(F.struct(-F.col("draw"), "who")).alias("owner"), F.max(F.struct(-F.col("draw"), "who")).alias("other"))
+        clashes = owners.where("owner != other").select("kind", "made_plain", F.col("owner.who").alias("keeps"))
         clashes = clashes.unionByName(owners.join(taken, ["kind", "made_plain"], "left_semi").select("kind", "made_plain", F.lit(None).cast("string").alias("keeps")))
         clashes = clashes.groupBy("kind", "made_plain").agg(F.min(F.struct(F.col("keeps").isNotNull(), "keeps"))["keeps"].alias("keeps"))
         if clashes.isEmpty():
-            return made.select("entity", "surrogate")
+            return made.select("kind", "part", "gender", "surrogate")
         again = made.join(clashes.withColumn("clash", F.lit(True)), ["kind", "made_plain"], "left")
-        more = F.coalesce(F.col("clash") & ~F.col("plain").eqNullSafe(F.col("keeps")), F.lit(False))
-        drawn = again.select("entity", "kind", "plain", (F.col("draw") + more.cast("int")).alias("draw"))
+        more = F.coalesce(F.col("clash") & ~F.col("who").eqNullSafe(F.col("keeps")), F.lit(False))
+        drawn = again.select("kind", "part", "gender", "plain", "who", (F.col("draw") + more.cast("int")).alias("draw"))
 
 
-def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with every detected entity replaced, and ``n_chars`` counted again."""
-    names = docs.columns
+def surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """``entity`` and its ``surrogate`` for distinct ``entity`` texts: different entities get different ones.
+
+    Given and family names are replaced each on their own, so a person stays one
+    with and without title or given name.
+    """
+    entity, title = F.col("entity"), F.col("title")
+    kind = reduce(lambda rest, k: F.when(entity.rlike(rf"^(?:{KINDS[k]})$"), k).otherwise(rest), ["phone", "card", "ip", "email"], F.lit("name"))
+    rows = entities.select("entity", kind.alias("kind")).withColumn("title", F.when(F.col("kind") == "name", F.regexp_extract(entity, rf"^(?:{MALE}|{FEMALE}|{NEUTRAL})\.?(?= )", 0)))
+    words = F.split(F.trim(F.substring(entity, F.length(title) + 1, F.length(entity))), " ")
+    several = F.size("words") > 1
+    rows = rows.withColumn("words", words).withColumn("given", F.when(several | (title == ""), F.element_at("words", 1))).withColumn(
+        "last", F.when(F.col("kind") != "name", entity).when(several | (title != ""), F.element_at("words", -1)))
+    told = F.when(title.rlike(rf"^(?:{FEMALE})\b"), "female").when(title.rlike(rf"^(?:{MALE})\b"), "male")
+    told = F.coalesce(told, F.when(F.col("given").rlike(f"^(?:{WOMEN})$"), "female").when(F.col("given").rlike(f"^(?:{MEN})$"), "male"))
+    rows = rows.withColumn("told", told)
+    # Where nothing tells the gender, another mention of the given name may.
+    known = rows.where("given is not null").groupBy("given").agg(F.max("told").alias("known"))
+    rows = rows.join(known, "given", "left").select("entity", "title", "given", F.coalesce("told", "known").alias("gender"), "last",
+                                                    F.when(F.col("kind") == "name", "family").otherwise(F.col("kind")).alias("kind")).checkpoint()
+    given = rows.where("given is not null").select(F.lit("given").alias("kind"), F.col("given").alias("part"), "gender")
+    rest = rows.where("last is not null").select("kind", F.col("last").alias("part"), F.lit(None).cast("string").alias("gender"))
+    made = _distinct_surrogates(given.unionByName(rest).distinct(), key)
+    first = made.where("kind = 'given'").select(F.col("part").alias("given"), F.coalesce("gender", F.lit("")).alias("g"), F.col("surrogate").alias("new_given"))
+    other = made.where("kind != 'given'").select("kind", F.col("part").alias("last"), F.col("surrogate").alias("new_last"))
+    rows = rows.withColumn("g", F.coalesce("gender", F.lit(""))).join(first, ["given", "g"], "left").join(other, ["kind", "last"], "left")
+    return rows.select("entity", F.concat_ws(" ", F.when(title != "", title), "new_given", "new_last").alias("surrogate"))
+
+
+def _secret(spark: SparkSession) -> str:
+    """The key named by ``spark.dealflow.surrogateKey``; without one, a new key that nobody learns."""
+    return spark.conf.get(KEY_CONF, None) or secrets.token_hex(32)
+
+
+def replace_personal_data(docs: DataFrame, key: str | None = None, text: str = "text") -> DataFrame:
+    """``docs`` with every detected entity replaced, and ``n_chars`` counted again.
+
+    Runs with one ``key`` give an entity the same surrogate. It must stay secret,
+    since whoever has it can find out which entity a surrogate stands for.
+    """
+    key, names = key or _secret(docs.sparkSession), docs.columns
     rows = docs.select(F.struct(*(F.col(f"`{n}`") for n in names)).alias("row"), F.col(text).alias("text"))
     rows = rows.withColumn("found", F.when(_may_hold_entity(F.col("text")), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))))
     some = F.coalesce(F.size("found") > 0, F.lit(False))
@@ -174,4 +225,4 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
 
 def documents_with_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """All documents, personal data replaced."""
-    return replace_personal_data(spark.read.parquet(f"{root}/documents.parquet"), key="corpus-release-1")
+    return replace_personal_data(spark.read.parquet(f"{root}/documents.parquet"))
