@@ -44,7 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def replace_private(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with made-up personal data in place of real."""
-    return replace_personal_data(docs, key="corpus-release-1")
+    return replace_personal_data(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
