@@ -5,7 +5,8 @@ Store layout (a folder in shared storage)::
     runs/<run_id>/rows        accepted rows of the run (deals columns + batch_id, row_no)
     runs/<run_id>/quarantine  every row of each rejected batch, raw, with its failing rules
     runs/<run_id>/ledger      batch_id and verdict of every batch the run decided
-    runs/<run_id>/state       (incremental refresh) mergeable partial sums per report group
+    runs/<run_id>/state       (incremental refresh, roll-back) mergeable partial sums per report group
+    runs/<run_id>/removed     (roll-back) batches whose rows no longer count as loaded
     commits/                  one record per committed run: run_id, seq, whether it refreshed the snapshots
     stream/rows               raw rows that a stream appended, each once (see ``dealflow.streaming.inserts``)
 
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from dealflow.functions import measures as M
-from dealflow.operators.inserts import DEAL_COLUMNS, RAW_VALUES, accepted_rows, latest_by_sale_id, rejected_rows, ruled_rows
+from dealflow.operators.inserts import DEAL_COLUMNS, RAW_VALUES, accepted_rows, latest_by_sale_id, rejected_rows, rerun_batches, ruled_rows
 from dealflow.operators.reports import last_month_sales
 from dealflow.functions.rules import coerced_columns
 from dealflow.schemas import MONEY_SUM
@@ -91,12 +92,17 @@ def _with_streamed(part: DataFrame | None, streamed: DataFrame | None) -> DataFr
     return streamed if part is None else part if streamed is None else part.unionByName(streamed)
 
 
-def loaded_rows(spark: SparkSession, store: str) -> DataFrame | None:
-    """Accepted rows of every committed run and of the stream."""
+def _ever_loaded(spark: SparkSession, store: str) -> DataFrame | None:
     streamed = streamed_rows(spark, store)
     return _with_streamed(runs_part(spark, store, "rows"), None if streamed is None else accepted_rows(streamed, with_load_time=True))
 
 
+def loaded_rows(spark: SparkSession, store: str) -> DataFrame | None:
+    """Accepted rows of every committed run and of the stream, without batches that were taken out again."""
+    rows, removed = _ever_loaded(spark, store), runs_part(spark, store, "removed")
+    return rows if rows is None or removed is None else rows.join(removed, on="batch_id", how="left_anti")
+
+
 def quarantined_rows(spark: SparkSession, store: str) -> DataFrame | None:
     """Raw rows of every rejected batch, from runs and the stream, with the rules they break."""
     streamed = streamed_rows(spark, store)
@@ -241,10 +247,48 @@ def incremental_refresh(spark: SparkSession, deals: DataFrame, inserts: DataFram
         sums = sums.unionByName(_partials(runs_part(spark, store, "rows", refreshed[1] if refreshed else 0)))
     _merge(sums.unionByName(_partials(rows))).write.mode("overwrite").parquet(f"{run_dir}/state")
     state = spark.read.parquet(f"{run_dir}/state")
+    _publish_reports(state, store)
+    commit_run(spark, store, run_id, next_seq(latest), refreshed=True)
+    return report_from_state(state, "region")
+
+
+def _publish_reports(state: DataFrame, store: str) -> None:
+    """Replace both stored reports with those that the partial sums give."""
     groups = {r["dim"]: r["n"] for r in state.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).collect()}
     publish_snapshots({
         "by_region": (report_from_state(state, "region"), ["region"], groups.get("region", 0)),
         "by_product": (report_from_state(state, "product"), ["product"], groups.get("product", 0)),
     }, store)
+
+
+# ---- taking re-runs out again ---------------------------------------------------------
+
+def roll_back_reruns(spark: SparkSession, deals: DataFrame, inserts: DataFrame, store: str) -> DataFrame:
+    """Take batches that repeat an earlier one out of the loaded deals, and correct both stored reports.
+
+    Loads what is new in ``inserts`` first. Loaded rows know their batch, so equal
+    rows of the base deals or of other batches stay. The list of removed batches
+    and the new reports' sums commit together; the batches stay in the ledger, so
+    they never load again, and another roll-back changes nothing.
+
+    Returns the region report with the rows and amount taken out of each region so far.
+    """
+    load_insert_batches(spark, inserts, store)
+    latest, run_id = latest_run(spark, store), uuid.uuid4().hex
+    run_dir = f"{store}/runs/{run_id}"
+    loaded, before = _ever_loaded(spark, store), runs_part(spark, store, "removed")
+    reruns = rerun_batches(inserts).select("batch_id")
+    reruns = reruns if before is None else reruns.unionByName(before)
+    loaded.select("batch_id").distinct().join(reruns, on="batch_id", how="left_semi").write.parquet(f"{run_dir}/removed")
+    removed = spark.read.parquet(f"{run_dir}/removed")
+    kept = loaded.join(removed, on="batch_id", how="left_anti")
+    _partials(deals.select(*DEAL_COLUMNS).unionByName(kept.select(*DEAL_COLUMNS))).write.parquet(f"{run_dir}/state")
+    state = spark.read.parquet(f"{run_dir}/state")
+    _publish_reports(state, store)
     commit_run(spark, store, run_id, next_seq(latest), refreshed=True)
-    return report_from_state(state, "region")
+    gone = loaded.join(removed, on="batch_id", how="left_semi").groupBy(F.col("region").alias("_region")).agg(
+        F.count(F.lit(1)).alias("removed_deals"), F.sum("amount").cast(MONEY_SUM).alias("removed_amount"))
+    report = report_from_state(state, "region")
+    zero = F.lit(0)
+    return report.join(gone, report["region"].eqNullSafe(gone["_region"]), "left").select(
+        *report.columns, F.coalesce("removed_deals", zero).alias("removed_deals"), F.coalesce("removed_amount", zero).cast(MONEY_SUM).alias("removed_amount"))

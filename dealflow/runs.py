@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.functions.text import value_key
+from dealflow.operators import anomalies as AN
+from dealflow.operators import baskets as B
 from dealflow.operators import calendar as C
 from dealflow.operators import inserts as I
 from dealflow.operators import matching as MT
@@ -22,6 +24,7 @@ from dealflow.operators import quality as Q
 from dealflow.operators import ranking as RK
 from dealflow.operators import reports as R
 from dealflow.operators import requests as RQ
+from dealflow.operators import suggestions
 from dealflow.plans import dashboard as D
 from dealflow.plans import refresh as RF
 from dealflow.schemas import DEALS
@@ -109,6 +112,7 @@ def _stored(spark, root):
 
 SERIES_START = dt.date(2026, 6, 1)   # default range of the trailing-month series
 SERIES_END = dt.date(2026, 6, 30)
+ACTIVE_START = dt.date(2023, 1, 1)   # first day of the active-customers series, which ends at AS_OF
 
 
 def monthly_by_region(spark, root):
@@ -266,6 +270,26 @@ def account_name_components(spark, root):
     return N.account_name_components(_deals(spark, root), _t(spark, root, "accounts"))
 
 
+def product_bundles(spark, root):
+    return B.product_bundles(_deals(spark, root), _t(spark, root, "products"))
+
+
+def cross_sell_recommendations(spark, root):
+    return B.cross_sell_recommendations(_deals(spark, root), _t(spark, root, "products"))
+
+
+def search_suggestions(spark, root):
+    return suggestions.search_suggestions(_deals(spark, root))
+
+
+def outlier_deal_amounts(spark, root):
+    return AN.outlier_deal_amounts(_deals(spark, root))
+
+
+def regional_bookings_breaks(spark, root):
+    return AN.regional_bookings_breaks(_deals(spark, root), AS_OF)
+
+
 # ---- the request log ---------------------------------------------------------
 
 def request_volume_by_route_day(spark, root):
@@ -364,6 +388,23 @@ def report_change_history(spark, root):
     return I.report_changes(_deals(spark, root), _t(spark, root, "deal_inserts"))
 
 
+def rerun_batch_rollback(spark, root):
+    from dealflow.plans.loads import roll_back_reruns
+    return roll_back_reruns(spark, _deals(spark, root), _t(spark, root, "deal_inserts"), new_run_dir(spark, "deal_store"))
+
+
+def sales_mart_build(spark, root):
+    from dealflow.plans.mart import build_sales_mart
+    return build_sales_mart(_deals(spark, root), _t(spark, root, "products"), _t(spark, root, "accounts"), new_run_dir(spark, "sales_mart"))
+
+
+def active_customers_by_day(spark, root):
+    from dealflow.plans.activity import active_customers_by_day as active, store_daily_customers
+    summaries = new_run_dir(spark, "daily_customers")
+    store_daily_customers(_deals(spark, root), summaries)
+    return active(spark, summaries, ACTIVE_START, AS_OF)
+
+
 def bookmarked_incremental_refresh(spark, root):
     from dealflow.plans.loads import incremental_refresh
     return incremental_refresh(spark, _deals(spark, root), _t(spark, root, "deal_inserts"),

@@ -15,6 +15,7 @@ from dealflow.operators.inserts import DEAL_COLUMNS, accepted_rows, report_chang
 from dealflow.operators.names import customer_cohort_retention
 from dealflow.operators.reports import last_month_sales, region_totals
 from dealflow.plans import loads, monthly
+from dealflow.plans.refresh import read_region_report
 from dealflow.plans.warehouse import initial_load
 from dealflow.schemas import DEALS
 from dealflow.sources.exports import export_records, read_export
@@ -65,6 +66,25 @@ def test_stream_reports_survive_an_amount_beyond_the_limit(spark, batches, scrat
     assert {(r["sale_date"].isoformat(), r["deal_count"]) for r in streams.daily_report(sums).collect()} == {("2024-07-14", 2), ("2024-07-12", 1)}
 
 
+def test_reruns_leave_the_store_alone(spark, scratch):
+    at = lambda d: dt.datetime(2024, 7, d, 9, tzinfo=UTC)
+    first = [row(1, 1, "10", sale_id="5"), row(1, 2, "7", "CURRENT_DATE() - 1", region="Lone", sale_id="6")]
+    again = [(2, r[1], at(20), *r[3:]) for r in first]  # the same batch once more, five days later
+    equal = [row(3, 4, "10", at=at(21), sale_id="5")]   # one equal row in a batch of its own
+    rows, store = inserts_of(spark, first + again + again + equal), f"{scratch}/store"
+    deals = seed_deals(spark).unionByName(accepted_rows(inserts_of(spark, first[:1])).select(*DEAL_COLUMNS))
+    expected = deals.unionByName(accepted_rows(rows.where("batch_id != 2")).select(*DEAL_COLUMNS))
+    for _ in range(2):  # a second run, with every batch delivered again, changes nothing
+        report = loads.roll_back_reruns(spark, deals, rows, store)
+        assert same_rows(report.drop("removed_deals", "removed_amount"), region_totals(expected))
+        assert {tuple(r) for r in report.select("region", "removed_deals", "removed_amount").where("removed_deals > 0").collect()} == {("North", 1, D("10.00")), ("Lone", 1, D("7.00"))}
+        assert same_rows(loads.current_deals(spark, deals, store), expected)
+        assert same_rows(read_region_report(spark, store, exact=True), region_totals(expected))
+    more = inserts_of(spark, [row(9, 1, "1")])
+    both = expected.unionByName(accepted_rows(more).select(*DEAL_COLUMNS))
+    assert same_rows(loads.incremental_refresh(spark, deals, more, store), region_totals(both))
+
+
 def test_initial_load_turns_bad_rows_away_alone(spark, scratch):
     deals = seed_deals(spark).unionByName(deals_of(spark, [(1, None, "r" * 21, None, None, None, None, None), (1, "\u00e9" * 50, None, None, None, None, None, None)] * 2))
     tables = {"deals": deals, "products": products_of(spark, [(1, "p", None, "t" * 21)]), "accounts": accounts_of(spark, [])}
