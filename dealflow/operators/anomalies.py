@@ -37,7 +37,7 @@ def level_shifts(values: np.ndarray, shortest: int, strictness: float) -> list[i
     n, active = len(values), values[values != 0]
     if n < 2 * shortest or not len(active):
         return []
-    y = np.arcsinh(values / np.median(np.abs(active)))  # single huge deals weigh little
+    y = np.arcsinh(np.clip(values / np.median(np.abs(active)), -10, 10))  # a few huge days weigh little
     steps = np.diff(y)[(values[1:] != 0) | (values[:-1] != 0)]
     noise = np.median(np.abs(steps - np.median(steps))) / 0.6745 / np.sqrt(2) or steps.std() / np.sqrt(2)
     limit = strictness * noise * np.sqrt(2 * np.log(n))
