@@ -6,9 +6,10 @@ blocks, each an annulus around one pivot. A query first searches the annulus it
 lies in, which gives it a score to beat. By the triangle inequality, a vector x
 of an annulus [near, far] around p is at least as far from the query q as
 d(q, p) lies outside of it, and q.x = (|q|^2 + |x|^2 - d(q, x)^2) / 2 turns
-that into an upper bound of the score. Annuli whose bound can't beat the score
-are never read against the query; all others are searched in full. The pivots
-change the speed only, never the result.
+that into an upper bound of the score. Annuli are visited in the order of their
+bounds, in rounds of growing size. Each round raises the score to beat, and the
+search stops when no bound of what is left reaches it. Annuli that are visited
+are searched in full: the pivots change the speed only, never the result.
 
 Components are whole numbers: floor(256 x). Vectors that are null or hold null
 or non-finite components take no part. Of vectors of unequal length, the missing
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Accumulator, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ PIVOTS = 64
 SAMPLE = 4096
 #: Vectors of an annulus, and queries searched together.
 BLOCK = 1024
+#: Each round of a search visits so many times the annuli of all rounds before.
+GROWTH = 8
 
 _PACKED = "block long, pivot int, near double, far double, top double, width int, ids binary, vectors binary"
 
@@ -108,10 +111,11 @@ def _index(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, _PACKED)
 
 
-def top_k_search(vectors: DataFrame, is_query: str, id_column: str = "vec_id", vector: str = "embedding", k: int = 5) -> DataFrame:
+def top_k_search(vectors: DataFrame, is_query: str, id_column: str = "vec_id", vector: str = "embedding", k: int = 5, scored: Accumulator | None = None) -> DataFrame:
     """For each row for which the SQL condition ``is_query`` holds, its ``k`` best other rows.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. ``scored`` counts the
+    pairs whose score was worked out in the rounds; tasks that ran again count again.
     """
     clean = vectors.where(F.col(vector).isNotNull() & F.col(id_column).isNotNull())
     clean = clean.select(F.col(id_column).cast("long").alias("id"), F.expr(is_query).alias("asks"), F.col(vector).cast("array<double>").alias("v"))
@@ -161,13 +165,23 @@ def top_k_search(vectors: DataFrame, is_query: str, id_column: str = "vec_id", v
     queries = index.join(own, "block").coalesce(tasks).mapInArrow(ask, "queries long, q_width int, q_ids binary, q_vectors binary, beat binary").checkpoint()
 
     def reach(batches):
+        """How near to and far from each pivot the queries of a block lie."""
         for batch in batches:
             for row in batch.to_pylist():
-                x = np.frombuffer(row["q_vectors"], np.int64).reshape(-1, row["q_width"]).astype(np.float64)
-                away = _distances(x, pivots)
-                need = 2.0 * np.frombuffer(row["beat"], np.int64) - (x * x).sum(1)
+                away = _distances(np.frombuffer(row["q_vectors"], np.int64).reshape(-1, row["q_width"]).astype(np.float64), pivots)
                 n = len(pivots)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(n, row["queries"])), pa.array(np.arange(n), pa.int32()), pa.array(away.min(0)), pa.array(away.max(0)), pa.array(np.full(n, need.min()))], ["queries", "pivot", "low", "high", "need"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(n, row["queries"])), pa.array(np.arange(n), pa.int32()), pa.array(away.min(0)), pa.array(away.max(0))], ["queries", "pivot", "low", "high"])
+
+    def raise_beat(batches):
+        """Scores to beat after a round, and the bound that an annulus must reach to matter to any query of the block."""
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                q = np.frombuffer(row["q_vectors"], np.int64).reshape(-1, row["q_width"]).astype(np.float64)
+                better = {b["query_id"]: b["score"] for b in row["better"] or []}
+                beat = np.array([max(b, better.get(i, b)) for i, b in zip(np.frombuffer(row["q_ids"], np.int64).tolist(), np.frombuffer(row["beat"], np.int64).tolist())], np.int64)
+                rows.append({"queries": row["queries"], "beat": beat.tobytes(), "need": float((2.0 * beat - (q * q).sum(1)).min())})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("queries", pa.int64()), ("beat", pa.binary()), ("need", pa.float64())]))
 
     def search(batches):
         for batch in batches:
@@ -179,20 +193,38 @@ def top_k_search(vectors: DataFrame, is_query: str, id_column: str = "vec_id", v
                 away = _distances(q, pivots[row["pivot"]][None])[:, 0]
                 gap = np.maximum(np.maximum(row["near"] - away, away - row["far"]) - 1e-6, 0)
                 open_ = np.flatnonzero((q * q).sum(1) + row["top"] - gap**2 + 1 >= 2.0 * beat)
+                if scored is not None:
+                    scored.add(len(open_) * len(ids))
                 scores, out = _products(q[open_], x), []
                 for i, line in zip(open_, scores):
                     good = np.flatnonzero((line >= beat[i]) & (ids != q_ids[i]))
                     good = good[_best(line[good], ids[good], k)]
-                    out.append((np.full(len(good), q_ids[i]), ids[good], line[good]))
+                    out.append((np.full(len(good), row["queries"]), np.full(len(good), q_ids[i]), ids[good], line[good]))
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*out)], ["query_id", "vec_id", "score"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*out)], ["queries", "query_id", "vec_id", "score"])
+
+    def beats(better: DataFrame) -> DataFrame:
+        return queries.join(better, "queries", "left").mapInArrow(raise_beat, "queries long, beat binary, need double").checkpoint()
 
-    reached = queries.mapInArrow(reach, "queries long, pivot int, low double, high double, need double")
+    hit = "queries long, query_id long, vec_id long, score long"
+    best = vectors.sparkSession.createDataFrame([], hit).withColumn("rank", F.lit(1))
+    beat = beats(best.groupBy("queries").agg(F.collect_list(F.struct("query_id", "score")).alias("better")))
+    reached = queries.mapInArrow(reach, "queries long, pivot int, low double, high double")
     gap = F.greatest(F.col("near") - F.col("high"), F.col("low") - F.col("far"), F.lit(1e-6)) - 1e-6
-    pairs = index.select("block", "pivot", "near", "far", "top").join(reached, "pivot").where(F.col("top") - gap * gap + 1 >= F.col("need")).select("block", "queries")
-    found = pairs.join(index, "block").join(queries, "queries").mapInArrow(search, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    bounds = index.select("block", "pivot", "near", "far", "top").join(reached, "pivot").select("block", "queries", (F.col("top") - gap * gap + 1).alias("bound"))
+    place = F.row_number().over(Window.partitionBy("queries").orderBy(F.desc("bound"), "block"))
+    visits = bounds.join(beat.select("queries", "need"), "queries").where("bound >= need").select("block", "queries", "bound", F.floor(F.log(place) / F.log(F.lit(float(GROWTH))) + 1e-9).alias("round")).checkpoint()
+    rounds = visits.agg(F.max("round")).first()[0]
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    for n in range(0 if rounds is None else rounds + 1):
+        due = visits.where(F.col("round") == n).join(beat.select("queries", "need"), "queries").where("bound >= need").select("block", "queries")
+        if due.isEmpty():  # later bounds are lower still
+            break
+        found = due.join(index, "block").join(queries.drop("beat").join(beat, "queries"), "queries").mapInArrow(search, hit)
+        best = best.drop("rank").unionByName(found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).checkpoint()
+        if n < rounds:
+            beat = beats(best.where(F.col("rank") == k).groupBy("queries").agg(F.collect_list(F.struct("query_id", "score")).alias("better")))
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
