@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -26,6 +26,7 @@ from dealflow.schemas import MONEY_SUM
 
 UNKNOWN = "unknown"
 CATEGORICAL = ["product", "region", "industry", "company_size", "month_of_year"]
+CATEGORY_SLOTS = 4096  # places that category values are hashed to, however many spellings there are
 MODEL_AS_OF = dt.date(2026, 6, 30)
 
 
@@ -52,16 +53,11 @@ def deal_features(deals: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
-    stages = []
-    encoded = []
-    for c in CATEGORICAL:
-        stages.append(StringIndexer(inputCol=f"{c}_f", outputCol=f"{c}_i", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_i", outputCol=f"{c}_v", handleInvalid="keep"))
-        encoded.append(f"{c}_v")
-    stages.append(VectorAssembler(inputCols=encoded + ["log_amount", "year_frac"], outputCol="raw"))
-    stages.append(StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, tol=1e-5, regParam=0.001))
-    return Pipeline(stages=stages)
+    return Pipeline(stages=[
+        FeatureHasher(inputCols=[f"{c}_f" for c in CATEGORICAL], outputCol="categories", numFeatures=CATEGORY_SLOTS),
+        VectorAssembler(inputCols=["categories", "log_amount", "year_frac"], outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, tol=1e-5, regParam=0.001)])
 
 
 def scored_deals(deals: DataFrame, accounts: DataFrame, as_of=MODEL_AS_OF, every_open: bool = False) -> DataFrame:
@@ -81,8 +77,7 @@ def scored_deals(deals: DataFrame, accounts: DataFrame, as_of=MODEL_AS_OF, every
                            & F.col("sale_date").isNotNull() & age.between(180, 1095))
                .withColumn("label", M.is_closed().cast("double")))
     holdout = F.pmod(F.col("sale_id"), F.lit(5)) == 0
-    # The fit passes over the training rows once per indexer and once per
-    # optimizer iteration; keep them (memory, spilling to disk) for its duration.
+    # The fit passes over the training rows once per optimizer iteration; keep them (memory, spilling to disk) for its duration.
     train = labeled.where(~holdout).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = _pipeline().fit(train)
@@ -163,8 +158,11 @@ def account_segments(accounts: DataFrame, deals: DataFrame, as_of=MODEL_AS_OF, k
     assembler = VectorAssembler(inputCols=["f_count", "f_size", "f_rate", "f_recency"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
+    feats.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
+    finally:
+        feats.unpersist()
     cols = ["customer_id", "customer_name", "deal_count", "typical_size", "close_rate", "days_since_last"]
     segmented = model.transform(feats).select(*cols, F.col("segment").cast("int"))
     idle = joined.where(F.col("deal_count").isNull()).select(

@@ -92,9 +92,14 @@ def deletion_neighbourhood(s: Column, k: int) -> Column:
 
 
 def _within(left: DataFrame, right: DataFrame, lkey: str, rkey: str, k: int) -> DataFrame:
-    """All (left, right) key pairs within Levenshtein distance ``k``, via shared deletion strings."""
-    lv = left.select(lkey, F.explode(deletion_neighbourhood(F.col(lkey), k)).alias("v")).distinct()
-    rv = right.select(rkey, F.explode(deletion_neighbourhood(F.col(rkey), k)).alias("v")).distinct()
+    """All (left, right) pairs of distinct keys within Levenshtein distance ``k``, via shared deletion strings.
+
+    The strings meet as 64-bit hashes; a pair that only shares a hash falls to the check of its distance.
+    """
+    def hashes(key):
+        return F.explode(F.transform(deletion_neighbourhood(F.col(key), k), lambda s: F.xxhash64(s))).alias("v")
+
+    lv, rv = left.select(lkey, hashes(lkey)), right.select(rkey, hashes(rkey))
     pairs = lv.join(rv, on="v").select(lkey, rkey).distinct()
     return pairs.withColumn("distance", F.levenshtein(F.col(lkey), F.col(rkey))).where(F.col("distance") <= k)
 

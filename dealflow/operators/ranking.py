@@ -14,6 +14,8 @@ whole group's rows in one task:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -131,42 +133,20 @@ def approx_distinct_customers_by_region(deals: DataFrame, rsd: float = 0.01) ->
         F.approx_count_distinct("customer_name", rsd).alias("distinct_customers"))
 
 
-def _misra_gries(column: str, k: int):
-    """Per-partition Misra-Gries summary: at most k counters, each an undercount by <= n/(k+1)."""
-    import pandas as pd
-
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            seen = pdf[column].dropna().value_counts()
-            counts = counts.add(seen, fill_value=0).astype("int64")
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        yield pd.DataFrame({column: counts.index.astype(object), "c": counts.values.astype("int64")})
-    return summarize
-
-
 def approx_top_by_count(df: DataFrame, column: str = "customer_name", top: int = 20,
                         counters: int = 5000) -> DataFrame:
-    """The most frequent values of ``column`` from mergeable Misra-Gries summaries.
-
-    Each task keeps at most ``counters`` counters over its rows; summaries
-    are added up per value and reduced once more by the (counters+1)-th
-    largest sum, so every estimate undercounts by at most N/(counters+1)
-    and no task's memory depends on the number of distinct values. Both
-    top-k steps are ``orderBy().limit()``, which Spark runs as per-partition
-    top-k merged at the end.
+    """The most frequent values of ``column``, from Spark's mergeable frequent-items sketch.
+
+    Counts are off by at most N/(counters+1) for N rows, and no task's memory
+    depends on the number of distinct values. Values that the sketch can't tell
+    from rare ones are left out, so there may be fewer than ``top``.
     """
-    summaries = df.select(column).mapInPandas(_misra_gries(column, counters), f"{column} string, c long")
-    merged = summaries.groupBy(column).agg(F.sum("c").alias("c"))
-    order = [F.desc("c"), F.asc(column)]
-    largest = merged.orderBy(*order).limit(counters + 1)
-    cut = largest.agg(F.when(F.count(F.lit(1)) > counters, F.min("c")).otherwise(F.lit(0))).first()[0]
-    best = merged.orderBy(*order).limit(top).withColumn("est", F.col("c") - F.lit(cut)).where(F.col("est") > 0)
-    rank = F.row_number().over(Window.orderBy(F.desc("est"), F.asc(column)))
-    return best.select(rank.cast("int").alias("rank"), column, F.col("est").cast("bigint").alias("deal_count_est"))
+    # The sketch's error is 3.5 N over its table size, of which it fills three quarters.
+    tracked = math.ceil(3.5 * 0.75 * (counters + 1))
+    found = (df.where(F.col(column).isNotNull()).select(F.col(column).alias("item"))
+             .agg(F.expr(f"approx_top_k(item, {top}, {tracked})").alias("found")).select(F.inline("found")))
+    rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("item")))
+    return found.select(rank.cast("int").alias("rank"), F.col("item").alias(column), F.col("count").alias("deal_count_est"))
 
 
 # ---- reference SQL (DuckDB) over the tables as views ---------------------------------

@@ -36,6 +36,11 @@ def test_region_report_reads_only_its_columns(spark, sf001):
     assert "partial_sum(amount" in text  # aggregated on the map side before the shuffle
 
 
+def test_request_reports_read_only_their_columns(spark, sf001):
+    text = plan(runs.approx_latency_percentiles(spark, sf001))
+    assert "ReadSchema: struct<request_id:string,route:string,duration_ms:int>" in text
+
+
 def test_refresh_scans_deals_once(spark, sf001):
     text = plan(both_reports(load_deals(spark, sf001)))
     assert len(re.findall(r"\(\d+\) Scan parquet", text)) == 1 and "Expand" in text
