@@ -192,5 +192,6 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     found = find_secrets(spark.read.parquet(f"{root}/documents.parquet"))
     kinds = F.array(*map(F.lit, KINDS))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("base", lambda s, r=r: s["rank"] == r)).cast("long").alias(f"n_{KINDS[r]}") for r in range(3)]
+    count = lambda rank: F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long")
+    counts = [count(rank).alias(f"n_{KINDS[rank]}") for rank in range(3)]
     return found.select("doc_id", *counts, F.sha2(written("base").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"))
