@@ -95,12 +95,15 @@ def _within(left: DataFrame, right: DataFrame, lkey: str, rkey: str, k: int) ->
     """All (left, right) pairs of distinct keys within Levenshtein distance ``k``, via shared deletion strings.
 
     The strings meet as 64-bit hashes; a pair that only shares a hash falls to the check of its distance.
+    A name has hundreds of them, which Spark's estimate of a table's size doesn't know: without the hint it
+    would broadcast them all. For the same reason, names are dealt out to a set number of tasks.
     """
     def hashes(key):
         return F.explode(F.transform(deletion_neighbourhood(F.col(key), k), lambda s: F.xxhash64(s))).alias("v")
 
-    lv, rv = left.select(lkey, hashes(lkey)), right.select(rkey, hashes(rkey))
-    pairs = lv.join(rv, on="v").select(lkey, rkey).distinct()
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lv, rv = left.repartition(parts, F.xxhash64(lkey)).select(lkey, hashes(lkey)), right.repartition(parts, F.xxhash64(rkey)).select(rkey, hashes(rkey))
+    pairs = lv.join(rv.hint("merge"), on="v").select(lkey, rkey).distinct()
     return pairs.withColumn("distance", F.levenshtein(F.col(lkey), F.col(rkey))).where(F.col("distance") <= k)
 
 

@@ -11,9 +11,11 @@ import re
 import pytest
 
 from dealflow import runs
+from dealflow.operators import names as N
 from dealflow.operators import reports as R
+from dealflow.plans.mart import sales_mart
 from dealflow.plans.refresh import both_reports
-from dealflow.sources.tables import load_deals
+from dealflow.sources.tables import load_deals, load_table
 
 
 def plan(df) -> str:
@@ -84,3 +86,9 @@ def test_python_keys_run_on_distinct_values_only(spark, sf001, name):
     for i in python_steps:
         assert "Aggregate" in lines[i + 1] or "Union" in lines[i + 1], lines[i + 1]
         assert "Scan" not in lines[i + 1]
+
+
+def test_spelling_neighbourhoods_are_not_broadcast(spark):
+    left, right = spark.createDataFrame([("acme",)], "a string"), spark.createDataFrame([("acne",)], "b string")
+    text = plan(N._within(left, right, "a", "b", 2))
+    assert "SortMergeJoin" in text and "BroadcastExchange" not in text
