@@ -31,14 +31,20 @@ def clean_text(value, nfkc: bool):
     return value or None
 
 
+def _keys(values: pd.Series, nfkc: bool) -> pd.Series:
+    """The key of each value, worked out once for all its repeats in a batch."""
+    known = {v: clean_text(v, nfkc) for v in set(values)}
+    return pd.Series([known[v] for v in values], dtype=object)
+
+
 @F.pandas_udf(T.StringType())
 def _value_key(values: pd.Series) -> pd.Series:
-    return pd.Series([clean_text(v, False) for v in values], dtype=object)
+    return _keys(values, False)
 
 
 @F.pandas_udf(T.StringType())
 def _name_key(values: pd.Series) -> pd.Series:
-    return pd.Series([clean_text(v, True) for v in values], dtype=object)
+    return _keys(values, True)
 
 
 # Marked non-deterministic only so that the optimizer never moves a filter on a

@@ -92,3 +92,9 @@ def test_spelling_neighbourhoods_are_not_broadcast(spark):
     left, right = spark.createDataFrame([("acme",)], "a string"), spark.createDataFrame([("acne",)], "b string")
     text = plan(N._within(left, right, "a", "b", 2))
     assert "SortMergeJoin" in text and "BroadcastExchange" not in text
+
+
+def test_the_mart_moves_deals_once(spark, sf001):
+    text = plan(sales_mart(*[load_table(spark, sf001, t) for t in ("deals", "products", "accounts")]))
+    # Besides deals: products by key, accounts by key and accounts to their customer's deals.
+    assert len(re.findall(r"[ -]Exchange \(\d+\)", text.split("\n\n\n")[0])) == 4
