@@ -21,8 +21,12 @@ WHITESPACE = r"(?U)^[\s\x{1c}-\x{1f}]|[\s\x{1c}-\x{1f}]$"
 
 
 def distinct_deals(deals: DataFrame) -> DataFrame:
-    """Exact repeated rows collapsed to one, with the number of copies (nulls compare equal)."""
-    return deals.groupBy(*DEAL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Exact repeated rows collapsed to one, with the number of copies (nulls compare equal).
+
+    Most rows occur once, so they are dealt out before they are counted: tasks that
+    read the table needn't hold all their rows.
+    """
+    return deals.repartition(*DEAL_COLUMNS).groupBy(*DEAL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_sale_ids(deals: DataFrame) -> DataFrame:

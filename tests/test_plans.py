@@ -98,3 +98,8 @@ def test_the_mart_moves_deals_once(spark, sf001):
     text = plan(sales_mart(*[load_table(spark, sf001, t) for t in ("deals", "products", "accounts")]))
     # Besides deals: products by key, accounts by key and accounts to their customer's deals.
     assert len(re.findall(r"[ -]Exchange \(\d+\)", text.split("\n\n\n")[0])) == 4
+
+
+def test_distinct_deals_are_counted_after_the_shuffle(spark, sf001):
+    tree = plan(runs.distinct_deals(spark, sf001)).split("\n\n\n")[0]
+    assert "HashAggregate" not in tree.split("Exchange")[1]
