@@ -30,12 +30,19 @@ def distinct_deals(deals: DataFrame) -> DataFrame:
 
 
 def duplicate_sale_ids(deals: DataFrame) -> DataFrame:
-    """Sale ids on more than one row, and whether those rows are exact copies."""
-    copies = distinct_deals(deals)
+    """Sale ids on more than one row, and whether those rows are exact copies.
+
+    Rows of one sale id are told apart by a 64-bit hash of their other columns, so
+    no texts are moved. The hash skips nulls, so it also takes in where they are.
+    """
+    others = [c for c in DEAL_COLUMNS if c != "sale_id"]
+    content = F.xxhash64(*others, *[F.col(c).isNull() for c in others])
+    rows = deals.select("sale_id", "amount", content.alias("content")).repartition("sale_id")
+    copies = rows.groupBy("sale_id", "content").agg(F.count(F.lit(1)).alias("copies"), F.sum("amount").alias("amount"))
     per = copies.groupBy("sale_id").agg(
         F.sum("copies").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(F.col("amount") * F.col("copies")).cast(MONEY_SUM).alias("total_amount"))
+        F.sum("amount").cast(MONEY_SUM).alias("total_amount"))
     return per.where(F.col("row_count") > 1).select(
         "sale_id", "row_count", "distinct_rows", (F.col("distinct_rows") == 1).alias("exact_copies"),
         "total_amount")

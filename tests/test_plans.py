@@ -103,3 +103,9 @@ def test_the_mart_moves_deals_once(spark, sf001):
 def test_distinct_deals_are_counted_after_the_shuffle(spark, sf001):
     tree = plan(runs.distinct_deals(spark, sf001)).split("\n\n\n")[0]
     assert "HashAggregate" not in tree.split("Exchange")[1]
+
+
+def test_duplicate_sale_ids_move_no_texts(spark, sf001):
+    text = plan(runs.duplicate_sale_ids(spark, sf001))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert len(moved) == 1 and "product" not in moved[0] and "customer_name" not in moved[0]
