@@ -1,13 +1,15 @@
 """Data-quality audits: duplicates, declared constraints, column profiles, value spellings.
 
 Audits over many columns turn the table into long (column, value) rows
-with ``stack`` and aggregate once, so every column is profiled in a
+with ``posexplode`` and aggregate once, so every column is profiled in a
 single scan and exact distinct counts come from a two-level aggregate
 (per value, then per column) instead of one distinct aggregate per column.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,46 +92,33 @@ def conform_tables(tables: dict[str, DataFrame], report_path: str) -> DataFrame:
     return report
 
 
-def _long_form(df: DataFrame, table: str) -> DataFrame:
-    """One row per (column, value) cell, values as text with their declared type's facts."""
-    cells = []
-    for f in df.schema.fields:
-        is_text = isinstance(f.dataType, T.StringType)
-        v = F.col(f.name)
-        cells.append(F.struct(
-            F.lit(f.name).alias("column_name"), F.lit(is_text).alias("is_text"),
-            v.cast("string").alias("value")))
-    return df.select(F.lit(table).alias("table_name"), F.explode(F.array(*cells)).alias("cell")).select(
-        "table_name", "cell.*")
-
-
-def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, exact distinct values and string facts for every column of every table."""
-    parts = []
-    for table, df in tables.items():
-        per_value = (_long_form(df, table)
-                     .groupBy("table_name", "column_name", "is_text", "value")
-                     .agg(F.count(F.lit(1)).alias("c")))
-        parts.append(per_value)
-    cells = parts[0]
-    for p in parts[1:]:
-        cells = cells.unionByName(p)
-    text = F.col("is_text")
+def _column_profile(df: DataFrame, table: str) -> DataFrame:
+    """The profile of one table; while values are counted, a column goes by its place."""
+    fields = df.schema.fields
+    per_value = (df.select(F.posexplode(F.array(*[F.col(f.name).cast("string") for f in fields])).alias("place", "value"))
+                 .groupBy("place", "value").agg(F.count(F.lit(1)).alias("c")))
     v = F.col("value")
-    profile = cells.groupBy("table_name", "column_name", "is_text").agg(
+    profile = per_value.groupBy("place").agg(
         F.sum("c").alias("rows"),
         F.sum(F.when(v.isNull(), F.col("c")).otherwise(0)).alias("nulls"),
         F.count(v).alias("distinct_values"),
         F.max(F.length(v)).cast("int").alias("max_length"),
         F.sum(F.when(v == "", F.col("c")).otherwise(0)).alias("empty_strings"),
         F.sum(F.when(v.rlike(WHITESPACE), F.col("c")).otherwise(0)).alias("padded"))
+    name = F.get(F.array(*[F.lit(f.name) for f in fields]), F.col("place"))
+    text = F.get(F.array(*[F.lit(isinstance(f.dataType, T.StringType)) for f in fields]), F.col("place"))
     return profile.select(
-        "table_name", "column_name", "rows", "nulls", "distinct_values",
+        F.lit(table).alias("table_name"), name.alias("column_name"), "rows", "nulls", "distinct_values",
         F.when(text, F.col("max_length")).alias("max_length"),
         F.when(text, F.col("empty_strings")).cast("bigint").alias("empty_strings"),
         F.when(text, F.col("padded")).cast("bigint").alias("padded"))
 
 
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, nulls, exact distinct values and string facts for every column of every table."""
+    return reduce(DataFrame.unionByName, [_column_profile(df, table) for table, df in tables.items()])
+
+
 AUDITED = {
     "deals": ["product", "region", "stage", "status"],
     "accounts": ["industry", "company_size", "region"],

@@ -109,3 +109,8 @@ def test_duplicate_sale_ids_move_no_texts(spark, sf001):
     text = plan(runs.duplicate_sale_ids(spark, sf001))
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
     assert len(moved) == 1 and "product" not in moved[0] and "customer_name" not in moved[0]
+
+
+def test_column_values_are_counted_by_place(spark, sf001):
+    keys = re.findall(r"Keys \[\d+\]: \[.*value#.*\]", plan(runs.column_profile(spark, sf001)))
+    assert keys and all(k.startswith("Keys [2]: [place#") for k in keys)
