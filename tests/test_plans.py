@@ -88,9 +88,10 @@ def test_python_keys_run_on_distinct_values_only(spark, sf001, name):
         assert "Scan" not in lines[i + 1]
 
 
-def test_spelling_neighbourhoods_are_not_broadcast(spark):
-    left, right = spark.createDataFrame([("acme",)], "a string"), spark.createDataFrame([("acne",)], "b string")
-    text = plan(N._within(left, right, "a", "b", 2))
+def test_spelling_neighbourhoods_are_not_broadcast(spark, scratch):
+    spark.createDataFrame([("acme", "acne")], "a string, b string").write.parquet(f"{scratch}/names")  # small, so Spark would broadcast it
+    names = spark.read.parquet(f"{scratch}/names")
+    text = plan(N._within(names.select("a"), names.select("b"), "a", "b", 2))
     assert "SortMergeJoin" in text and "BroadcastExchange" not in text
 
 
