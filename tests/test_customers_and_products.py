@@ -56,6 +56,15 @@ def test_bundles(tables, bought):
     assert all((got[s]["baskets"], got[s]["support"], got[s]["lift"]) == (n, pytest.approx(p), pytest.approx(x)) for s, (n, p, x) in want.items())
 
 
+def test_equal_baskets_are_searched_once(spark):
+    counts = {("a", "b", "c"): 10**9, ("a", "c"): 5, ("b", "d"): 4, ("c",): 3}
+    found = baskets.frequent_sets(spark.createDataFrame([(list(k), n) for k, n in counts.items()], "items array<string>, n long"), 5)
+    got = {tuple(r["products"]): r["baskets"] for sets in found for r in sets.collect()}
+    sets = {s for items in counts for n in (1, 2, 3) for s in combinations(items, n)}
+    want = {s: sum(n for items, n in counts.items() if set(s) <= set(items)) for s in sets}
+    assert got == {s: n for s, n in want.items() if n >= 5}
+
+
 def test_bundles_without_baskets(spark, tables):
     assert baskets.product_bundles(empty(spark), tables["products"]).count() == 0
     assert baskets.cross_sell_recommendations(empty(spark), tables["products"]).count() == 0
