@@ -27,6 +27,7 @@ from dealflow.schemas import MONEY_SUM
 UNKNOWN = "unknown"
 CATEGORICAL = ["product", "region", "industry", "company_size", "month_of_year"]
 CATEGORY_SLOTS = 4096  # places that category values are hashed to, however many spellings there are
+SPREAD = 8  # tasks among which the deals of one customer are dealt out when accounts are joined
 MODEL_AS_OF = dt.date(2026, 6, 30)
 
 
@@ -39,8 +40,15 @@ def account_attributes(accounts: DataFrame) -> DataFrame:
 
 
 def deal_features(deals: DataFrame, accounts: DataFrame) -> DataFrame:
-    attrs = account_attributes(accounts)
-    joined = deals.join(attrs, on="customer_name", how="left")
+    """Deals with what the model may know of them.
+
+    One customer may have a large part of the deals, so its deals are spread over
+    several tasks. Accounts are hashed, which spares a task from sorting its deals.
+    """
+    places = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("place")
+    attrs = account_attributes(accounts).select("*", places).hint("shuffle_hash")
+    place = F.pmod(F.xxhash64("sale_id"), F.lit(SPREAD)).cast("int")
+    joined = deals.withColumn("place", place).join(attrs, on=["customer_name", "place"], how="left").drop("place")
     amount = F.col("amount").cast("double")
     def level(c):
         return F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit(UNKNOWN)).otherwise(F.col(c)).alias(f"{c}_f")
@@ -78,7 +86,7 @@ def scored_deals(deals: DataFrame, accounts: DataFrame, as_of=MODEL_AS_OF, every
                .withColumn("label", M.is_closed().cast("double")))
     holdout = F.pmod(F.col("sale_id"), F.lit(5)) == 0
     # The fit passes over the training rows once per optimizer iteration; keep them (memory, spilling to disk) for its duration.
-    train = labeled.where(~holdout).persist(StorageLevel.MEMORY_AND_DISK)
+    train = labeled.where(~holdout).select(*[f"{c}_f" for c in CATEGORICAL], "log_amount", "year_frac", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = _pipeline().fit(train)
     finally:

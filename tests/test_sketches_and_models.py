@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal as D
 
 import math
 
 import pytest
+from fixtures import accounts_of, deals_of
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -94,6 +96,24 @@ def test_close_model_quality(spark, sf001, deals):
     assert scored.where(F.col("set") == "open").count() > 0
 
 
+def test_deals_of_one_customer_are_spread_and_not_sorted(spark):
+    deals = deals_of(spark, [(i, "p", "r", D(i), "s", "Big", dt.date(2025, 1, 1), "Open") for i in range(1, 801)])
+    accounts = accounts_of(spark, [(1, "Big", "Finance", "Large", "r")])
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        rows = models.deal_features(deals, accounts).withColumn("task", F.spark_partition_id()).collect()
+        plan = models.deal_features(deals, accounts)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r["sale_id"] for r in rows) == list(range(1, 801))
+    assert {(r["industry_f"], r["company_size_f"]) for r in rows} == {("Finance", "Large")}
+    assert max(Counter(r["task"] for r in rows).values()) < 500
+    assert "SortMergeJoin" not in plan
+
+
 def test_segments_cover_every_account(spark, sf001, deals):
     accounts = load_table(spark, sf001, "accounts")
     seg = models.account_segments(accounts, deals)
